@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavtide.plans import stored
+from eavtide.plans import analytics, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +32,21 @@ JOBS: dict[str, Job] = {
     "query_before": stored.query_before,
     "query_combined": stored.query_combined,
     "query_denormalize": stored.query_denormalize,
+    "latest_value_per_series": analytics.latest_value_per_series,
+    "value_as_of": analytics.value_as_of,
+    "series_summary": analytics.series_summary,
+    "attribute_profile": analytics.attribute_profile,
+    "value_kind_conflicts": analytics.value_kind_conflicts,
+    "pivot_records_wide": analytics.pivot_records_wide,
+    "monthly_record_counts": analytics.monthly_record_counts,
+    "daily_numeric_rollup": analytics.daily_numeric_rollup,
+    "entity_activity_span": analytics.entity_activity_span,
+    "top_entities_per_attribute": analytics.top_entities_per_attribute,
+    "invalid_calendar_dates": analytics.invalid_calendar_dates,
+    "approx_distinct_entities_per_attribute": analytics.approx_distinct_entities_per_attribute,
+    "approx_numeric_quantiles": analytics.approx_numeric_quantiles,
+    "sample_records": analytics.sample_records,
+    "dimension_collisions": analytics.dimension_collisions,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -53,4 +68,16 @@ REFERENCE_SQL: dict[str, str] = {
     "query_before": stored.QUERY_BEFORE_SQL,
     "query_combined": stored.QUERY_COMBINED_SQL,
     "query_denormalize": stored.QUERY_DENORMALIZE_SQL,
+    "latest_value_per_series": analytics.LATEST_VALUE_PER_SERIES_SQL,
+    "value_as_of": analytics.VALUE_AS_OF_SQL,
+    "series_summary": analytics.SERIES_SUMMARY_SQL,
+    "attribute_profile": analytics.ATTRIBUTE_PROFILE_SQL,
+    "value_kind_conflicts": analytics.VALUE_KIND_CONFLICTS_SQL,
+    "pivot_records_wide": analytics.PIVOT_RECORDS_WIDE_SQL,
+    "monthly_record_counts": analytics.MONTHLY_RECORD_COUNTS_SQL,
+    "daily_numeric_rollup": analytics.DAILY_NUMERIC_ROLLUP_SQL,
+    "entity_activity_span": analytics.ENTITY_ACTIVITY_SPAN_SQL,
+    "top_entities_per_attribute": analytics.TOP_ENTITIES_PER_ATTRIBUTE_SQL,
+    "invalid_calendar_dates": analytics.INVALID_CALENDAR_DATES_SQL,
+    "dimension_collisions": analytics.DIMENSION_COLLISIONS_SQL,
 }
