@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavtide.plans import analytics, stored
+from eavtide.plans import analytics, jobs, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,27 @@ JOBS: dict[str, Job] = {
     "approx_numeric_quantiles": analytics.approx_numeric_quantiles,
     "sample_records": analytics.sample_records,
     "dimension_collisions": analytics.dimension_collisions,
+    "check_entity_not_null": jobs.check_entity_not_null,
+    "check_attribute_not_null": jobs.check_attribute_not_null,
+    "check_record_keys_not_null": jobs.check_record_keys_not_null,
+    "check_record_unique": jobs.check_record_unique,
+    "check_datetime_format": jobs.check_datetime_format,
+    "check_value_types": jobs.check_value_types,
+    "drop_null_values": jobs.drop_null_values,
+    "canonicalize_uuids": jobs.canonicalize_uuids,
+    "dedup_entities": jobs.dedup_entities,
+    "dedup_attributes": jobs.dedup_attributes,
+    "report_duplicate_entities": jobs.report_duplicate_entities,
+    "report_duplicate_attributes": jobs.report_duplicate_attributes,
+    "validate_job_outputs": jobs.validate_job_outputs,
+    "validate_entity_table": jobs.validate_entity_table,
+    "validate_attribute_table": jobs.validate_attribute_table,
+    "validate_record_table": jobs.validate_record_table,
+    "validate_references": jobs.validate_references,
+    "publish_clean_jobs": jobs.publish_clean_jobs,
+    "upsert_jobs_into_dataset": jobs.upsert_jobs_into_dataset,
+    "transform_run_status": jobs.transform_run_status,
+    "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -80,4 +101,25 @@ REFERENCE_SQL: dict[str, str] = {
     "top_entities_per_attribute": analytics.TOP_ENTITIES_PER_ATTRIBUTE_SQL,
     "invalid_calendar_dates": analytics.INVALID_CALENDAR_DATES_SQL,
     "dimension_collisions": analytics.DIMENSION_COLLISIONS_SQL,
+    "check_entity_not_null": jobs.CHECK_ENTITY_NOT_NULL_SQL,
+    "check_attribute_not_null": jobs.CHECK_ATTRIBUTE_NOT_NULL_SQL,
+    "check_record_keys_not_null": jobs.CHECK_RECORD_KEYS_NOT_NULL_SQL,
+    "check_record_unique": jobs.CHECK_RECORD_UNIQUE_SQL,
+    "check_datetime_format": jobs.CHECK_DATETIME_FORMAT_SQL,
+    "check_value_types": jobs.CHECK_VALUE_TYPES_SQL,
+    "drop_null_values": jobs.DROP_NULL_VALUES_SQL,
+    "canonicalize_uuids": jobs.CANONICALIZE_UUIDS_SQL,
+    "dedup_entities": jobs.DEDUP_ENTITIES_SQL,
+    "dedup_attributes": jobs.DEDUP_ATTRIBUTES_SQL,
+    "report_duplicate_entities": jobs.REPORT_DUPLICATE_ENTITIES_SQL,
+    "report_duplicate_attributes": jobs.REPORT_DUPLICATE_ATTRIBUTES_SQL,
+    "validate_job_outputs": jobs.VALIDATE_JOB_OUTPUTS_SQL,
+    "validate_entity_table": jobs.VALIDATE_ENTITY_TABLE_SQL,
+    "validate_attribute_table": jobs.VALIDATE_ATTRIBUTE_TABLE_SQL,
+    "validate_record_table": jobs.VALIDATE_RECORD_TABLE_SQL,
+    "validate_references": jobs.VALIDATE_REFERENCES_SQL,
+    "publish_clean_jobs": jobs.PUBLISH_CLEAN_JOBS_SQL,
+    "upsert_jobs_into_dataset": jobs.UPSERT_JOBS_INTO_DATASET_SQL,
+    "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
+    "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
 }
