@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavtide.plans import analytics, jobs, stored
+from eavtide.plans import analytics, ingest, jobs, stored
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,6 +68,13 @@ JOBS: dict[str, Job] = {
     "upsert_jobs_into_dataset": jobs.upsert_jobs_into_dataset,
     "transform_run_status": jobs.transform_run_status,
     "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
+    "reshape_wide_source": ingest.reshape_wide_source,
+    "reshape_long_source": ingest.reshape_long_source,
+    "source_key_conflicts": ingest.source_key_conflicts,
+    "assign_source_chunks": ingest.assign_source_chunks,
+    "transform_chunks_with_function": ingest.transform_chunks_with_function,
+    "ingest_sources_to_dataset": ingest.ingest_sources_to_dataset,
+    "validate_stored_dataset": ingest.validate_stored_dataset,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -122,4 +129,10 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_jobs_into_dataset": jobs.UPSERT_JOBS_INTO_DATASET_SQL,
     "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
     "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
+    "reshape_wide_source": ingest.RESHAPE_WIDE_SOURCE_SQL,
+    "reshape_long_source": ingest.RESHAPE_LONG_SOURCE_SQL,
+    "source_key_conflicts": ingest.SOURCE_KEY_CONFLICTS_SQL,
+    "assign_source_chunks": ingest.ASSIGN_SOURCE_CHUNKS_SQL,
+    "ingest_sources_to_dataset": ingest.INGEST_SOURCES_TO_DATASET_SQL,
+    "validate_stored_dataset": ingest.VALIDATE_STORED_DATASET_SQL,
 }
