@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavtide.plans import analytics, ingest, jobs, stored
+from eavtide.plans import analytics, files, ingest, jobs, stored, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,14 @@ JOBS: dict[str, Job] = {
     "transform_chunks_with_function": ingest.transform_chunks_with_function,
     "ingest_sources_to_dataset": ingest.ingest_sources_to_dataset,
     "validate_stored_dataset": ingest.validate_stored_dataset,
+    "link_entity_spellings": jobs.link_entity_spellings,
+    "scan_landing_files": files.scan_landing_files,
+    "ingest_landing_files": files.ingest_landing_files,
+    "export_dataset": files.export_dataset,
+    "stream_ingest_sensor_feed": streams.stream_ingest_sensor_feed,
+    "stream_ingest_landing_files": streams.stream_ingest_landing_files,
+    "stream_job_check_counts": streams.stream_job_check_counts,
+    "stream_latest_feed_values": streams.stream_latest_feed_values,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -135,4 +143,8 @@ REFERENCE_SQL: dict[str, str] = {
     "assign_source_chunks": ingest.ASSIGN_SOURCE_CHUNKS_SQL,
     "ingest_sources_to_dataset": ingest.INGEST_SOURCES_TO_DATASET_SQL,
     "validate_stored_dataset": ingest.VALIDATE_STORED_DATASET_SQL,
+    "link_entity_spellings": jobs.LINK_ENTITY_SPELLINGS_SQL,
+    "stream_ingest_sensor_feed": streams.STREAM_INGEST_SENSOR_FEED_SQL,
+    "stream_job_check_counts": streams.STREAM_JOB_CHECK_COUNTS_SQL,
+    "stream_latest_feed_values": streams.STREAM_LATEST_FEED_VALUES_SQL,
 }

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eavtide.functions.uuids import canonical_uuid
 from eavtide.functions.values import ALLOWED_KINDS, flatten_value, value_is_present
 from eavtide.operators import checks, chunks, dedup, publish
 from eavtide.operators.dedup import POSITION
+from eavtide.operators.links import group_summary, name_components
 from eavtide.plans.stored import FLAT_VALUE_SQL
 from eavtide.sources.tables import read_job_outputs, read_stored, read_table
 from eavtide.workspace import run_folder
@@ -444,3 +446,30 @@ FROM want w WHERE NOT EXISTS (SELECT 1 FROM log l WHERE l.job_id = w.job_id AND
 def resume_interrupted_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks each transform job must still upload after a stop."""
     return chunks.chunks_to_resume(read_table(spark, data_dir, "chunk_log"))
+
+
+# ---- entity spellings ------------------------------------------------------------------------
+
+
+def link_entity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group canonical entity ids, across all jobs, that are tied together by sharing an exact name."""
+    e = read_table(spark, data_dir, "entity_out")
+    edges = (
+        e.select(canonical_uuid("entity_uuid").alias("entity_uuid"), "entity_name")
+        .where(F.col("entity_uuid").isNotNull() & F.col("entity_name").isNotNull())
+        .distinct()
+    )
+    components = name_components(edges, "entity_uuid", "entity_name")
+    return group_summary(edges, components, "entity_uuid", "entity_name")
+
+
+LINK_ENTITY_SPELLINGS_SQL = f"""WITH RECURSIVE edges AS (
+  SELECT DISTINCT {_canon_sql('entity_uuid')} AS u, entity_name AS k FROM entity_out
+  WHERE entity_name IS NOT NULL AND {_canon_sql('entity_uuid')} IS NOT NULL),
+pairs AS (SELECT DISTINCT a.u AS u, b.u AS v FROM edges a JOIN edges b ON a.k = b.k),
+reach(u, v) AS (SELECT u, v FROM pairs UNION SELECT r.u, p.v FROM reach r JOIN pairs p ON r.v = p.u),
+grp AS (SELECT u, min(v) AS g FROM reach GROUP BY u),
+sizes AS (SELECT g, count(*) AS n FROM grp GROUP BY g),
+names AS (SELECT grp.g, list_sort(list(DISTINCT edges.k)) AS names FROM grp JOIN edges ON grp.u = edges.u GROUP BY grp.g)
+SELECT grp.u AS entity_uuid, grp.g AS group_uuid, sizes.n AS group_size, names.names
+FROM grp JOIN sizes ON grp.g = sizes.g JOIN names ON grp.g = names.g"""
