@@ -12,7 +12,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEX32 = r"^[0-9a-fA-F]{32}$"
 _GROUPS = r"^(.{8})(.{4})(.{4})(.{4})(.{12})$"
 
 
@@ -21,29 +20,35 @@ def _col(c: Column | str) -> Column:
 
 
 def uuid_hex(c: Column | str) -> Column:
-    """The spelling with prefix, braces and hyphens removed (not yet checked)."""
+    """The spelling with a leading ``urn:`` and ``uuid:``, outer braces and hyphens removed."""
     s = F.regexp_replace(_col(c), r"^(urn:)?(uuid:)?", "")
-    s = F.regexp_replace(s, r"^[{}]+|[{}]+$", "")
-    return F.regexp_replace(s, "-", "")
+    return F.replace(F.btrim(s, F.lit("{}")), F.lit("-"), F.lit(""))
 
 
 def canonical_uuid(c: Column | str) -> Column:
-    """Canonical lower-case 8-4-4-4-12 text, or null when the spelling is not a UUID (or null)."""
+    """Canonical lower-case 8-4-4-4-12 text, or null when the spelling is not a UUID (or null).
+
+    ``unhex`` both checks the 32 hex digits (it is null for anything else)
+    and normalises their case; one regex then inserts the hyphens. Spark does
+    not share repeated sub-expressions across a projection, so callers that
+    need the id more than once should store it as a column first.
+    """
     h = uuid_hex(c)
-    return F.when(
-        h.rlike(_HEX32), F.regexp_replace(F.lower(h), _GROUPS, "$1-$2-$3-$4-$5")
-    )
+    digits = F.lower(F.hex(F.when(F.length(h) == 32, F.unhex(h))))
+    return F.regexp_replace(digits, _GROUPS, "$1-$2-$3-$4-$5")
 
 
 def is_canonicalisable(c: Column | str) -> Column:
     """True for a non-null spelling that canonicalises; false for a non-null one that does not."""
-    return F.when(_col(c).isNotNull(), uuid_hex(c).rlike(_HEX32))
+    return F.when(_col(c).isNotNull(), canonical_uuid(c).isNotNull())
 
 
 def canonical_uuid_text(text: str) -> str:
     """The same canonicalisation for one driver-side parameter; raises ValueError when invalid."""
-    s = re.sub(r"^(urn:)?(uuid:)?", "", str(text))
-    s = re.sub(r"^[{}]+|[{}]+$", "", s).replace("-", "")
+    s = str(text)
+    s = s[4:] if s.startswith("urn:") else s
+    s = s[5:] if s.startswith("uuid:") else s
+    s = s.strip("{}").replace("-", "")
     if not re.fullmatch(r"[0-9a-fA-F]{32}", s):
         raise ValueError(f"not a valid UUID: {text!r}")
     s = s.lower()

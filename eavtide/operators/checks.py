@@ -21,13 +21,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavtide.functions.datetimes import has_datetime_shape
 from eavtide.functions.uuids import canonical_uuid
 from eavtide.functions.values import ALLOWED_KINDS, flatten_value, value_is_null, value_is_present
-from eavtide.operators.dedup import POSITION, first_rows
+from eavtide.operators.dedup import POSITION
+from eavtide.workspace import checkpointed
 
 ERROR = "error"
 WARNING = "warning"
@@ -142,11 +144,14 @@ def _long_counts(wide: DataFrame, group: Sequence[str], names: Sequence[str]) ->
     return wide.select(*group, stack).select(*group, "c.step", "c.check", "c.severity", "c.violations")
 
 
-def _join_all(parts: Sequence[DataFrame], group: Sequence[str]) -> DataFrame:
-    wide = parts[0]
-    for part in parts[1:]:
-        wide = wide.join(part, list(group), "full")
-    return wide
+def _stack_all(parts: Sequence[DataFrame], group: Sequence[str]) -> DataFrame:
+    """Per-job wide count tables to one long table, by union rather than joins."""
+    out = None
+    for part in parts:
+        names = [c for c in part.columns if c not in group]
+        long = _long_counts(part, group, names)
+        out = long if out is None else out.unionByName(long)
+    return out
 
 
 def dimension_checks(
@@ -154,64 +159,103 @@ def dimension_checks(
 ) -> tuple[DataFrame, DataFrame]:
     """Step 1 (entity) or 2 (attribute) counts per job, and the rows left after sequential dedup.
 
-    The survivors carry the canonical id in ``_cuuid`` (null when invalid).
+    One aggregate per (job, id) yields the first row per id together with
+    the null and repeat counts; a second per (job, name) over those rows
+    yields the survivors and the name repeats. The survivors carry the
+    canonical id in ``_cuuid`` (null when invalid).
     """
+    counts, survivors, _ = _dimension_parts(df, prefix, list(group), list(order))
+    return counts, survivors
+
+
+def _dimension_parts(df: DataFrame, prefix: str, group: Sequence[str], order: Sequence[str]):
     group = list(group)
+    order = list(order)
     uid, name = f"{prefix}_uuid", f"{prefix}_name"
-    nulls = df.groupBy(*group).agg(
-        _count_if(F.col(uid).isNull()).alias(f"{prefix}_uuid_null"),
-        _count_if(F.col(name).isNull()).alias(f"{prefix}_name_null"),
+    rest1 = [c for c in df.columns if c not in group and c != uid and c not in order]
+    by_uuid = df.groupBy(*group, uid).agg(
+        F.count(F.lit(1)).alias("_n"),
+        _count_if(F.col(name).isNull()).alias("_name_nulls"),
+        F.min(F.struct(*order, *rest1)).alias("_first"),
+    )
+    after_uuid = by_uuid.select(*group, uid, *[F.col(f"_first.{c}").alias(c) for c in order + rest1]).select(*df.columns)
+    rest2 = [c for c in df.columns if c not in group and c != name and c not in order]
+    by_name = after_uuid.groupBy(*group, name).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order, *rest2)).alias("_first")
     )
-    by_uuid = df.groupBy(*group, uid).agg(F.count(F.lit(1)).alias("n"))
-    uuid_repeat = by_uuid.groupBy(*group).agg(F.sum(F.col("n") - 1).alias(f"{prefix}_uuid_repeat"))
-    after_uuid = first_rows(df, [*group, uid], order)
-    by_name = after_uuid.groupBy(*group, name).agg(F.count(F.lit(1)).alias("n"))
-    name_repeat = by_name.groupBy(*group).agg(F.sum(F.col("n") - 1).alias(f"{prefix}_name_repeat"))
-    survivors = first_rows(after_uuid, [*group, name], order).withColumn("_cuuid", canonical_uuid(uid))
-    invalid = survivors.groupBy(*group).agg(
-        _count_if(F.col(uid).isNotNull() & F.col("_cuuid").isNull()).alias(f"{prefix}_uuid_invalid")
+    survivors = (
+        by_name.select(*group, name, *[F.col(f"_first.{c}").alias(c) for c in order + rest2])
+        .select(*df.columns)
+        .withColumn("_cuuid", canonical_uuid(uid))
+    )
+    first_pass = by_uuid.groupBy(*group).agg(
+        F.sum(F.when(F.col(uid).isNull(), F.col("_n")).otherwise(0)).alias(f"{prefix}_uuid_null"),
+        F.sum("_name_nulls").alias(f"{prefix}_name_null"),
+        F.sum(F.col("_n") - 1).alias(f"{prefix}_uuid_repeat"),
+    )
+    second_pass = (
+        by_name.select(*group, "_n", F.col(f"_first.{uid}").alias("_u"))
+        .withColumn("_c", canonical_uuid("_u"))
+        .groupBy(*group)
+        .agg(
+            F.sum(F.col("_n") - 1).alias(f"{prefix}_name_repeat"),
+            _count_if(F.col("_u").isNotNull() & F.col("_c").isNull()).alias(f"{prefix}_uuid_invalid"),
+        )
+    )
+    return _stack_all([first_pass, second_pass], group), survivors, by_uuid
+
+
+def record_key_counts(record: DataFrame, group: Sequence[str] = ("job_id",)) -> DataFrame:
+    """One row per (job, key as spelled): all rows, rows with a present value, unsupported present values."""
+    present = value_is_present("record_value")
+    return record.groupBy(*group, *RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("n_all"),
+        _count_if(present).alias("n_present"),
+        _count_if(present & ~F.col("record_value.kind").isin(*ALLOWED_KINDS)).alias("n_unsupported"),
     )
-    wide = _join_all([nulls, uuid_repeat, name_repeat, invalid], group)
-    names = [n for _, n, _ in CHECKS if n.startswith(prefix + "_")]
-    return _long_counts(wide, group, names), survivors
 
 
 def record_checks(record: DataFrame, group: Sequence[str] = ("job_id",)) -> tuple[DataFrame, DataFrame]:
-    """Step 3 counts per job, and the records with a present value (canonical ids in ``_ce``, ``_ca``)."""
+    """Step 3 counts per job, and the records with a present value (canonical ids in ``_ce``, ``_ca``).
+
+    All five checks come from one aggregate per (job, key): the datetime and
+    uuid tests then run once per distinct key instead of once per row.
+    """
+    counts, present, _ = record_checks_with_keys(record, group)
+    return counts, present
+
+
+def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",)):
     group = list(group)
-    key_nulls = record.groupBy(*group).agg(
-        _count_if(F.col("datetime").isNull() | F.col("entity_uuid").isNull() | F.col("attribute_uuid").isNull()).alias(
-            "record_key_null"
-        )
-    )
-    present = record.where(value_is_present("record_value")).withColumns(
+    keys = record_key_counts(record, group).withColumns(
         {"_ce": canonical_uuid("entity_uuid"), "_ca": canonical_uuid("attribute_uuid")}
     )
-    key_repeat = (
-        present.groupBy(*group, *RECORD_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*group)
-        .agg(F.sum(F.col("n") - 1).alias("record_key_repeat"))
+    key_null = F.col("datetime").isNull() | F.col("entity_uuid").isNull() | F.col("attribute_uuid").isNull()
+    bad_dt = F.col("datetime").isNotNull() & ~has_datetime_shape("datetime")
+    bad_uuid = (F.col("entity_uuid").isNotNull() & F.col("_ce").isNull()) | (
+        F.col("attribute_uuid").isNotNull() & F.col("_ca").isNull()
+    )
+    per_job = keys.groupBy(*group).agg(
+        F.sum(F.when(key_null, F.col("n_all")).otherwise(0)).alias("record_key_null"),
+        F.sum(F.greatest(F.col("n_present") - 1, F.lit(0))).alias("record_key_repeat"),
+        F.sum(F.when(bad_dt, F.col("n_present")).otherwise(0)).alias("datetime_format"),
+        F.sum(F.when(bad_uuid, F.col("n_present")).otherwise(0)).alias("record_uuid_invalid"),
+        F.sum("n_unsupported").alias("value_type"),
     )
-    row_checks = present.groupBy(*group).agg(
-        _count_if(F.col("datetime").isNotNull() & ~has_datetime_shape("datetime")).alias("datetime_format"),
-        _count_if(
-            (F.col("entity_uuid").isNotNull() & F.col("_ce").isNull())
-            | (F.col("attribute_uuid").isNotNull() & F.col("_ca").isNull())
-        ).alias("record_uuid_invalid"),
-        _count_if(~F.col("record_value.kind").isin(*ALLOWED_KINDS)).alias("value_type"),
+    present = record.where(value_is_present("record_value")).withColumns(
+        {"_ce": canonical_uuid("entity_uuid"), "_ca": canonical_uuid("attribute_uuid")}
     )
-    wide = _join_all([key_nulls, key_repeat, row_checks], group)
-    return _long_counts(wide, group, RECORD_CHECKS), present
+    return _long_counts(per_job, group, RECORD_CHECKS), present, keys
 
 
 def reference_checks(
-    entities: DataFrame, attributes: DataFrame, present: DataFrame, group: Sequence[str] = ("job_id",)
+    entities: DataFrame, attributes: DataFrame, key_counts: DataFrame, group: Sequence[str] = ("job_id",)
 ) -> DataFrame:
-    """Step 4 counts per job on canonical ids; records are pre-aggregated to one row per (job, id)."""
+    """Step 4 counts per job on canonical ids, from record key counts with ``_ce`` and ``_ca``."""
     group = list(group)
-    rec_e = present.groupBy(*group, "_ce").agg(F.count(F.lit(1)).alias("n"))
-    rec_a = present.groupBy(*group, "_ca").agg(F.count(F.lit(1)).alias("n"))
+    live = key_counts.where(F.col("n_present") > 0)
+    rec_e = live.groupBy(*group, "_ce").agg(F.sum("n_present").alias("n"))
+    rec_a = live.groupBy(*group, "_ca").agg(F.sum("n_present").alias("n"))
     ent_ids = entities.select(*group, F.col("_cuuid").alias("_ce")).where(F.col("_ce").isNotNull()).distinct()
     att_ids = attributes.select(*group, F.col("_cuuid").alias("_ca")).where(F.col("_ca").isNotNull()).distinct()
     orphan_e = rec_e.join(ent_ids, [*group, "_ce"], "left_anti").groupBy(*group).agg(F.sum("n").alias("orphan_entity"))
@@ -226,8 +270,7 @@ def reference_checks(
     unused_a = attributes.join(used_a, [*group, "_cuuid"], "left_anti").groupBy(*group).agg(
         F.count(F.lit(1)).alias("unused_attribute")
     )
-    wide = _join_all([orphan_e, orphan_a, unused_e, unused_a], group)
-    return _long_counts(wide, group, ("orphan_entity", "orphan_attribute", "unused_entity", "unused_attribute"))
+    return _stack_all([orphan_e, orphan_a, unused_e, unused_a], group)
 
 
 def check_jobs(
@@ -240,10 +283,15 @@ def check_jobs(
 ) -> JobCheckResult:
     """Run every check on every job; one count row per job and check, zeros included."""
     group = list(group)
-    e_counts, entities = dimension_checks(entity, "entity", group, entity_order)
-    a_counts, attributes = dimension_checks(attribute, "attribute", group, attribute_order)
-    r_counts, present = record_checks(record, group)
-    ref_counts = reference_checks(entities, attributes, present, group)
+    e_counts, entities, e_first = _dimension_parts(entity, "entity", group, list(entity_order))
+    a_counts, attributes, a_first = _dimension_parts(attribute, "attribute", group, list(attribute_order))
+    r_counts, present, keys = record_checks_with_keys(record, group)
+    ref_counts = reference_checks(entities, attributes, keys, group)
+    # Each aggregate below feeds several checks, and column pruning would give
+    # every check its own copy of the scan and shuffle; keep one copy each.
+    shared = [e_first, a_first, keys]
+    for part in shared:
+        part.persist(StorageLevel.MEMORY_AND_DISK)
     measured = e_counts.unionByName(a_counts).unionByName(r_counts).unionByName(ref_counts)
     jobs = (
         entity.select(*group).unionByName(attribute.select(*group)).unionByName(record.select(*group)).distinct()
@@ -255,6 +303,11 @@ def check_jobs(
     counts = grid.join(measured.select(*group, "check", "violations"), [*group, "check"], "left").select(
         *group, "step", "check", "severity", F.coalesce("violations", F.lit(0).cast("long")).alias("violations")
     )
+    try:
+        counts = checkpointed(counts)
+    finally:
+        for part in shared:
+            part.unpersist()
     return JobCheckResult(counts=counts, entities=entities, attributes=attributes, records=present)
 
 
