@@ -227,7 +227,18 @@ def transform_chunks(
     chunk_rows: int = CHUNK_ROWS,
     source_index: int = 0,
 ) -> ReshapedTables:
-    """Cut a source into chunks in row order, apply ``function`` to each chunk, and split its output.
+    """Cut a source into chunks in row order, apply ``function`` to each chunk, and split its output."""
+    return build_tables(chunk_long_rows(df, order, function, chunk_rows, source_index))
+
+
+def chunk_long_rows(
+    df: DataFrame,
+    order: str,
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    chunk_rows: int = CHUNK_ROWS,
+    source_index: int = 0,
+) -> DataFrame:
+    """Long rows from applying ``function`` to each chunk of a source cut in row order.
 
     Each chunk (at most ``chunk_rows`` rows) is one pandas DataFrame handed to
     ``function`` on an executor; it returns long rows with the columns of
@@ -258,7 +269,7 @@ def transform_chunks(
         "attribute_name",
         value_from_flat("value_kind", "value_num", "value_text").alias("record_value"),
     ).where(value_is_present("record_value"))
-    return build_tables(rows)
+    return rows.select(*LONG_COLUMNS)
 
 
 def melt_site_readings(pdf: pd.DataFrame) -> pd.DataFrame:
