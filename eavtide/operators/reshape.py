@@ -127,6 +127,18 @@ def _position(df: DataFrame) -> list:
     ]
 
 
+def with_ids(long: DataFrame) -> DataFrame:
+    """Long rows with their name-derived ``entity_uuid`` and ``attribute_uuid``."""
+    if "entity_uuid" in long.columns:
+        return long
+    return long.withColumns(
+        {
+            "entity_uuid": name_uuid("entity:", "entity_name"),
+            "attribute_uuid": name_uuid("attribute:", F.lower("attribute_name")),
+        }
+    )
+
+
 def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> ReshapedTables:
     """Split long rows into entity, attribute and record tables with name-derived ids.
 
@@ -135,6 +147,7 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
     which holds ``_source, _row, entity_name, entity_description``), else
     ''. One attribute row per distinct name as given, description ''.
     """
+    long = with_ids(long)
     desc_rows = descriptions if descriptions is not None else long
     first_desc = (
         desc_rows.where(F.col("entity_description").isNotNull())
@@ -143,11 +156,11 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
         .select("entity_name", F.col("d.entity_description").alias("entity_description"))
     )
     entity = (
-        long.groupBy("entity_name")
+        long.groupBy("entity_name", "entity_uuid")
         .agg(F.min(F.struct("_source", "_row")).alias("o"))
         .join(first_desc, "entity_name", "left")
         .select(
-            name_uuid("entity:", "entity_name").alias("entity_uuid"),
+            "entity_uuid",
             "entity_name",
             F.coalesce("entity_description", F.lit("")).alias("entity_description"),
             F.col("o._source").alias("source_index"),
@@ -156,10 +169,10 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
         )
     )
     attribute = (
-        long.groupBy("attribute_name")
+        long.groupBy("attribute_name", "attribute_uuid")
         .agg(F.min(F.struct("_source", "_row")).alias("o"))
         .select(
-            name_uuid("attribute:", F.lower("attribute_name")).alias("attribute_uuid"),
+            "attribute_uuid",
             "attribute_name",
             F.lit("").alias("attribute_description"),
             F.col("o._source").alias("source_index"),
@@ -167,13 +180,7 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
             F.col("o._row").alias("row_no"),
         )
     )
-    record = long.select(
-        "datetime",
-        name_uuid("entity:", "entity_name").alias("entity_uuid"),
-        name_uuid("attribute:", F.lower("attribute_name")).alias("attribute_uuid"),
-        "record_value",
-        *_position(long),
-    )
+    record = long.select("datetime", "entity_uuid", "attribute_uuid", "record_value", *_position(long))
     return ReshapedTables(entity, attribute, record)
 
 

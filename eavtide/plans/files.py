@@ -13,7 +13,7 @@ from eavtide.plans.ingest import validate_and_write
 from eavtide.sources.export import export_tables
 from eavtide.sources.landing import scan_landed_files
 from eavtide.sources.tables import read_stored, read_table
-from eavtide.workspace import run_folder
+from eavtide.workspace import checkpointed, run_folder
 
 # Landed readings reshape with their date text as written; order is (file_id, row_index).
 LANDED_READINGS = SourceMapping(
@@ -50,7 +50,9 @@ def ingest_landing_files(
     ordered = rows.withColumn(
         "_order", F.col("file_id") * F.lit(_ROWS_PER_FILE_LIMIT) + F.col("row_index")
     )
-    tables = reshape.build_tables(reshape.to_long(ordered, LANDED_READINGS, 0))
+    # Parsing is the costly part; keep one copy of the long rows for the checks and writes.
+    long = checkpointed(reshape.with_ids(reshape.to_long(ordered, LANDED_READINGS, 0)))
+    tables = reshape.build_tables(long)
     return validate_and_write(tables, dest, raise_on_error)
 
 

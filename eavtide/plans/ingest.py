@@ -19,7 +19,7 @@ from eavtide.operators.chunks import assign_chunks
 from eavtide.operators.reshape import SourceMapping
 from eavtide.plans.jobs import _JOB_CTES
 from eavtide.sources.tables import read_stored, read_table
-from eavtide.workspace import run_folder
+from eavtide.workspace import checkpointed, run_folder
 
 SITE_READINGS = SourceMapping(
     entity="site_name",
@@ -170,13 +170,11 @@ def validate_and_write(
     return report
 
 
-def reshape_sources(spark: SparkSession, data_dir: str) -> reshape.ReshapedTables:
+def reshape_sources(spark: SparkSession, data_dir: str, long: DataFrame | None = None) -> reshape.ReshapedTables:
     """Site readings (source 0) and the sensor feed (source 1) as one set of reshaped tables."""
     sites = read_table(spark, data_dir, "site_readings")
-    feed = read_table(spark, data_dir, "sensor_feed")
-    long = reshape.union_sources(
-        [reshape.to_long(sites, SITE_READINGS, 0), reshape.to_long(feed, SENSOR_FEED, 1)]
-    )
+    if long is None:
+        long = long_rows(spark, data_dir)
     descriptions = sites.select(
         F.lit(0).cast("int").alias("_source"),
         F.col("reading_id").cast("long").alias("_row"),
@@ -186,6 +184,13 @@ def reshape_sources(spark: SparkSession, data_dir: str) -> reshape.ReshapedTable
     return reshape.build_tables(long, descriptions)
 
 
+def long_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed long rows of both sources, before the split into tables."""
+    sites = read_table(spark, data_dir, "site_readings")
+    feed = read_table(spark, data_dir, "sensor_feed")
+    return reshape.union_sources([reshape.to_long(sites, SITE_READINGS, 0), reshape.to_long(feed, SENSOR_FEED, 1)])
+
+
 def _ingest_sql() -> str:
     uuid_e = "CAST(CAST(md5('entity:' || entity_name) AS UUID) AS VARCHAR)"
     uuid_a = "CAST(CAST(md5('attribute:' || lower(attribute_name)) AS UUID) AS VARCHAR)"
@@ -214,7 +219,11 @@ def ingest_sources_to_dataset(
 
     Returns the per-check report; see ``validate_and_write`` for failing runs.
     """
-    tables = reshape_sources(spark, data_dir)
+    # The long rows feed the entity, attribute and record tables, the checks
+    # and the writes; write them once to the checkpoint folder so concurrent
+    # stages read one copy instead of each re-reading the sources.
+    long = checkpointed(reshape.with_ids(long_rows(spark, data_dir)))
+    tables = reshape_sources(spark, data_dir, long)
     return validate_and_write(tables, dest or run_folder(spark, "ingest-sources"), raise_on_error)
 
 
