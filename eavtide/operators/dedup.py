@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eavtide.workspace import checkpointed
+
 POSITION = ("source_index", "chunk_no", "row_no")
 
 
@@ -47,8 +49,12 @@ def later_rows(df: DataFrame, key: str, group: Sequence[str] = ("job_id",), orde
     """Every row but the first per (group, key); of identical rows at the first position, all but one.
 
     The first position per key comes from an aggregate joined back on the key
-    (null-safe, so null keys compare equal). Only rows tied at that position,
-    which are identical copies, go through a window, over a few rows each.
+    (null-safe, so null keys compare equal). Rows tied at that position are
+    copies of one row: each gets a row id, frozen by a checkpoint, and every
+    copy but the first (by remaining columns, nulls first, as ``first_rows``
+    keeps it) is dropped. The kept id per key is an aggregate with a partial
+    step, so even a key with a great many copies is combined map-side, and
+    the join back can be split across tasks.
     """
     group = list(group)
     order = list(order)
@@ -56,14 +62,20 @@ def later_rows(df: DataFrame, key: str, group: Sequence[str] = ("job_id",), orde
     firsts = df.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group], F.col(key).alias("_g_key")).agg(
         F.min(pos).alias("_first_pos")
     )
-    cond = [F.col(c) == F.col(f"_g_{c}") for c in group] + [F.col(key).eqNullSafe(F.col("_g_key"))]
-    joined = df.join(firsts, cond, "inner").select(*df.columns, "_first_pos")
+    same_key = [F.col(c) == F.col(f"_g_{c}") for c in group] + [F.col(key).eqNullSafe(F.col("_g_key"))]
+    joined = df.join(firsts, same_key, "inner").select(*df.columns, "_first_pos")
     pos_of = F.struct(*order)
     after = joined.where(pos_of > F.col("_first_pos")).drop("_first_pos")
-    tied = joined.where(pos_of == F.col("_first_pos")).drop("_first_pos")
+    tied = checkpointed(
+        joined.where(pos_of == F.col("_first_pos")).drop("_first_pos").withColumn("_copy", F.monotonically_increasing_id())
+    )
     rest = [c for c in df.columns if c not in group and c != key and c not in order]
-    w = Window.partitionBy(*group, key).orderBy(*order, *rest)
-    extra_copies = tied.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") > 1).drop("_copy")
+    keep = tied.groupBy(*[F.col(c).alias(f"_g_{c}") for c in group], F.col(key).alias("_g_key")).agg(
+        F.min(F.struct(*rest, "_copy"))["_copy"].alias("_keep")
+    )
+    extra_copies = (
+        tied.join(keep, same_key, "inner").where(F.col("_copy") != F.col("_keep")).select(*df.columns)
+    )
     return after.unionByName(extra_copies)
 
 
