@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"eavtide-{args.name}").getOrCreate()
     result = JOBS[args.name](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

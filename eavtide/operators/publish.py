@@ -61,7 +61,7 @@ def write_published(published: PublishedJobs, dest: str) -> PublishedJobs:
     out = {}
     for name in ("entities", "attributes", "records", "quarantine"):
         path = os.path.join(dest, name)
-        getattr(published, name).write.mode("overwrite").parquet(path)
+        getattr(published, name).write.mode("errorifexists").parquet(path)
         out[name] = spark.read.parquet(path)
     return PublishedJobs(**out)
 

@@ -33,7 +33,7 @@ def scan_landing_files(spark: SparkSession, data_dir: str, dest: str | None = No
     ``dest/rejected``.
     """
     rows, rejected = scan_landed_files(read_table(spark, data_dir, "source_files"))
-    rejected.write.mode("overwrite").parquet(os.path.join(dest or run_folder(spark, "scan-landing"), "rejected"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(dest or run_folder(spark, "scan-landing"), "rejected"))
     return rows
 
 
@@ -46,7 +46,7 @@ def ingest_landing_files(
     """
     dest = dest or run_folder(spark, "ingest-landing")
     rows, rejected = scan_landed_files(read_table(spark, data_dir, "source_files"))
-    rejected.write.mode("overwrite").parquet(os.path.join(dest, "rejected"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(dest, "rejected"))
     ordered = rows.withColumn(
         "_order", F.col("file_id") * F.lit(_ROWS_PER_FILE_LIMIT) + F.col("row_index")
     )

@@ -150,20 +150,20 @@ def validate_and_write(
     spark = tables.record.sparkSession
     result = _one_job(tables)
     report_path = os.path.join(dest, "report")
-    result.counts.select("step", "check", "severity", "violations").coalesce(1).write.mode("overwrite").parquet(
+    result.counts.select("step", "check", "severity", "violations").coalesce(1).write.mode("errorifexists").parquet(
         report_path
     )
     report = spark.read.parquet(report_path)
     errors = report.where((F.col("severity") == "error") & (F.col("violations") > 0)).count()
     if errors == 0:
-        tables.entity.select("entity_uuid", "entity_name", "entity_description").write.mode("overwrite").parquet(
+        tables.entity.select("entity_uuid", "entity_name", "entity_description").write.mode("errorifexists").parquet(
             os.path.join(dest, "entity")
         )
         tables.attribute.select("attribute_uuid", "attribute_name", "attribute_description").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(os.path.join(dest, "attribute"))
         tables.record.select("datetime", "entity_uuid", "attribute_uuid", "record_value").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(os.path.join(dest, "record"))
     elif raise_on_error:
         raise DatasetValidationError(f"{errors} error checks have violations; report at {report_path}")

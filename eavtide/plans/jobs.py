@@ -395,9 +395,9 @@ def upsert_jobs_into_dataset(spark: SparkSession, data_dir: str, dest: str | Non
     new_entities = publish.new_dimension_rows(stored.entity, published.entities, "entity")
     new_attributes = publish.new_dimension_rows(stored.attribute, published.attributes, "attribute")
     dest = dest or run_folder(spark, "upsert")
-    stored.entity.unionByName(new_entities).write.mode("overwrite").parquet(f"{dest}/entity")
-    stored.attribute.unionByName(new_attributes).write.mode("overwrite").parquet(f"{dest}/attribute")
-    merged.write.mode("overwrite").parquet(f"{dest}/record")
+    stored.entity.unionByName(new_entities).write.mode("errorifexists").parquet(f"{dest}/entity")
+    stored.attribute.unionByName(new_attributes).write.mode("errorifexists").parquet(f"{dest}/attribute")
+    merged.write.mode("errorifexists").parquet(f"{dest}/record")
     written = spark.read.parquet(f"{dest}/record")
     return written.select(
         "datetime", "entity_uuid", "attribute_uuid", *flatten_value("record_value"), "source_job"

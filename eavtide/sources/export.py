@@ -39,7 +39,7 @@ def export_tables(tables: dict[str, DataFrame], dest: str, max_rows: int = 30_00
     for name, df in tables.items():
         spark = df.sparkSession
         path = os.path.join(dest, name)
-        df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).parquet(path)
         back = spark.read.parquet(path)
         if [(f.name, f.dataType) for f in back.schema] != [(f.name, f.dataType) for f in df.schema]:
             raise ExportMismatchError(f"{name}: schema read back differs")

@@ -2,8 +2,8 @@
 
 Every query keeps its progress and state in a checkpoint folder, so a
 restart resumes where the last committed micro-batch ended. Sinks written
-from ``foreachBatch`` overwrite one folder per batch id, so a batch replayed
-after a failure replaces its own output instead of adding to it.
+from ``foreachBatch`` get one folder per batch id, written once, so a batch
+replayed after a failure neither adds to nor deletes earlier output.
 
 State notes for large inputs: ``dropDuplicates`` on an id without a
 watermark keeps every id seen, because late deliveries are accepted however
@@ -50,20 +50,36 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
-    return write
 
+def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch to its own folder, once.
+
+    A batch replayed after a failure has the same input (the offset log fixes
+    it), so a folder already committed is kept as it is; an attempt that
+    failed before its commit left no visible files, so the retry appends.
+    Nothing is deleted.
+    """
 
-def _overwrite_writer(sink: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        folder = os.path.join(sink, f"batch_id={batch_id}")
+        if not _committed(batch.sparkSession, folder):
+            batch.write.mode("append").parquet(folder)
 
     return write
 
 
+def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete result among per-batch snapshots written by ``_batch_writer``."""
+    snapshots = spark.read.parquet(sink)
+    newest = snapshots.agg(F.max("batch_id")).collect()[0][0]
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()
@@ -158,11 +174,11 @@ def job_fault_counts(records: DataFrame) -> DataFrame:
 def start_job_check_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Keep per-job fault counts as raw output arrives; each batch rewrites the full count table."""
+    """Keep per-job fault counts as raw output arrives; each batch writes a full snapshot of the counts."""
     counts = job_fault_counts(stream_source(spark, source, max_files_per_trigger))
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_writer(sink))
+        .foreachBatch(_batch_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -172,7 +188,7 @@ def start_job_check_counts(
 def job_check_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink = os.path.join(work, "counts")
     run_until_caught_up(start_job_check_counts(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
-    return spark.read.parquet(sink)
+    return latest_snapshot(spark, sink)
 
 
 # ---- latest reading per device and metric ---------------------------------------------------------
@@ -192,7 +208,7 @@ def start_latest_readings(
     latest = latest_readings(stream_source(spark, source, max_files_per_trigger))
     return (
         latest.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_writer(sink))
+        .foreachBatch(_batch_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -202,4 +218,4 @@ def start_latest_readings(
 def latest_feed_values(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink = os.path.join(work, "latest")
     run_until_caught_up(start_latest_readings(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
-    return spark.read.parquet(sink)
+    return latest_snapshot(spark, sink)

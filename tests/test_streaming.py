@@ -53,7 +53,7 @@ def test_latest_values_keep_state_across_restarts(spark, sf_tiny):
     _land(first, landing, "part=1")
     _land(second, landing, "part=2")
     streams.run_until_caught_up(streams.start_latest_readings(spark, source, sink, ck))
-    got = sorted(map(tuple, spark.read.parquet(sink).collect()))
+    got = sorted(map(tuple, streams.latest_snapshot(spark, sink).collect()))
     want = sorted(map(tuple, streams.latest_readings(feed).collect()))
     assert got == want
 
@@ -69,6 +69,6 @@ def test_job_counts_do_not_double_count(spark, sf_tiny):
     _land(records.where("chunk_no <> 0"), landing, "part=2")
     streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
     streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
-    got = sorted(map(tuple, spark.read.parquet(sink).collect()))
+    got = sorted(map(tuple, streams.latest_snapshot(spark, sink).collect()))
     want = sorted(map(tuple, streams.job_fault_counts(records).collect()))
     assert got == want
