@@ -282,27 +282,38 @@ def chunk_long_rows(
 def melt_site_readings(pdf: pd.DataFrame) -> pd.DataFrame:
     """Chunk function for wide site readings: one long row per reading and present measurement."""
     specs = (("level_m", "float"), ("visitor_count", "int"), ("status", "str"), ("is_online", "bool"))
-    frames = []
     day = pd.to_datetime(pdf["reading_date"]).dt.strftime("%Y-%m-%d")
+    note = pdf["site_note"] if "site_note" in pdf else pd.Series([None] * len(pdf), index=pdf.index, dtype="object")
+    frames = []
     for column, kind in specs:
         values = pdf[column]
         keep = values.notna()
-        part = pd.DataFrame(
-            {
-                "row_no": pdf["row_no"][keep],
-                "datetime": day[keep],
-                "entity_name": pdf["site_name"][keep],
-                "entity_description": pdf["site_note"][keep] if "site_note" in pdf else None,
-                "attribute_name": column,
-                "value_kind": kind,
-                "value_num": values[keep].astype("float64") if kind in ("float", "int") else None,
-                "value_text": values[keep].map(lambda v: str(v).lower() if kind == "bool" else str(v))
-                if kind in ("str", "bool")
-                else None,
-            }
+        n = int(keep.sum())
+        if n == 0:
+            continue
+        numeric = kind in ("float", "int")
+        if kind == "bool":
+            text = values[keep].map(lambda v: "true" if v else "false")
+        elif kind == "str":
+            text = values[keep].astype("object")
+        else:
+            text = pd.Series([None] * n, index=values[keep].index, dtype="object")
+        frames.append(
+            pd.DataFrame(
+                {
+                    "row_no": pdf["row_no"][keep],
+                    "datetime": day[keep],
+                    "entity_name": pdf["site_name"][keep],
+                    "entity_description": note[keep],
+                    "attribute_name": column,
+                    "value_kind": kind,
+                    "value_num": values[keep].astype("float64") if numeric else float("nan"),
+                    "value_text": text,
+                }
+            )
         )
-        frames.append(part)
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+    columns = ["row_no", "datetime", "entity_name", "entity_description", "attribute_name", "value_kind", "value_num", "value_text"]
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=columns)
 
 
 # Transformation keys known to this library, each naming a chunk function.
