@@ -1,9 +1,9 @@
 """Time-series analytics over record tables.
 
 A series is one (entity_uuid, attribute_uuid) pair. Datetimes are text and
-compare in code-point order. Every aggregate here is a hash aggregate with a
-map-side partial step, so an entity or attribute holding a large share of
-the records is combined before the shuffle instead of landing in one task.
+compare in code-point order. Every aggregate here has a map-side partial
+step, so an entity or attribute holding a large share of the records is
+combined before the shuffle instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eavtide.functions.datetimes import has_datetime_shape, is_calendar_valid
 from eavtide.functions.values import flatten_value, value_number
+from eavtide.operators.chunks import consecutive_positions
 
 SERIES_KEY = ("entity_uuid", "attribute_uuid")
 
@@ -243,3 +244,58 @@ def dimension_collisions(entity: DataFrame, attribute: DataFrame, order: str = "
         .unionByName(repeated(attribute, "ds_attribute", "attribute_uuid", "attribute_name"))
         .unionByName(repeated(attribute, "ds_attribute", "attribute_name", "attribute_uuid"))
     )
+
+
+def parsed_moment(datetime_text: str = "datetime"):
+    """The datetime text of day precision or finer as a zone-less timestamp; null for coarser or impossible dates."""
+    s = F.col(datetime_text)
+    usable = has_datetime_shape(s) & (F.length(s) >= 10) & is_calendar_valid(s)
+    # Complete day or minute precision to seconds: ' 00:00:00' from the position the text stops.
+    padded = F.concat(s, F.lit(" 00:00:00").substr(F.length(s) - 9, F.lit(9)))
+    return F.when(usable, F.to_timestamp_ntz(padded, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def series_gaps(record: DataFrame, min_gap_days: float) -> DataFrame:
+    """Consecutive records of a series (day precision or finer) further apart than ``min_gap_days``.
+
+    Neighbours are found without a window per series: records get global
+    positions in (series, moment, text) order from a range partition, and
+    each record is joined to the one at the next position. A series holding
+    a large share of the records is spread over many range partitions.
+    """
+    timed = record.select("entity_uuid", "attribute_uuid", "datetime", parsed_moment().alias("moment")).where(
+        F.col("moment").isNotNull()
+    )
+    positioned = consecutive_positions(timed, ["entity_uuid", "attribute_uuid", "moment", "datetime"], "_p")
+    nxt = positioned.select(
+        (F.col("_p") - 1).alias("_p"),
+        F.col("entity_uuid").alias("_e"),
+        F.col("attribute_uuid").alias("_a"),
+        F.col("datetime").alias("gap_end"),
+        F.col("moment").alias("_end"),
+    )
+    pairs = positioned.join(nxt, "_p").where(
+        (F.col("entity_uuid") == F.col("_e")) & (F.col("attribute_uuid") == F.col("_a"))
+    )
+    days = F.timestamp_diff("SECOND", F.col("moment"), F.col("_end")) / F.lit(86400.0)
+    return pairs.where(days > F.lit(min_gap_days)).select(
+        "entity_uuid",
+        "attribute_uuid",
+        F.col("datetime").alias("gap_start"),
+        "gap_end",
+        days.alias("gap_days"),
+    )
+
+
+def unit_conflicts(feed: DataFrame) -> DataFrame:
+    """Per device and metric as given, the units reported when there are two or more, with counts."""
+    per_unit = feed.where(F.col("unit").isNotNull()).groupBy("device", "metric", "unit").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_unit.groupBy("device", "metric")
+        .agg(
+            F.sort_array(F.collect_list("unit")).alias("units"),
+            F.map_from_entries(F.collect_list(F.struct("unit", "n"))).alias("unit_rows"),
+            F.sum("n").alias("rows"),
+        )
+        .where(F.size("units") >= 2)
+    )

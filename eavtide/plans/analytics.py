@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eavtide.functions.values import flatten_value
 from eavtide.operators import series
 from eavtide.plans.stored import FLAT_VALUE_SQL, load_dataset
-from eavtide.sources.tables import read_stored
+from eavtide.sources.tables import read_stored, read_table
 
 _R = "ds_record"
 
@@ -192,3 +192,32 @@ def dimension_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity and attribute ids and names that occur on more than one stored dimension row."""
     t = read_stored(spark, data_dir)
     return series.dimension_collisions(t.entity, t.attribute)
+
+
+READING_GAPS_SQL = f"""WITH t AS (
+  SELECT entity_uuid, attribute_uuid, datetime,
+    try_strptime(datetime, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) AS moment
+  FROM {_R} WHERE length(datetime) >= 10
+    AND regexp_full_match(datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?)?')),
+n AS (SELECT *, lead(datetime) OVER w AS gap_end, lead(moment) OVER w AS next_moment FROM t WHERE moment IS NOT NULL
+  WINDOW w AS (PARTITION BY entity_uuid, attribute_uuid ORDER BY moment, datetime))
+SELECT entity_uuid, attribute_uuid, datetime AS gap_start, gap_end,
+  date_diff('second', moment, next_moment) / 86400.0 AS gap_days
+FROM n WHERE next_moment IS NOT NULL AND date_diff('second', moment, next_moment) / 86400.0 > 90"""
+
+
+def reading_gaps(spark: SparkSession, data_dir: str, min_gap_days: float = 90.0) -> DataFrame:
+    """Silent periods: consecutive records of a series (day precision or finer) more than 90 days apart."""
+    return series.series_gaps(read_stored(spark, data_dir).record, min_gap_days)
+
+
+UNIT_CONFLICTS_SQL = """WITH u AS (SELECT device, metric, unit, count(*) AS n FROM sensor_feed WHERE unit IS NOT NULL
+  GROUP BY device, metric, unit)
+SELECT device, metric, list_sort(list(unit)) AS units, map(list(unit ORDER BY unit), list(n ORDER BY unit)) AS unit_rows,
+  sum(n) AS rows
+FROM u GROUP BY device, metric HAVING count(*) >= 2"""
+
+
+def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor metrics that a device reports in two or more units, with the rows per unit."""
+    return series.unit_conflicts(read_table(spark, data_dir, "sensor_feed"))

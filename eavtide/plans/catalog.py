@@ -47,6 +47,8 @@ JOBS: dict[str, Job] = {
     "approx_numeric_quantiles": analytics.approx_numeric_quantiles,
     "sample_records": analytics.sample_records,
     "dimension_collisions": analytics.dimension_collisions,
+    "reading_gaps": analytics.reading_gaps,
+    "unit_conflicts": analytics.unit_conflicts,
     "check_entity_not_null": jobs.check_entity_not_null,
     "check_attribute_not_null": jobs.check_attribute_not_null,
     "check_record_keys_not_null": jobs.check_record_keys_not_null,
@@ -116,6 +118,8 @@ REFERENCE_SQL: dict[str, str] = {
     "top_entities_per_attribute": analytics.TOP_ENTITIES_PER_ATTRIBUTE_SQL,
     "invalid_calendar_dates": analytics.INVALID_CALENDAR_DATES_SQL,
     "dimension_collisions": analytics.DIMENSION_COLLISIONS_SQL,
+    "reading_gaps": analytics.READING_GAPS_SQL,
+    "unit_conflicts": analytics.UNIT_CONFLICTS_SQL,
     "check_entity_not_null": jobs.CHECK_ENTITY_NOT_NULL_SQL,
     "check_attribute_not_null": jobs.CHECK_ATTRIBUTE_NOT_NULL_SQL,
     "check_record_keys_not_null": jobs.CHECK_RECORD_KEYS_NOT_NULL_SQL,
