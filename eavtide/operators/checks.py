@@ -225,7 +225,20 @@ def record_checks(record: DataFrame, group: Sequence[str] = ("job_id",)) -> tupl
     return counts, present
 
 
+def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
+    bits = [0 if c in grouped else 1 for c in columns]
+    return int("".join(map(str, bits)), 2)
+
+
 def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",)):
+    """Step 3 counts, records with a present value, and a summary of record keys per job and per id.
+
+    The per-key counts are summarised in one pass with grouping sets: per job
+    (the step 3 counts) and per (job, canonical entity id) and (job,
+    canonical attribute id) (present records, for step 4). The summary is as
+    large as the dimensions, not as the records, so it is the part worth
+    keeping for several consumers.
+    """
     group = list(group)
     keys = record_key_counts(record, group).withColumns(
         {"_ce": canonical_uuid("entity_uuid"), "_ca": canonical_uuid("attribute_uuid")}
@@ -235,27 +248,41 @@ def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",
     bad_uuid = (F.col("entity_uuid").isNotNull() & F.col("_ce").isNull()) | (
         F.col("attribute_uuid").isNotNull() & F.col("_ca").isNull()
     )
-    per_job = keys.groupBy(*group).agg(
-        F.sum(F.when(key_null, F.col("n_all")).otherwise(0)).alias("record_key_null"),
-        F.sum(F.greatest(F.col("n_present") - 1, F.lit(0))).alias("record_key_repeat"),
-        F.sum(F.when(bad_dt, F.col("n_present")).otherwise(0)).alias("datetime_format"),
-        F.sum(F.when(bad_uuid, F.col("n_present")).otherwise(0)).alias("record_uuid_invalid"),
-        F.sum("n_unsupported").alias("value_type"),
+    flagged = keys.select(
+        *group,
+        "_ce",
+        "_ca",
+        "n_present",
+        F.when(key_null, F.col("n_all")).otherwise(0).alias("record_key_null"),
+        F.greatest(F.col("n_present") - 1, F.lit(0)).alias("record_key_repeat"),
+        F.when(bad_dt, F.col("n_present")).otherwise(0).alias("datetime_format"),
+        F.when(bad_uuid, F.col("n_present")).otherwise(0).alias("record_uuid_invalid"),
+        F.col("n_unsupported").alias("value_type"),
+    )
+    columns = [*group, "_ce", "_ca"]
+    summary = flagged.groupingSets([group, [*group, "_ce"], [*group, "_ca"]], *columns).agg(
+        F.grouping_id().alias("_gid"),
+        F.sum("n_present").alias("n_present"),
+        *[F.sum(c).alias(c) for c in RECORD_CHECKS],
     )
+    per_job = summary.where(F.col("_gid") == F.lit(_grouping_id(columns, group))).select(*group, *RECORD_CHECKS)
     present = record.where(value_is_present("record_value")).withColumns(
         {"_ce": canonical_uuid("entity_uuid"), "_ca": canonical_uuid("attribute_uuid")}
     )
-    return _long_counts(per_job, group, RECORD_CHECKS), present, keys
+    return _long_counts(per_job, group, RECORD_CHECKS), present, summary
 
 
 def reference_checks(
-    entities: DataFrame, attributes: DataFrame, key_counts: DataFrame, group: Sequence[str] = ("job_id",)
+    entities: DataFrame, attributes: DataFrame, key_summary: DataFrame, group: Sequence[str] = ("job_id",)
 ) -> DataFrame:
-    """Step 4 counts per job on canonical ids, from record key counts with ``_ce`` and ``_ca``."""
+    """Step 4 counts per job on canonical ids, from the per-id rows of the record key summary."""
     group = list(group)
-    live = key_counts.where(F.col("n_present") > 0)
-    rec_e = live.groupBy(*group, "_ce").agg(F.sum("n_present").alias("n"))
-    rec_a = live.groupBy(*group, "_ca").agg(F.sum("n_present").alias("n"))
+    columns = [*group, "_ce", "_ca"]
+    by_entity = F.col("_gid") == F.lit(_grouping_id(columns, [*group, "_ce"]))
+    by_attribute = F.col("_gid") == F.lit(_grouping_id(columns, [*group, "_ca"]))
+    live = F.col("n_present") > 0
+    rec_e = key_summary.where(by_entity & live).select(*group, "_ce", F.col("n_present").alias("n"))
+    rec_a = key_summary.where(by_attribute & live).select(*group, "_ca", F.col("n_present").alias("n"))
     ent_ids = entities.select(*group, F.col("_cuuid").alias("_ce")).where(F.col("_ce").isNotNull()).distinct()
     att_ids = attributes.select(*group, F.col("_cuuid").alias("_ca")).where(F.col("_ca").isNotNull()).distinct()
     orphan_e = rec_e.join(ent_ids, [*group, "_ce"], "left_anti").groupBy(*group).agg(F.sum("n").alias("orphan_entity"))
@@ -285,11 +312,12 @@ def check_jobs(
     group = list(group)
     e_counts, entities, e_first = _dimension_parts(entity, "entity", group, list(entity_order))
     a_counts, attributes, a_first = _dimension_parts(attribute, "attribute", group, list(attribute_order))
-    r_counts, present, keys = record_checks_with_keys(record, group)
-    ref_counts = reference_checks(entities, attributes, keys, group)
+    r_counts, present, key_summary = record_checks_with_keys(record, group)
+    ref_counts = reference_checks(entities, attributes, key_summary, group)
     # Each aggregate below feeds several checks, and column pruning would give
     # every check its own copy of the scan and shuffle; keep one copy each.
-    shared = [e_first, a_first, keys]
+    # All three are dimension-sized: per (job, id), never per record.
+    shared = [e_first, a_first, key_summary]
     for part in shared:
         part.persist(StorageLevel.MEMORY_AND_DISK)
     measured = e_counts.unionByName(a_counts).unionByName(r_counts).unionByName(ref_counts)
