@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,7 +167,11 @@ def dimension_checks(
     return counts, survivors
 
 
-def _dimension_parts(df: DataFrame, prefix: str, group: Sequence[str], order: Sequence[str]):
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def _dimension_parts(df: DataFrame, prefix: str, group: Sequence[str], order: Sequence[str], materialize=_same):
     group = list(group)
     order = list(order)
     uid, name = f"{prefix}_uuid", f"{prefix}_name"
@@ -178,6 +181,7 @@ def _dimension_parts(df: DataFrame, prefix: str, group: Sequence[str], order: Se
         _count_if(F.col(name).isNull()).alias("_name_nulls"),
         F.min(F.struct(*order, *rest1)).alias("_first"),
     )
+    by_uuid = materialize(by_uuid)
     after_uuid = by_uuid.select(*group, uid, *[F.col(f"_first.{c}").alias(c) for c in order + rest1]).select(*df.columns)
     rest2 = [c for c in df.columns if c not in group and c != name and c not in order]
     by_name = after_uuid.groupBy(*group, name).agg(
@@ -230,7 +234,7 @@ def _grouping_id(columns: Sequence[str], grouped: Sequence[str]) -> int:
     return int("".join(map(str, bits)), 2)
 
 
-def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",)):
+def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",), materialize=_same):
     """Step 3 counts, records with a present value, and a summary of record keys per job and per id.
 
     The per-key counts are summarised in one pass with grouping sets: per job
@@ -265,6 +269,7 @@ def record_checks_with_keys(record: DataFrame, group: Sequence[str] = ("job_id",
         F.sum("n_present").alias("n_present"),
         *[F.sum(c).alias(c) for c in RECORD_CHECKS],
     )
+    summary = materialize(summary)
     per_job = summary.where(F.col("_gid") == F.lit(_grouping_id(columns, group))).select(*group, *RECORD_CHECKS)
     present = record.where(value_is_present("record_value")).withColumns(
         {"_ce": canonical_uuid("entity_uuid"), "_ca": canonical_uuid("attribute_uuid")}
@@ -310,19 +315,21 @@ def check_jobs(
 ) -> JobCheckResult:
     """Run every check on every job; one count row per job and check, zeros included."""
     group = list(group)
-    e_counts, entities, e_first = _dimension_parts(entity, "entity", group, list(entity_order))
-    a_counts, attributes, a_first = _dimension_parts(attribute, "attribute", group, list(attribute_order))
-    r_counts, present, key_summary = record_checks_with_keys(record, group)
+    # The per-(job, id) aggregates each feed several checks, and column pruning
+    # would give every check its own scan and shuffle. They are the size of
+    # the dimensions, never of the records, so each is written once to the
+    # checkpoint folder and read back by every check that needs it.
+    e_counts, entities, e_first = _dimension_parts(entity, "entity", group, list(entity_order), checkpointed)
+    a_counts, attributes, a_first = _dimension_parts(attribute, "attribute", group, list(attribute_order), checkpointed)
+    r_counts, present, key_summary = record_checks_with_keys(record, group, checkpointed)
     ref_counts = reference_checks(entities, attributes, key_summary, group)
-    # Each aggregate below feeds several checks, and column pruning would give
-    # every check its own copy of the scan and shuffle; keep one copy each.
-    # All three are dimension-sized: per (job, id), never per record.
-    shared = [e_first, a_first, key_summary]
-    for part in shared:
-        part.persist(StorageLevel.MEMORY_AND_DISK)
     measured = e_counts.unionByName(a_counts).unionByName(r_counts).unionByName(ref_counts)
+    per_job_rows = F.col("_gid") == F.lit(_grouping_id([*group, "_ce", "_ca"], group))
     jobs = (
-        entity.select(*group).unionByName(attribute.select(*group)).unionByName(record.select(*group)).distinct()
+        e_first.select(*group)
+        .unionByName(a_first.select(*group))
+        .unionByName(key_summary.where(per_job_rows).select(*group))
+        .distinct()
     )
     every_check = F.array(
         *[F.struct(F.lit(step).alias("step"), F.lit(n).alias("check"), F.lit(sev).alias("severity")) for step, n, sev in CHECKS]
@@ -331,11 +338,7 @@ def check_jobs(
     counts = grid.join(measured.select(*group, "check", "violations"), [*group, "check"], "left").select(
         *group, "step", "check", "severity", F.coalesce("violations", F.lit(0).cast("long")).alias("violations")
     )
-    try:
-        counts = checkpointed(counts)
-    finally:
-        for part in shared:
-            part.unpersist()
+    counts = checkpointed(counts)
     return JobCheckResult(counts=counts, entities=entities, attributes=attributes, records=present)
 
 
