@@ -59,6 +59,7 @@ class Dataset:
         self.record = record
         self.order = order
         self._attribute_broadcast_rows = attribute_broadcast_rows
+        self._attribute_side: DataFrame | None = None
 
     # ---- name resolution -------------------------------------------------
 
@@ -98,8 +99,11 @@ class Dataset:
     # ---- joins ---------------------------------------------------------------
 
     def _attribute_names(self) -> DataFrame:
-        names = self.attribute.select("attribute_uuid", "attribute_name")
-        return broadcast_if_bounded(names, self._attribute_broadcast_rows)
+        # The size check is one small job; do it once per dataset.
+        if self._attribute_side is None:
+            names = self.attribute.select("attribute_uuid", "attribute_name")
+            self._attribute_side = broadcast_if_bounded(names, self._attribute_broadcast_rows)
+        return self._attribute_side
 
     def _entity_names(self) -> DataFrame:
         # Entities may be many; the planner and AQE choose the join from sizes.

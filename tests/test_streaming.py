@@ -72,3 +72,24 @@ def test_job_counts_do_not_double_count(spark, sf_tiny):
     got = sorted(map(tuple, streams.latest_snapshot(spark, sink).collect()))
     want = sorted(map(tuple, streams.job_fault_counts(records).collect()))
     assert got == want
+
+
+def test_landing_stream_reads_each_file_once(spark, sf_tiny):
+    from eavtide.sources.landing import scan_landed_files
+
+    files = read_table(spark, sf_tiny, "source_files")
+    ids = sorted(r["file_id"] for r in files.select("file_id").collect())
+    half = ids[len(ids) // 2]
+    work = tempfile.mkdtemp(prefix="landing-stream-")
+    landing = os.path.join(work, "landing")
+    sink, ck = os.path.join(work, "sink"), os.path.join(work, "ck")
+    source = os.path.join(landing, "*")
+    _land(files.where(F.col("file_id") < half), landing, "part=1")
+    streams.run_until_caught_up(streams.start_landing_ingest(spark, source, sink, ck))
+    # The second delivery repeats one earlier file, as a re-upload would.
+    _land(files.where(F.col("file_id") >= half).unionByName(files.where(F.col("file_id") == ids[0])), landing, "part=2")
+    streams.run_until_caught_up(streams.start_landing_ingest(spark, source, sink, ck))
+    got = spark.read.parquet(os.path.join(sink, "rows")).drop("batch_id")
+    rows, _ = scan_landed_files(files)
+    assert got.count() == got.select("file_id", "row_index").distinct().count() == rows.count()
+    assert sorted(map(tuple, got.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
