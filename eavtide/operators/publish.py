@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eavtide.operators.checks import RECORD_KEY, JobCheckResult, failed_jobs, passing
 from eavtide.operators.chunks import consecutive_positions
 from eavtide.operators.dedup import POSITION
+from eavtide.workspace import broadcast_if_bounded, checkpointed
 
 
 @dataclass(frozen=True)
@@ -66,19 +67,23 @@ def write_published(published: PublishedJobs, dest: str) -> PublishedJobs:
     return PublishedJobs(**out)
 
 
-def merge_records(stored_record: DataFrame, job_records: DataFrame) -> DataFrame:
+def merge_records(stored_record: DataFrame, job_records: DataFrame, broadcast_keys: int = 1_000_000) -> DataFrame:
     """Stored records with job records replacing those of the same key.
 
     Among jobs the greatest job_id wins, within a job the last row in job
-    order. Winners come from one aggregate (partial per task); stored rows
+    order. Winners come from one aggregate (partial per task) and are
+    checkpointed once. When their count is within ``broadcast_keys``, their
+    keys are broadcast so the stored records stream through the anti join
+    without a shuffle; above it the join shuffles both sides. Stored rows
     without a winner are kept with a null ``source_job``.
     """
-    winners = (
+    winners = checkpointed(
         job_records.groupBy(*RECORD_KEY)
         .agg(F.max(F.struct("job_id", *POSITION, "record_value")).alias("w"))
         .select(*RECORD_KEY, F.col("w.record_value").alias("record_value"), F.col("w.job_id").alias("source_job"))
     )
-    kept = stored_record.select(*RECORD_KEY, "record_value").join(winners.select(*RECORD_KEY), list(RECORD_KEY), "left_anti")
+    keys = broadcast_if_bounded(winners.select(*RECORD_KEY), broadcast_keys)
+    kept = stored_record.select(*RECORD_KEY, "record_value").join(keys, list(RECORD_KEY), "left_anti")
     return winners.unionByName(kept.withColumn("source_job", F.lit(None).cast("long")))
 
 

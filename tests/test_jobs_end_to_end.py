@@ -76,3 +76,18 @@ def test_ingest_of_clean_source_writes_tables(spark):
     ent = spark.read.parquet(os.path.join(dest, "entity")).collect()
     assert [(r["entity_name"], r["entity_description"]) for r in ent] == [("Weir A", "note")]
     assert spark.read.parquet(os.path.join(dest, "record")).count() == 2
+
+
+def test_merge_same_with_and_without_broadcast(spark, sf_small):
+    from eavtide.operators import publish
+    from eavtide.sources.tables import read_job_outputs
+
+    o = read_job_outputs(spark, sf_small)
+    stored = read_stored(spark, sf_small)
+    jobs_records = publish.passing_jobs(checks.check_jobs(o.entity, o.attribute, o.record)).records
+    small = publish.merge_records(stored.record, jobs_records)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    shuffled = publish.merge_records(stored.record, jobs_records, broadcast_keys=0)
+    key = ["datetime", "entity_uuid", "attribute_uuid", "source_job"]
+    assert sorted(map(tuple, small.select(*key).collect())) == sorted(map(tuple, shuffled.select(*key).collect()))
