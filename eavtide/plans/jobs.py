@@ -349,13 +349,12 @@ UNION ALL SELECT job_id, 'unused_attribute', uuid, 'warning' FROM (SELECT * FROM
 def validate_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referential-integrity violations per job and distinct canonical uuid, among jobs whose tables validate."""
     o = read_job_outputs(spark, data_dir)
-    e_counts, entities = checks.dimension_checks(o.entity, "entity")
-    a_counts, attributes = checks.dimension_checks(o.attribute, "attribute")
-    r_counts, present = checks.record_checks(o.record)
-    failed = checks.failed_jobs(e_counts.unionByName(a_counts).unionByName(r_counts))
-    ents = checks.passing(entities, failed).select("job_id", F.col("_cuuid").alias("entity_uuid"))
-    atts = checks.passing(attributes, failed).select("job_id", F.col("_cuuid").alias("attribute_uuid"))
-    recs = checks.passing(present, failed).select(
+    result = checks.check_jobs(o.entity, o.attribute, o.record)
+    table_checks = [*checks.ENTITY_CHECKS, *checks.ATTRIBUTE_CHECKS, *checks.RECORD_CHECKS]
+    failed = checks.failed_jobs(result.counts, table_checks)
+    ents = checks.passing(result.entities, failed).select("job_id", F.col("_cuuid").alias("entity_uuid"))
+    atts = checks.passing(result.attributes, failed).select("job_id", F.col("_cuuid").alias("attribute_uuid"))
+    recs = checks.passing(result.records, failed).select(
         "job_id", F.col("_ce").alias("entity_uuid"), F.col("_ca").alias("attribute_uuid")
     )
     return checks.reference_violations(ents, atts, recs)
