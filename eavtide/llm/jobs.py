@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavtide.llm import decontamination, host_rules, kd_shards, license_scan, lm_scores, mixing, quality_fm, substring_dedup
+from eavtide.llm import decontamination, host_rules, kd_shards, license_scan, lm_scores, mixing, near_dedup, quality_fm, substring_dedup
 from eavtide.sources.tables import read_table
 
 HELD_OUT_FOLD = 2
@@ -82,3 +82,8 @@ def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is by the bigrams of all others."""
     return lm_scores.lm_scores(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_key")
