@@ -8,10 +8,9 @@ Arrivals are drawn in order of time, so a shingle stops as soon as it is later
 than every register of its document.
 
 Documents that agree in all registers of a band are candidates. In each bucket
-all are compared exactly with the first one, which links most copies; what is
-still apart afterwards is compared pairwise, but only between the groups found.
-So a large group of copies costs as many comparisons as it has members, and no
-candidate pair of different groups is left out.
+all are compared exactly with one leader, which links most copies. Buckets
+whose members are still in different parts are then compared in full, in cells
+of bounded size from which only links are returned.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 6
+CELL_ROWS = 400
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -131,22 +131,93 @@ def _verified(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFra
     return stored(both.select("a", "b", compare("sa", "sb").alias("similarity")).where(F.col("similarity") >= similarity), "near-links")
 
 
+def _with_leaders(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of buckets with several, and the distinct pairs of each bucket's leader with the others.
+
+    The leader is the member that meets most others over all bands. In a group
+    of edited copies that is the text they were made from, which is closer to
+    each of them than they are to each other.
+    """
+    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    met = stored(bands.join(sizes, "band"), "near-met")
+    ranked = met.join(met.groupBy("node").agg(F.sum("n").alias("others")), "node")
+    leaders = ranked.groupBy("band").agg(F.max(F.struct("others", "node")).alias("first")).select("band", F.col("first.node").alias("lead"))
+    pairs = met.join(leaders, "band").where(F.col("node") != F.col("lead"))
+    return met, pairs.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
+
+
 def _links(texts: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """Verified pairs of rows that connect all near-duplicate distinct texts."""
-    bands = stored(texts.select("node", F.explode("bands").alias("band")), "near-bands")
-    leaders = bands.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    near = bands.join(leaders, "band").where(F.col("node") > F.col("a")).select("a", F.col("node").alias("b")).distinct()
+    bands, near = _with_leaders(texts.select("node", F.explode("bands").alias("band")))
     links = _verified(near, signed, similarity)
     groups = connected_components(links, "a", "b")
     placed = bands.join(groups, bands["node"] == groups["node"], "left").select(
         "band", bands["node"], F.coalesce("component", bands["node"]).alias("part")
     )
-    apart = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where(F.col("lo") < F.col("hi"))
-    members = stored(placed.join(apart.select("band"), "band"), "near-apart")
-    others = members.toDF("band", "other", "other_part")
-    rest = members.join(others, "band").where(F.col("part") < F.col("other_part"))
-    unseen = rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    return links.unionByName(_verified(unseen.join(near, ["a", "b"], "left_anti"), signed, similarity))
+    return links.select("a", "b").unionByName(_links_between_parts(placed, signed, similarity))
+
+
+def _links_between_parts(placed: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Links between members of one bucket (``band, node, part``) that are still in different parts.
+
+    Members are compared in cells of bounded size, and only links leave a
+    cell: a bucket that outgrows one is cut, and every two cuts share a cell.
+    """
+    apart = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("n"))
+    cuts = apart.where(F.col("lo") < F.col("hi")).select("band", F.ceil(F.col("n") / CELL_ROWS).alias("cuts"))
+    cut = F.pmod(F.xxhash64("node"), F.col("cuts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1), lambda i: (i != F.col("cut")) | (F.col("cuts") == 1))
+    cells = (
+        placed.join(cuts, "band")
+        .withColumn("cut", cut)
+        .withColumn("other", F.explode(others))
+        .select("band", F.least("cut", "other").alias("x"), F.greatest("cut", "other").alias("y"), "node", "part")
+        .join(signed.select(F.col("row").alias("node"), "shingles"), "node")
+    )
+
+    def compare(cell: pa.Table) -> pa.Table:
+        nodes, parts = (np.asarray(cell[name]) for name in ("node", "part"))
+        found = _cell_links(parts, [np.frombuffer(s.as_buffer(), np.uint32) for s in cell["shingles"]], similarity)
+        ends = nodes[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends.min(1, initial=1 << 62), "b": ends.max(1, initial=-1)})
+
+    return stored(cells.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long").distinct(), "near-links")
+
+
+def _cell_links(parts: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of members that reach ``similarity``, one for every two parts that have any.
+
+    Products of shingle tables give, for all pairs at once, the common shingles
+    and the sum over d of sqrt(a_d b_d), which the similarity cannot exceed.
+    For sets without repeats the first is exact; others are compared one by one.
+    """
+    counted = [np.unique(s, return_counts=True) for s in sets]
+    sizes = np.array([len(keys) for keys, _ in counted])
+    plain = np.array([counts.max(initial=1) == 1 for _, counts in counted])
+    member = np.repeat(np.arange(len(sets)), sizes)
+    share = np.concatenate([np.sqrt(counts / counts.sum()) for _, counts in counted])
+    _, column, uses = np.unique(np.concatenate([keys for keys, _ in counted]), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(uses[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    dense = np.unique(column[shared], return_inverse=True)[1]
+    common, bound = np.zeros((2, len(sets), len(sets)), np.float32)
+    for first in range(0, int(dense.max(initial=-1)) + 1, 4096):
+        start, end = np.searchsorted(dense, [first, first + 4096])
+        table = np.zeros((2, len(sets), 4096), np.float32)
+        at = shared[start:end]
+        table[0, member[at], dense[start:end] - first] = 1
+        table[1, member[at], dense[start:end] - first] = share[at]
+        common += table[0] @ table[0].T
+        bound += table[1] @ table[1].T
+    exact = plain[:, None] & plain[None, :]
+    near = np.where(exact, common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1), bound) >= similarity - 1e-6
+    left, right = np.nonzero(np.triu(near & (parts[:, None] != parts[None, :]), 1))
+    links: dict[tuple[int, int], tuple[int, int]] = {}
+    for i, j in zip(left.tolist(), right.tolist(), strict=True):
+        pair = (min(parts[i], parts[j]), max(parts[i], parts[j]))
+        if pair not in links and (exact[i, j] or probability_jaccard(sets[i], sets[j]) >= similarity):
+            links[pair] = (i, j)
+    return list(links.values())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
