@@ -1,11 +1,7 @@
 """Connected components of entity ids linked by shared names.
 
-Ids and names form a bipartite graph (an id is linked to every name it was
-spelled with). Components are found by min-label propagation: each round a
-name takes the smallest label of its ids and each id the smallest label of
-its names, until no label changes. Every round is two aggregations and two
-joins over the edge list, and the labels are checkpointed so lineage stays
-one round deep however many rounds a long chain of spellings needs.
+Ids and names form a bipartite graph: an id is linked to every name it was
+spelled with, and ids that share a name, directly or through others, are one group.
 """
 
 from __future__ import annotations
@@ -13,31 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavtide.workspace import checkpointed
+from eavtide.operators.components import connected_components
 
 
-def name_components(edges: DataFrame, node: str, name: str, max_rounds: int = 1000) -> DataFrame:
+def name_components(edges: DataFrame, node: str, name: str) -> DataFrame:
     """Label each node with the smallest node of its component; ``edges`` holds (node, name) pairs.
 
-    Returns ``node, group`` with one row per distinct node.
+    Returns ``node, group`` with one row per distinct node. Ids are marked so
+    that they sort before names, which makes the smallest member an id.
     """
-    links = checkpointed(edges.select(F.col(node).alias("n"), F.col(name).alias("k")).distinct())
-    labels = checkpointed(links.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        by_name = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        proposed = links.join(by_name, "k").groupBy("n").agg(F.min("label").alias("label"))
-        updated = checkpointed(
-            labels.join(proposed.withColumnRenamed("label", "p"), "n", "left").select(
-                "n", F.least("label", F.coalesce("p", F.col("label"))).alias("label")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("group"))
+    ends = edges.select(F.concat(F.lit("0"), node).alias("id"), F.concat(F.lit("1"), name).alias("name"))
+    groups = connected_components(ends, "id", "name").where(F.col("node").startswith("0"))
+    found = groups.select(F.substr("node", F.lit(2)).alias(node), F.substr("component", F.lit(2)).alias("group"))
+    return edges.select(node).distinct().join(found, node, "left").select(node, F.coalesce("group", node).alias("group"))
 
 
 def group_summary(edges: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

@@ -23,8 +23,6 @@ LANDED_READINGS = SourceMapping(
     values={"level_m": "float", "visitor_count": "int", "status": "str", "is_online": "bool"},
 )
 
-_ROWS_PER_FILE_LIMIT = 1 << 32
-
 
 def scan_landing_files(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Read every landed CSV, JSON and XLSX file into one typed table of site readings.
@@ -47,9 +45,7 @@ def ingest_landing_files(
     dest = dest or run_folder(spark, "ingest-landing")
     rows, rejected = scan_landed_files(read_table(spark, data_dir, "source_files"))
     rejected.write.mode("errorifexists").parquet(os.path.join(dest, "rejected"))
-    ordered = rows.withColumn(
-        "_order", F.col("file_id") * F.lit(_ROWS_PER_FILE_LIMIT) + F.col("row_index")
-    )
+    ordered = rows.withColumn("_order", F.struct("file_id", "row_index"))
     # Parsing is the costly part; keep one copy of the long rows for the checks and writes.
     long = checkpointed(reshape.with_ids(reshape.to_long(ordered, LANDED_READINGS, 0)))
     tables = reshape.build_tables(long)

@@ -10,7 +10,6 @@ extension raises ``ValueError``; any other kind of input raises
 
 from __future__ import annotations
 
-import glob
 import os
 from dataclasses import dataclass, field
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eavtide.sources.landing import CSV_NULL_TOKENS, xlsx_cells
+from eavtide.sources.landing import CSV_NULL_TOKENS, as_number, xlsx_cells
 
 READERS = ("csv", "parquet", "json", "xlsx")
 
@@ -29,18 +28,16 @@ _DATE_LIKE = ("date", "datetime", "modified")
 _DATE_SUFFIXES = ("_at", "_time")
 
 
-def _local_paths(path: str) -> list[str]:
-    if any(ch in path for ch in "*?["):
-        return glob.glob(path)
-    return [path] if os.path.exists(path) else []
-
-
-def _extension(path: str) -> str:
-    target = path
-    if os.path.isdir(path):
-        inside = sorted(f for f in os.listdir(path) if not f.startswith(("_", ".")))
-        target = inside[0] if inside else ""
-    return os.path.splitext(target.rstrip("/"))[1].lower().lstrip(".")
+def _found(spark: SparkSession, path: str) -> list[str]:
+    """What a path, folder or glob names in the file system that Spark reads it from; folders count by what they hold."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in system.globStatus(target) or []:
+        inside = system.listStatus(status.getPath()) if status.isDirectory() else []
+        names = sorted(f.getPath().getName() for f in inside)
+        found += [n for n in names if not n.startswith(("_", "."))][:1] or [status.getPath().getName()]
+    return found
 
 
 def _infer_csv_types(df: DataFrame) -> DataFrame:
@@ -52,7 +49,7 @@ def _infer_csv_types(df: DataFrame) -> DataFrame:
         probes += [
             F.count(v).alias(f"{c}__n"),
             F.count(v.try_cast("bigint")).alias(f"{c}__long"),
-            F.count(v.try_cast("double")).alias(f"{c}__double"),
+            F.count(as_number(v)).alias(f"{c}__double"),
             F.count(F.when(F.lower(v).isin("true", "false"), 1)).alias(f"{c}__bool"),
         ]
     stats = cleaned.agg(*probes).collect()[0] if cleaned.columns else None
@@ -82,13 +79,13 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
     Date-like column names (``date``, ``datetime``, ``modified``, ``*_at``,
     ``*_time``, ``timestamp*``) are read as timestamps.
     """
-    docs = spark.read.option("wholetext", True).text(path).select(F.trim("value").alias("doc"))
+    docs = spark.read.option("wholetext", True).text(path).select(F.col("_metadata.file_path").alias("_file"), F.trim("value").alias("doc"))
     first = docs.select(F.substring("doc", 1, 1).alias("c")).distinct().collect()
     if {r["c"] for r in first} == {"{"}:
-        cells = docs.select(F.explode(F.from_json("doc", "map<string,map<string,string>>")).alias("col", "by_index"))
-        long = cells.select("col", F.explode("by_index").alias("idx", "v"))
+        cells = docs.select("_file", F.explode(F.from_json("doc", "map<string,map<string,string>>")).alias("col", "by_index"))
+        long = cells.select("_file", "col", F.explode("by_index").alias("idx", "v"))
         names = sorted(r["col"] for r in long.select("col").distinct().collect())
-        df = long.groupBy(F.col("idx").cast("long").alias("_idx")).pivot("col", names).agg(F.first("v")).drop("_idx")
+        df = long.groupBy("_file", F.col("idx").cast("long").alias("_idx")).pivot("col", names).agg(F.first("v")).drop("_file", "_idx")
         df = _infer_csv_types(df)
     else:
         df = spark.read.option("multiLine", True).json(path)
@@ -104,20 +101,24 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
-    """First sheet of each workbook, row 1 as header; workbooks are parsed in parallel on the executors."""
-    books = spark.read.format("binaryFile").load(path).select("path", "content")
-    header_row = xlsx_cells(books.select("content").first()["content"])[0]
-    names = [str(h) for h in header_row]
+    """First sheet of each workbook, each read by its own first row; workbooks are parsed in parallel on the executors."""
+    books = spark.read.format("binaryFile").load(path).select("content")
+
+    def headers(batches):
+        for batch in batches:
+            names = [str(name) for content in batch["content"] for name in (xlsx_cells(bytes(content)) or [[]])[0]]
+            yield pd.DataFrame({"name": names, "place": range(len(names))})
+
+    found = books.mapInPandas(headers, "name string, place long").groupBy("name").agg(F.min("place").alias("place"))
+    names = [row["name"] for row in found.orderBy("place", "name").collect()]
     schema = ", ".join(f"`{n}` string" for n in names)
 
     def parse(batches):
         for batch in batches:
-            rows = []
             for content in batch["content"]:
-                cells = xlsx_cells(bytes(content))
-                for r in cells[1:]:
-                    rows.append([r[i] if i < len(r) else None for i in range(len(names))])
-            yield pd.DataFrame(rows, columns=names)
+                header, *rows = xlsx_cells(bytes(content)) or [[]]
+                own = [str(name) for name in header]
+                yield pd.DataFrame([[dict(zip(own, row)).get(n) for n in names] for row in rows], columns=names, dtype=object)
 
     return _infer_csv_types(books.mapInPandas(parse, schema))
 
@@ -126,10 +127,10 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob by extension."""
     if not isinstance(path, str):
         raise TypeError(f"a path must be text, got {type(path).__name__}")
-    local = _local_paths(path)
-    if not local and "://" not in path:
+    found = _found(spark, path)
+    if not found:
         raise FileNotFoundError(path)
-    ext = _extension(local[0] if local else path)
+    ext = os.path.splitext(found[0])[1].lower().lstrip(".")
     if ext == "csv":
         return read_csv(spark, path)
     if ext == "parquet":

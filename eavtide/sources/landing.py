@@ -1,10 +1,9 @@
 """Landed files (CSV, JSON, XLSX) held as binary content, parsed into one typed table.
 
 Files arrive as rows ``(file_id, path, content)``. The reader is chosen by
-the path's extension, case ignored; other extensions are rejected with a
-reason. CSV and JSON are parsed with built-in expressions on the JVM, one
-row per file fanned out to one row per data row. XLSX needs unzipping and
-XML, so those files alone go through ``mapInPandas``, one workbook per call.
+the path's extension, case ignored. Files are parsed one at a time on the
+executors; a file with another extension or malformed content is rejected with
+a reason and never stops the others.
 
 Header names match the wanted columns case-insensitively; other columns are
 dropped and missing ones are null. Every cell is first text and then takes
@@ -13,7 +12,9 @@ its column type; a value that does not convert is null.
 
 from __future__ import annotations
 
+import csv
 import io
+import json
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -23,8 +24,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUPPORTED = ("csv", "json", "xlsx")
-
 # Cell texts read as missing in CSV files.
 CSV_NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "null", "NaN", "None", "")
 
@@ -38,77 +37,40 @@ SITE_READING_COLUMNS = (
     ("is_online", "boolean"),
 )
 
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def extension(path: Column) -> Column:
-    return F.lower(F.regexp_extract(path, r"\.([^./]+)$", 1))
-
-
-def rejected_files(files: DataFrame) -> DataFrame:
-    """Files whose extension has no reader, with the reason."""
-    return files.where(~extension(F.col("path")).isin(*SUPPORTED)).select(
-        "file_id", "path", F.lit("unsupported extension").alias("reason")
-    )
-
-
-def _lookup(names: Column, values: Column, wanted: str) -> Column:
-    """The value whose header name equals ``wanted`` ignoring case (first such column)."""
-    pairs = F.arrays_zip(names.alias("n"), values.alias("v"))
-    hits = F.filter(pairs, lambda p: F.lower(p["n"]) == F.lit(wanted))
-    return F.when(F.size(hits) > 0, hits[0]["v"])
-
-
-def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
-
-
-def _csv_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")
-    lines = F.filter(F.split(text, r"\r?\n"), lambda line: line != F.lit(""))
-
-    def split(c: Column) -> Column:
-        return F.transform(F.split(c, _FIELD_SPLIT), _unquote)
-
-    per_file = files.select("file_id", lines.alias("lines")).where(F.size("lines") > 1)
-    rows = per_file.select(
-        "file_id",
-        split(F.col("lines")[0]).alias("header"),
-        F.posexplode(F.slice("lines", 2, F.lit(2_147_483_647))).alias("row_index", "line"),
-    )
-    raw = rows.select("file_id", F.col("row_index").cast("long"), split(F.col("line")).alias("cells"), "header")
-    out = []
-    for c in columns:
-        cell = _lookup(F.col("header"), F.col("cells"), c)
-        out.append(F.when(~cell.isin(*CSV_NULL_TOKENS), cell).alias(c))
-    return raw.select("file_id", "row_index", *out)
-
-
-def _json_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.trim(F.decode("content", "UTF-8"))
-    docs = files.select("file_id", text.alias("doc"))
-    as_rows = docs.where(F.col("doc").startswith("[")).select(
-        "file_id",
-        F.posexplode(F.from_json("doc", "array<map<string,string>>")).alias("row_index", "m"),
-    )
-    row_form = as_rows.select(
-        "file_id",
-        F.col("row_index").cast("long"),
-        *[
-            F.map_values(F.map_filter("m", lambda k, v: F.lower(k) == F.lit(c)))[0].alias(c)
-            for c in columns
-        ],
-    )
-    cells = docs.where(F.col("doc").startswith("{")).select(
-        "file_id", F.explode(F.from_json("doc", "map<string,map<string,string>>")).alias("column", "by_index")
-    )
-    long = cells.select("file_id", F.lower("column").alias("column"), F.explode("by_index").alias("idx", "v"))
-    column_form = long.groupBy("file_id", F.col("idx").cast("long").alias("row_index")).agg(
-        *[F.first(F.when(F.col("column") == F.lit(c), F.col("v")), ignorenulls=True).alias(c) for c in columns]
-    )
-    return row_form.unionByName(column_form)
+
+def csv_records(content: bytes) -> list[dict[str, str | None]]:
+    """Data rows by lower-cased header name; quoted fields may hold commas and line breaks."""
+    csv.field_size_limit(1 << 30)
+    rows = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if row]
+    header = [name.lower() for name in rows[0]] if rows else []
+    missing = frozenset(CSV_NULL_TOKENS)
+    return [{n: v if v not in missing else None for n, v in reversed(list(zip(header, row)))} for row in rows[1:]]
+
+
+def json_records(content: bytes) -> dict[int, dict[str, str | None]]:
+    """Data rows by index, from an array of row objects or from ``{column: {index: value}}``."""
+    doc = json.loads(content.decode("utf-8-sig"), parse_int=str, parse_float=str)
+
+    def text(value: object) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    if isinstance(doc, list):
+        return {i: {k.lower(): text(v) for k, v in reversed(row.items())} for i, row in enumerate(doc)}
+    rows: dict[int, dict[str, str | None]] = {}
+    for column, values in reversed(doc.items()):
+        for index, value in values.items():
+            rows.setdefault(int(index), {})[column.lower()] = text(value)
+    return rows
+
+
+def xlsx_records(content: bytes) -> list[dict[str, str | None]]:
+    """Data rows of the first sheet by lower-cased name in its first row."""
+    rows = xlsx_cells(content)
+    header = [(name or "").lower() for name in rows[0]] if rows else []
+    return [dict(reversed(list(zip(header, row)))) for row in rows[1:]]
+
+
+_READERS = {"csv": csv_records, "json": json_records, "xlsx": xlsx_records}
 
 
 # ---- XLSX -----------------------------------------------------------------------------
@@ -170,26 +132,46 @@ def xlsx_cells(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _xlsx_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    schema = "file_id long, row_index long, " + ", ".join(f"{c} string" for c in columns)
+def _parsed(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each file's data rows as text, or one row with the reason why it cannot be read."""
+    schema = "file_id long, path string, reason string, row_index long, " + ", ".join(f"{c} string" for c in columns)
+
+    def records(path: str | None, content: bytes | None) -> Iterator[tuple]:
+        reader = _READERS.get((path or "").rpartition(".")[2].lower())
+        if reader is None:
+            yield ("unsupported extension", None, {})
+            return
+        try:
+            found = reader(bytes(content or b""))
+            rows = found.items() if isinstance(found, dict) else enumerate(found)
+        except (ValueError, LookupError, AttributeError, TypeError, csv.Error, zipfile.BadZipFile, ElementTree.ParseError) as error:
+            yield (f"malformed: {error}", None, {})
+            return
+        for index, row in rows:
+            yield (None, index, row)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for file_id, content in zip(batch["file_id"], batch["content"]):
-                rows = xlsx_cells(bytes(content))
-                if not rows:
-                    continue
-                header = [(h or "").lower() for h in rows[0]]
-                for i, cells in enumerate(rows[1:]):
-                    rec = {"file_id": int(file_id), "row_index": i}
-                    for c in columns:
-                        j = header.index(c) if c in header else -1
-                        rec[c] = cells[j] if 0 <= j < len(cells) else None
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=["file_id", "row_index", *columns])
-
-    return files.select("file_id", "content").mapInPandas(parse, schema)
+            for file_id, path, content in batch.itertuples(index=False):
+                rows = [
+                    [None if pd.isna(file_id) else int(file_id), path, reason, index, *map(row.get, columns)]
+                    for reason, index, row in records(path, content)
+                ]
+                yield pd.DataFrame(rows, columns=["file_id", "path", "reason", "row_index", *columns], dtype=object)
+
+    return files.select("file_id", "path", "content").mapInPandas(parse, schema)
+
+
+def as_number(text: Column) -> Column:
+    """A double where the text is written as a decimal number, else null; codes such as ``1D`` or ``2f`` are no numbers."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
+def as_whole_number(text: Column) -> Column:
+    """A bigint where the text is a whole number; digits alone are read exactly."""
+    number = as_number(text)
+    whole = F.when(number == F.floor(number), number.try_cast("bigint"))
+    return F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), text.try_cast("bigint")).otherwise(whole)
 
 
 def _typed(c: str, dtype: str) -> Column:
@@ -197,11 +179,9 @@ def _typed(c: str, dtype: str) -> Column:
     if dtype == "string":
         return v.alias(c)
     if dtype == "double":
-        d = v.try_cast("double")
-        return F.when(~F.isnan(d), d).alias(c)
+        return as_number(v).alias(c)
     if dtype == "bigint":
-        d = v.try_cast("double")
-        return F.when(d == F.floor(d), d.try_cast("bigint")).alias(c)
+        return as_whole_number(v).alias(c)
     if dtype == "boolean":
         low = F.lower(v)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False)).alias(c)
@@ -216,12 +196,6 @@ def scan_landed_files(
     Returns ``(rows, rejected)``: rows are ``file_id, row_index`` and the
     wanted columns; rejected are ``file_id, path, reason``.
     """
-    names = [c for c, _ in columns]
-    ext = extension(F.col("path"))
-    text_rows = (
-        _csv_rows(files.where(ext == "csv"), names)
-        .unionByName(_json_rows(files.where(ext == "json"), names))
-        .unionByName(_xlsx_rows(files.where(ext == "xlsx"), names))
-    )
-    typed = text_rows.select("file_id", "row_index", *[_typed(c, t) for c, t in columns])
-    return typed, rejected_files(files)
+    parsed = _parsed(files, [c for c, _ in columns])
+    typed = parsed.where(F.col("reason").isNull()).select("file_id", "row_index", *[_typed(c, t) for c, t in columns])
+    return typed, parsed.where(F.col("reason").isNotNull()).select("file_id", "path", "reason")

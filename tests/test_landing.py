@@ -145,3 +145,23 @@ def test_stream_landing_equals_batch_scan(spark, sf_small):
     batch = sorted(map(tuple, scanned.collect()))
     streamed = streams.stream_ingest_landing_files(spark, sf_small).select(*scanned.columns)
     assert sorted(map(tuple, streamed.collect())) == batch
+
+
+def test_odd_content_is_read_exactly_or_rejected(spark):
+    # Made-up files: a quoted line break, number-like codes, a large integer, an absent key and broken content.
+    rows = [
+        (1 << 40, "a.csv", b'site_name,level_m,visitor_count\n"two\nlines",1.5f,9007199254740993\nplain,2D,3.0\n'),
+        (2, "b.json", b'[{"site_name": "A"}, {"site_name": "B", "visitor_count": 9007199254740993}]'),
+        (3, "c.json", b'[{"site_name": '),
+        (4, "d.xlsx", b"no workbook"),
+        (5, "e.csv", b'site_name\n"open'),
+    ]
+    parsed, rejected = scan_landed_files(spark.createDataFrame(rows, "file_id long, path string, content binary"))
+    got = sorted((r["file_id"], r["row_index"], r["site_name"], r["level_m"], r["visitor_count"]) for r in parsed.collect())
+    assert got == [
+        (2, 0, "A", None, None),
+        (2, 1, "B", None, 9007199254740993),
+        (1 << 40, 0, "two\nlines", None, 9007199254740993),
+        (1 << 40, 1, "plain", None, 3),
+    ]
+    assert sorted(r["file_id"] for r in rejected.where("reason like 'malformed%'").collect()) == [3, 4, 5]
