@@ -70,7 +70,7 @@ def _runs(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, i
     bucket = ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     present, starts = np.unique(bucket[order], return_index=True)
-    ends = np.append(starts[1:], len(keys))
+    ends = np.append(starts, len(keys))[1:]
     return order, list(zip(present.tolist(), starts.tolist(), ends.tolist(), strict=True))
 
 

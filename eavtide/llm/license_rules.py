@@ -168,8 +168,8 @@ def _gnu() -> list[tuple[str, str, int, str]]:
             number = version if " " in version else f"{version}(?: 0)?"
             rules.append((label, word, 7, f"(?:gnu )?{name} licen[sc]e (?:as published by the free software foundation )?(?:either )?(?:version |v ?){number}"))
             rules.append((f"{label}-or-later", word, 9, f"{name} licen[sc]e .{{0,60}}?version {number} (?:of the license )?or (?:at your option )?any later version"))
-            rules.append((label, short, 5, f"{short} (?:version |v )?{number}(?: only)?"))
-            rules.append((f"{label}-or-later", short, 7, f"{short} (?:version |v )?{number} or later"))
+            rules.append((label, short, 5, f"(?:gnu )?{short} (?:version |v )?{number}(?: only)?"))
+            rules.append((f"{label}-or-later", short, 7, f"(?:gnu )?{short} (?:version |v )?{number} or later"))
             rules.append((label, f"{short}v{version.split()[0]}", 5, f"{short}v{number}"))
     return rules
 
