@@ -100,18 +100,18 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<bands:array<long>,shingles:binary>")
     def sign(texts: pa.Array) -> pa.Array:
-        texts, rows = texts.to_pylist(), []
+        rounds = np.arange(BANDS, dtype=np.uint64)
+        signed = [pa.array([], kind)]
         for portion in in_portions(texts):
-            found = [shingles(texts[i]) for i in portion]
-            rounds = np.arange(BANDS, dtype=np.uint64)
+            found = [shingles(text) for text in portion]
             won = signatures([np.unique(s, return_counts=True) for s in found], registers).reshape(-1, BANDS, BAND_REGISTERS)
             keys = rounds[None, :].repeat(len(found), 0)
             for k in range(BAND_REGISTERS):
                 keys = _mixed(keys * np.uint64(31) + won[:, :, k])
-            for s, bands in zip(found, keys.view(np.int64), strict=True):
-                packed = np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes()
-                rows.append({"bands": bands if len(s) else [], "shingles": packed})
-        return pa.array(rows, kind)
+            packed = [np.sort((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in found]
+            bands = [own if len(s) else [] for s, own in zip(found, keys.view(np.int64), strict=True)]
+            signed.append(pa.array([{"bands": b, "shingles": s} for b, s in zip(bands, packed, strict=True)], kind))
+        return pa.concat_arrays(signed)
 
     key = _text_key(F.col("text"), F.col("doc_id"))
     rows = docs.select("doc_id", key.alias("text_key"), sign(F.col("text").cast("binary")).alias("signed"))

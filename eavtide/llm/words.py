@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 
@@ -66,13 +68,10 @@ class WordBatch:
         return at, hashes[at]
 
 
-def in_portions(texts: Sequence[bytes | None], limit: int = 4 << 20) -> Iterator[range]:
-    """Ranges of texts of about ``limit`` bytes each, so that arrays made of them stay small."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or b"")
-        if size >= limit:
-            yield range(first, i + 1)
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield range(first, len(texts))
+def in_portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes | None]]:
+    """The texts of a batch in lists of about ``limit`` bytes, so that arrays made of them stay small."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()))
+    portion = np.cumsum(sizes) // limit
+    starts = np.flatnonzero(np.diff(portion, prepend=-1)) if len(sizes) else []
+    for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
+        yield texts.slice(start, end - start).to_pylist()
