@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eavtide.functions.datetimes import has_datetime_shape
 from eavtide.functions.uuids import canonical_uuid
-from eavtide.functions.values import ALLOWED_KINDS, flatten_value, value_is_null, value_is_present
+from eavtide.functions.values import ALLOWED_KINDS, value_is_null, value_is_present
 from eavtide.operators.dedup import POSITION
 from eavtide.workspace import checkpointed
 
@@ -342,55 +342,33 @@ def check_jobs(
     return JobCheckResult(counts=counts, entities=entities, attributes=attributes, records=present)
 
 
-def failed_jobs(counts: DataFrame, checks: Sequence[str] | None = None, group: Sequence[str] = ("job_id",)) -> DataFrame:
-    """Jobs with an error violation among the given checks, with the first failing check by step and order."""
-    rows = counts.where((F.col("severity") == ERROR) & (F.col("violations") > 0))
+def job_status(
+    counts: DataFrame, checks: Sequence[str] | None = None, group: Sequence[str] = ("job_id",)
+) -> DataFrame:
+    """Every job as ``passed`` or ``failed``, with its first failing check by step and order.
+
+    A job fails when any error check (of ``checks`` where given) has violations; warnings never fail it.
+    """
+    bad = (F.col("severity") == ERROR) & (F.col("violations") > 0)
     if checks is not None:
-        rows = rows.where(F.col("check").isin(*checks))
+        bad &= F.col("check").isin(*checks)
     order = F.create_map(*[x for name, i in CHECK_ORDER.items() for x in (F.lit(name), F.lit(i))])
-    return rows.groupBy(*group).agg(
-        F.min_by(F.struct("step", "check", "violations"), F.struct("step", order[F.col("check")])).alias("first")
-    ).select(*group, "first.step", F.col("first.check").alias("first_check"), F.col("first.violations").alias("violations"))
-
-
-def passing(rows: DataFrame, failed: DataFrame, group: Sequence[str] = ("job_id",)) -> DataFrame:
-    """Rows of jobs not in ``failed``."""
-    return rows.join(failed.select(*group), list(group), "left_anti")
-
-
-def clean_entities(result: JobCheckResult, group: Sequence[str] = ("job_id",)) -> DataFrame:
-    """Entity rows of jobs passing the entity checks: canonical ids, null descriptions as ''."""
-    ok = passing(result.entities, failed_jobs(result.counts, ENTITY_CHECKS, group), group)
-    return ok.select(
+    failure = F.struct("step", order[F.col("check")].alias("place"), F.col("check").alias("first_check"), "violations")
+    return counts.groupBy(*group).agg(F.min(F.when(bad, failure)).alias("first")).select(
         *group,
-        F.col("_cuuid").alias("entity_uuid"),
-        "entity_name",
-        F.coalesce(F.col("entity_description").cast("string"), F.lit("")).alias("entity_description"),
+        F.when(F.col("first").isNull(), "passed").otherwise("failed").alias("status"),
+        "first.step", "first.first_check", "first.violations",
     )
 
 
-def clean_attributes(result: JobCheckResult, group: Sequence[str] = ("job_id",)) -> DataFrame:
-    """Attribute rows of jobs passing the attribute checks: canonical ids, lower-case names."""
-    ok = passing(result.attributes, failed_jobs(result.counts, ATTRIBUTE_CHECKS, group), group)
-    return ok.select(
-        *group,
-        F.col("_cuuid").alias("attribute_uuid"),
-        F.lower("attribute_name").alias("attribute_name"),
-        F.coalesce(F.col("attribute_description").cast("string"), F.lit("")).alias("attribute_description"),
-    )
+def failed_jobs(counts: DataFrame, checks: Sequence[str] | None = None, group: Sequence[str] = ("job_id",)) -> DataFrame:
+    """Jobs with an error violation among the given checks, with the first failing check by step and order."""
+    return job_status(counts, checks, group).where(F.col("status") == "failed").drop("status")
 
 
-def clean_records(result: JobCheckResult, group: Sequence[str] = ("job_id",), checks=RECORD_CHECKS) -> DataFrame:
-    """Records with a present value of jobs passing the given checks, with canonical ids."""
-    ok = passing(result.records, failed_jobs(result.counts, checks, group), group)
-    return ok.select(
-        *group,
-        "datetime",
-        F.col("_ce").alias("entity_uuid"),
-        F.col("_ca").alias("attribute_uuid"),
-        "record_value",
-        *[c for c in POSITION if c in result.records.columns],
-    )
+def passing(rows: DataFrame, failed: DataFrame, group: Sequence[str] = ("job_id",)) -> DataFrame:
+    """Rows of jobs not in ``failed``."""
+    return rows.join(failed.select(*group), list(group), "left_anti")
 
 
 def reference_violations(
@@ -414,20 +392,13 @@ def reference_violations(
     )
 
 
-def flat_records(df: DataFrame, leading: Sequence[str]) -> DataFrame:
-    return df.select(*leading, *flatten_value("record_value"))
-
-
 __all__ = [
     "CHECKS",
     "JobCheckResult",
     "bad_datetimes",
     "check_jobs",
-    "clean_attributes",
-    "clean_entities",
-    "clean_records",
     "failed_jobs",
-    "flat_records",
+    "job_status",
     "null_columns",
     "passing",
     "reference_violations",

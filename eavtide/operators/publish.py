@@ -1,15 +1,13 @@
 """Publishing validated transform jobs and merging them into a stored dataset.
 
-A job is published whole or not at all: the tables of every passing job are
-written by one Spark write per table, whose commit makes all files visible
-at once, and failed jobs go to a quarantine table with their first failing
-check.
+A job is published whole or not at all: the tables of all passing jobs become
+visible together, through the manifest written after them. Failed jobs go to a
+quarantine table with their first failing check.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from eavtide.operators.checks import RECORD_KEY, JobCheckResult, failed_jobs, passing
 from eavtide.operators.chunks import consecutive_positions
 from eavtide.operators.dedup import POSITION
+from eavtide.sources.export import publish_tables
 from eavtide.workspace import broadcast_if_bounded, checkpointed
 
 
@@ -57,14 +56,8 @@ def passing_jobs(result: JobCheckResult) -> PublishedJobs:
 
 
 def write_published(published: PublishedJobs, dest: str) -> PublishedJobs:
-    """Write the four tables under ``dest`` and return them read back."""
-    spark = published.records.sparkSession
-    out = {}
-    for name in ("entities", "attributes", "records", "quarantine"):
-        path = os.path.join(dest, name)
-        getattr(published, name).write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return PublishedJobs(**out)
+    """Publish the four tables together under ``dest`` and return them read back."""
+    return PublishedJobs(**publish_tables({f.name: getattr(published, f.name) for f in fields(published)}, dest))
 
 
 def merge_records(stored_record: DataFrame, job_records: DataFrame, broadcast_keys: int = 1_000_000) -> DataFrame:

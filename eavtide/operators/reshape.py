@@ -14,6 +14,7 @@ record checks as they are.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,7 @@ _KIND_TYPES = {
     "bytes": T.BinaryType(),
 }
 
-LONG_COLUMNS = ("_source", "_row", "datetime", "entity_name", "entity_description", "attribute_name", "record_value")
+LONG_COLUMNS = ("_source", "_part", "_row", "datetime", "entity_name", "entity_description", "attribute_name", "record_value")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,8 @@ class SourceMapping:
     ``int``, ``str``, ``bool``, ``bytes``, ``list``) or to None to take the
     kind from the column type. A long source instead sets ``attribute`` and
     ``value`` (and optionally ``value_kind``). ``order`` is a column giving
-    the source's row order; ``datetime_pattern`` renders date and timestamp
+    the source's row order, within ``part`` (a file or chunk number) where one
+    is named; ``datetime_pattern`` renders date and timestamp
     columns as text at the wanted precision.
     """
 
@@ -58,6 +60,7 @@ class SourceMapping:
     value: str | None = None
     value_kind: str | None = None
     description: str | None = None
+    part: str | None = None
     datetime_pattern: str = "yyyy-MM-dd HH:mm:ss"
 
     def __post_init__(self):
@@ -67,7 +70,8 @@ class SourceMapping:
             raise ValueError("a mapping names either value columns (wide) or an attribute and a value column (long)")
 
 
-def _datetime_text(df: DataFrame, column: str, pattern: str):
+def datetime_text(df: DataFrame, column: str, pattern: str):
+    """A datetime column as text: dates and timestamps by the pattern, all else as written."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return render_datetime(column, pattern)
@@ -89,8 +93,9 @@ def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> Dat
     """One row per source row and value column (or per long row) whose value is present."""
     base = [
         F.lit(source_index).cast("int").alias("_source"),
+        (F.col(mapping.part) if mapping.part else F.lit(0)).cast("long").alias("_part"),
         F.col(mapping.order).cast("long").alias("_row"),
-        _datetime_text(df, mapping.datetime, mapping.datetime_pattern).alias("datetime"),
+        datetime_text(df, mapping.datetime, mapping.datetime_pattern).alias("datetime"),
         F.col(mapping.entity).cast("string").alias("entity_name"),
         (F.col(mapping.description).cast("string") if mapping.description else F.lit(None).cast("string")).alias(
             "entity_description"
@@ -99,7 +104,7 @@ def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> Dat
     if mapping.values:
         names = list(mapping.values)
         tagged = df.select(*base, *[_tagged(df, c, k).alias(c) for c, k in mapping.values.items()])
-        ids = ["_source", "_row", "datetime", "entity_name", "entity_description"]
+        ids = ["_source", "_part", "_row", "datetime", "entity_name", "entity_description"]
         long = tagged.unpivot(ids, names, "attribute_name", "record_value")
     else:
         long = df.select(
@@ -112,7 +117,7 @@ def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> Dat
 
 @dataclass(frozen=True)
 class ReshapedTables:
-    """Raw reshape output in the layout of per-job output tables (position = source, chunk 0, row)."""
+    """Raw reshape output in the layout of per-job output tables (position = source, chunk or file, row)."""
 
     entity: DataFrame
     attribute: DataFrame
@@ -122,7 +127,7 @@ class ReshapedTables:
 def _position(df: DataFrame) -> list:
     return [
         F.col("_source").alias("source_index"),
-        F.lit(0).alias("chunk_no"),
+        F.col("_part").alias("chunk_no"),
         F.col("_row").alias("row_no"),
     ]
 
@@ -144,7 +149,7 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
 
     One entity row per distinct name among the records, with its first
     non-null description by row order (from ``descriptions`` when given,
-    which holds ``_source, _row, entity_name, entity_description``), else
+    which holds ``_source, _part, _row, entity_name, entity_description``), else
     ''. One attribute row per distinct name as given, description ''.
     """
     long = with_ids(long)
@@ -152,31 +157,31 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
     first_desc = (
         desc_rows.where(F.col("entity_description").isNotNull())
         .groupBy("entity_name")
-        .agg(F.min(F.struct("_source", "_row", "entity_description")).alias("d"))
+        .agg(F.min(F.struct("_source", "_part", "_row", "entity_description")).alias("d"))
         .select("entity_name", F.col("d.entity_description").alias("entity_description"))
     )
     entity = (
         long.groupBy("entity_name", "entity_uuid")
-        .agg(F.min(F.struct("_source", "_row")).alias("o"))
+        .agg(F.min(F.struct("_source", "_part", "_row")).alias("o"))
         .join(first_desc, "entity_name", "left")
         .select(
             "entity_uuid",
             "entity_name",
             F.coalesce("entity_description", F.lit("")).alias("entity_description"),
             F.col("o._source").alias("source_index"),
-            F.lit(0).alias("chunk_no"),
+            F.col("o._part").alias("chunk_no"),
             F.col("o._row").alias("row_no"),
         )
     )
     attribute = (
         long.groupBy("attribute_name", "attribute_uuid")
-        .agg(F.min(F.struct("_source", "_row")).alias("o"))
+        .agg(F.min(F.struct("_source", "_part", "_row")).alias("o"))
         .select(
             "attribute_uuid",
             "attribute_name",
             F.lit("").alias("attribute_description"),
             F.col("o._source").alias("source_index"),
-            F.lit(0).alias("chunk_no"),
+            F.col("o._part").alias("chunk_no"),
             F.col("o._row").alias("row_no"),
         )
     )
@@ -249,8 +254,8 @@ def chunk_long_rows(
 
     Each chunk (at most ``chunk_rows`` rows) is one pandas DataFrame handed to
     ``function`` on an executor; it returns long rows with the columns of
-    ``CHUNK_OUTPUT_SCHEMA`` (chunk_no and row_no may be left for the wrapper
-    to fill from the input). Chunks are bounded, so no group outgrows a task.
+    ``CHUNK_OUTPUT_SCHEMA``. The chunk number is always the input's; rows
+    without a ``row_no`` are numbered as returned. Chunks are bounded, so no group outgrows a task.
     """
     chunked = assign_chunks(df, [order], chunk_rows)
     out_fields = [f.strip().split(" ")[0] for f in CHUNK_OUTPUT_SCHEMA.split(",")]
@@ -258,9 +263,9 @@ def chunk_long_rows(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         chunk_no = int(pdf["chunk_no"].iloc[0]) if len(pdf) else 0
         result = function(pdf.sort_values("row_no").reset_index(drop=True))
-        result = result.copy()
-        if "chunk_no" not in result:
-            result["chunk_no"] = chunk_no
+        result = result.assign(chunk_no=chunk_no)
+        if "row_no" not in result:
+            result["row_no"] = range(len(result))
         for name in out_fields:
             if name not in result:
                 result[name] = None
@@ -269,7 +274,8 @@ def chunk_long_rows(
     long = chunked.groupBy("chunk_no").applyInPandas(run, CHUNK_OUTPUT_SCHEMA)
     rows = long.select(
         F.lit(source_index).cast("int").alias("_source"),
-        (F.col("chunk_no").cast("long") * F.lit(chunk_rows) + F.col("row_no")).alias("_row"),
+        F.col("chunk_no").cast("long").alias("_part"),
+        F.col("row_no").alias("_row"),
         "datetime",
         "entity_name",
         "entity_description",
@@ -281,7 +287,7 @@ def chunk_long_rows(
 
 def melt_site_readings(pdf: pd.DataFrame) -> pd.DataFrame:
     """Chunk function for wide site readings: one long row per reading and present measurement."""
-    specs = (("level_m", "float"), ("visitor_count", "int"), ("status", "str"), ("is_online", "bool"))
+    specs = (("level_m", "float"), ("visitor_count", "int"), ("status", "str"), ("is_online", "bool"), ("tags", "list"))
     day = pd.to_datetime(pdf["reading_date"]).dt.strftime("%Y-%m-%d")
     note = pdf["site_note"] if "site_note" in pdf else pd.Series([None] * len(pdf), index=pdf.index, dtype="object")
     frames = []
@@ -294,6 +300,8 @@ def melt_site_readings(pdf: pd.DataFrame) -> pd.DataFrame:
         numeric = kind in ("float", "int")
         if kind == "bool":
             text = values[keep].map(lambda v: "true" if v else "false")
+        elif kind == "list":
+            text = values[keep].map(lambda v: json.dumps(list(v), ensure_ascii=False, separators=(",", ":")))
         elif kind == "str":
             text = values[keep].astype("object")
         else:

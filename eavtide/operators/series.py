@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eavtide.functions.datetimes import has_datetime_shape, is_calendar_valid
 from eavtide.functions.values import flatten_value, value_number
-from eavtide.operators.chunks import consecutive_positions
 
 SERIES_KEY = ("entity_uuid", "attribute_uuid")
 
@@ -256,33 +255,28 @@ def parsed_moment(datetime_text: str = "datetime"):
 
 
 def series_gaps(record: DataFrame, min_gap_days: float) -> DataFrame:
-    """Consecutive records of a series (day precision or finer) further apart than ``min_gap_days``.
+    """Consecutive records of a series (day precision or finer) further apart than ``min_gap_days`` (0 or more).
 
-    Neighbours are found without a window per series: records get global
-    positions in (series, moment, text) order from a range partition, and
-    each record is joined to the one at the next position. A series holding
-    a large share of the records is spread over many range partitions.
+    Time is cut into spans no longer than the gap looked for, so a gap can
+    only lie between two spans. The first and last record per series and span
+    come from one aggregate, and only these are put in order per series.
     """
-    timed = record.select("entity_uuid", "attribute_uuid", "datetime", parsed_moment().alias("moment")).where(
-        F.col("moment").isNotNull()
+    seconds = max(1, int(min_gap_days * 86400))
+    since = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at.moment"))
+    spans = (
+        record.where(F.col("entity_uuid").isNotNull() & F.col("attribute_uuid").isNotNull())
+        .select("entity_uuid", "attribute_uuid", F.struct(parsed_moment().alias("moment"), "datetime").alias("at"))
+        .where(F.col("at.moment").isNotNull())
+        .groupBy("entity_uuid", "attribute_uuid", F.floor(since / seconds).alias("span"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
-    positioned = consecutive_positions(timed, ["entity_uuid", "attribute_uuid", "moment", "datetime"], "_p")
-    nxt = positioned.select(
-        (F.col("_p") - 1).alias("_p"),
-        F.col("entity_uuid").alias("_e"),
-        F.col("attribute_uuid").alias("_a"),
-        F.col("datetime").alias("gap_end"),
-        F.col("moment").alias("_end"),
-    )
-    pairs = positioned.join(nxt, "_p").where(
-        (F.col("entity_uuid") == F.col("_e")) & (F.col("attribute_uuid") == F.col("_a"))
-    )
-    days = F.timestamp_diff("SECOND", F.col("moment"), F.col("_end")) / F.lit(86400.0)
-    return pairs.where(days > F.lit(min_gap_days)).select(
+    series = Window.partitionBy("entity_uuid", "attribute_uuid").orderBy("span")
+    days = F.timestamp_diff("SECOND", F.col("last.moment"), F.col("next.moment")) / F.lit(86400.0)
+    return spans.withColumn("next", F.lead("first").over(series)).where(days > F.lit(min_gap_days)).select(
         "entity_uuid",
         "attribute_uuid",
-        F.col("datetime").alias("gap_start"),
-        "gap_end",
+        F.col("last.datetime").alias("gap_start"),
+        F.col("next.datetime").alias("gap_end"),
         days.alias("gap_days"),
     )
 

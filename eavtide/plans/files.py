@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eavtide.operators import reshape
 from eavtide.operators.reshape import SourceMapping
@@ -13,13 +12,14 @@ from eavtide.plans.ingest import validate_and_write
 from eavtide.sources.export import export_tables
 from eavtide.sources.landing import scan_landed_files
 from eavtide.sources.tables import read_stored, read_table
-from eavtide.workspace import checkpointed, run_folder
+from eavtide.workspace import run_folder, staged
 
-# Landed readings reshape with their date text as written; order is (file_id, row_index).
+# Landed readings reshape with their date text as written; rows are in order of file and place in it.
 LANDED_READINGS = SourceMapping(
     entity="site_name",
     datetime="reading_date",
-    order="_order",
+    part="file_id",
+    order="row_index",
     values={"level_m": "float", "visitor_count": "int", "status": "str", "is_online": "bool"},
 )
 
@@ -45,9 +45,8 @@ def ingest_landing_files(
     dest = dest or run_folder(spark, "ingest-landing")
     rows, rejected = scan_landed_files(read_table(spark, data_dir, "source_files"))
     rejected.write.mode("errorifexists").parquet(os.path.join(dest, "rejected"))
-    ordered = rows.withColumn("_order", F.struct("file_id", "row_index"))
     # Parsing is the costly part; keep one copy of the long rows for the checks and writes.
-    long = checkpointed(reshape.with_ids(reshape.to_long(ordered, LANDED_READINGS, 0)))
+    long = staged(reshape.with_ids(reshape.to_long(rows, LANDED_READINGS, 0)), "long-rows")
     tables = reshape.build_tables(long)
     return validate_and_write(tables, dest, raise_on_error)
 

@@ -18,8 +18,9 @@ from eavtide.operators import checks, reshape
 from eavtide.operators.chunks import assign_chunks
 from eavtide.operators.reshape import SourceMapping
 from eavtide.plans.jobs import _JOB_CTES
+from eavtide.sources.export import publish_tables
 from eavtide.sources.tables import read_stored, read_table
-from eavtide.workspace import checkpointed, run_folder
+from eavtide.workspace import run_folder, staged
 
 SITE_READINGS = SourceMapping(
     entity="site_name",
@@ -138,35 +139,41 @@ def _one_job(tables: reshape.ReshapedTables, entity_order=None, attribute_order=
     )
 
 
+def _reported(counts: DataFrame, dest: str, raise_on_error: bool) -> tuple[DataFrame, bool]:
+    """Write a run's report and its status (passed or failed) to ``dest``; returns the report and whether it passed."""
+    spark = counts.sparkSession
+    report_path = os.path.join(dest, "report")
+    counts.select("step", "check", "severity", "violations").coalesce(1).write.mode("errorifexists").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    status = checks.job_status(report, group=())
+    status.write.mode("errorifexists").parquet(os.path.join(dest, "status"))
+    outcome = spark.read.schema(status.schema).parquet(os.path.join(dest, "status")).head()
+    passed = outcome["status"] == "passed"
+    if raise_on_error and not passed:
+        raise DatasetValidationError(
+            f"check {outcome['first_check']} has {outcome['violations']} violations; report at {report_path}"
+        )
+    return report, passed
+
+
 def validate_and_write(
     tables: reshape.ReshapedTables, dest: str, raise_on_error: bool = False
 ) -> DataFrame:
-    """Validate tables as one job, write the report, and write the tables only when no error check fails.
+    """Validate tables as one job, write report and status, and publish the tables only when no error check fails.
 
     Returns the report (step, check, severity, violations) read back from
-    ``dest/report``. With ``raise_on_error`` a failing run raises
-    ``DatasetValidationError`` after the report is written.
+    ``dest/report``; ``dest/status`` says whether the run passed. With
+    ``raise_on_error`` a failing run raises ``DatasetValidationError`` after
+    both are written.
     """
-    spark = tables.record.sparkSession
-    result = _one_job(tables)
-    report_path = os.path.join(dest, "report")
-    result.counts.select("step", "check", "severity", "violations").coalesce(1).write.mode("errorifexists").parquet(
-        report_path
-    )
-    report = spark.read.parquet(report_path)
-    errors = report.where((F.col("severity") == "error") & (F.col("violations") > 0)).count()
-    if errors == 0:
-        tables.entity.select("entity_uuid", "entity_name", "entity_description").write.mode("errorifexists").parquet(
-            os.path.join(dest, "entity")
-        )
-        tables.attribute.select("attribute_uuid", "attribute_name", "attribute_description").write.mode(
-            "errorifexists"
-        ).parquet(os.path.join(dest, "attribute"))
-        tables.record.select("datetime", "entity_uuid", "attribute_uuid", "record_value").write.mode(
-            "errorifexists"
-        ).parquet(os.path.join(dest, "record"))
-    elif raise_on_error:
-        raise DatasetValidationError(f"{errors} error checks have violations; report at {report_path}")
+    report, passed = _reported(_one_job(tables).counts, dest, raise_on_error)
+    if passed:
+        dataset = {
+            "entity": tables.entity.select("entity_uuid", "entity_name", "entity_description"),
+            "attribute": tables.attribute.select("attribute_uuid", "attribute_name", "attribute_description"),
+            "record": tables.record.select("datetime", "entity_uuid", "attribute_uuid", "record_value"),
+        }
+        publish_tables(dataset, dest)
     return report
 
 
@@ -177,6 +184,7 @@ def reshape_sources(spark: SparkSession, data_dir: str, long: DataFrame | None =
         long = long_rows(spark, data_dir)
     descriptions = sites.select(
         F.lit(0).cast("int").alias("_source"),
+        F.lit(0).cast("long").alias("_part"),
         F.col("reading_id").cast("long").alias("_row"),
         F.col("site_name").alias("entity_name"),
         F.col("site_note").alias("entity_description"),
@@ -220,9 +228,9 @@ def ingest_sources_to_dataset(
     Returns the per-check report; see ``validate_and_write`` for failing runs.
     """
     # The long rows feed the entity, attribute and record tables, the checks
-    # and the writes; write them once to the checkpoint folder so concurrent
+    # and the writes; write them once to the shared folder so concurrent
     # stages read one copy instead of each re-reading the sources.
-    long = checkpointed(reshape.with_ids(long_rows(spark, data_dir)))
+    long = staged(reshape.with_ids(long_rows(spark, data_dir)), "long-rows")
     tables = reshape_sources(spark, data_dir, long)
     return validate_and_write(tables, dest or run_folder(spark, "ingest-sources"), raise_on_error)
 
@@ -242,15 +250,14 @@ def _stored_job_sql() -> str:
 VALIDATE_STORED_DATASET_SQL = _stored_job_sql()
 
 
-def validate_stored_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-run every check on the stored dataset as one job, dimension order by ``seq``."""
+def validate_stored_dataset(
+    spark: SparkSession, data_dir: str, dest: str | None = None, raise_on_error: bool = False
+) -> DataFrame:
+    """Re-run every check on the stored dataset as one job, dimension order by ``seq``.
+
+    Writes ``dest/report`` and ``dest/status``, and with ``raise_on_error``
+    then raises ``DatasetValidationError`` if an error check has violations.
+    """
     t = read_stored(spark, data_dir)
-    job = F.lit(0).cast("long").alias("job_id")
-    result = checks.check_jobs(
-        t.entity.select(job, *t.entity.columns),
-        t.attribute.select(job, *t.attribute.columns),
-        t.record.select(job, *t.record.columns),
-        entity_order=["seq"],
-        attribute_order=["seq"],
-    )
-    return result.counts.select("step", "check", "severity", "violations")
+    result = _one_job(reshape.ReshapedTables(t.entity, t.attribute, t.record), ["seq"], ["seq"])
+    return _reported(result.counts, dest or run_folder(spark, "validate-stored"), raise_on_error)[0]

@@ -7,6 +7,8 @@ results in DuckDB SQL over views named after the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from eavtide.operators import checks, chunks, dedup, publish
 from eavtide.operators.dedup import POSITION
 from eavtide.operators.links import group_summary, name_components
 from eavtide.plans.stored import FLAT_VALUE_SQL
+from eavtide.sources.export import publish_tables
 from eavtide.sources.tables import read_job_outputs, read_stored, read_table
 from eavtide.workspace import run_folder
 
@@ -254,10 +257,42 @@ VALIDATE_JOB_OUTPUTS_SQL = f"""WITH {_JOB_CTES}
 SELECT job_id, step, chk AS "check", severity, violations FROM report"""
 
 
-def validate_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check's violation count per job, zeros included; a job with an error violation fails."""
+def _written(df: DataFrame, dest: str, name: str) -> DataFrame:
+    path = os.path.join(dest, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def validate_job_outputs(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Every check's violation count per job, zeros included.
+
+    Written to ``dest/counts``; ``dest/job_status`` says which jobs passed and
+    which failed, with their first failing check.
+    """
+    dest = dest or run_folder(spark, "validate-jobs")
     o = read_job_outputs(spark, data_dir)
-    return checks.check_jobs(o.entity, o.attribute, o.record).counts
+    counts = _written(checks.check_jobs(o.entity, o.attribute, o.record).counts, dest, "counts")
+    _written(checks.job_status(counts), dest, "job_status")
+    return counts
+
+
+def _validated_dimension(rows: DataFrame, prefix: str, dest: str, fold_names: bool) -> DataFrame:
+    """Cleaned rows of passing jobs; reports of failed jobs, dropped repeats and colliding names go to ``dest``."""
+    uid, given = f"{prefix}_uuid", f"{prefix}_name"
+    name = F.lower(given) if fold_names else F.col(given)
+    counts, survivors = checks.dimension_checks(rows, prefix)
+    failed = _written(checks.failed_jobs(counts), dest, "failed_jobs")
+    repeats = dedup.dropped_by_sequential_dedup(rows, uid, given)
+    _written(repeats.select("job_id", *POSITION, uid, given, "reason"), dest, "repeats")
+    if fold_names:
+        spellings = survivors.groupBy("job_id", name.alias(given)).agg(F.sort_array(F.collect_set(given)).alias("spellings"))
+        _written(spellings.where(F.size("spellings") > 1), dest, "name_collisions")
+    return checks.passing(survivors, failed).select(
+        "job_id",
+        F.col("_cuuid").alias(uid),
+        name.alias(given),
+        F.coalesce(F.col(f"{prefix}_description").cast("string"), F.lit("")).alias(f"{prefix}_description"),
+    )
 
 
 VALIDATE_ENTITY_TABLE_SQL = f"""WITH {_dimension_ctes('entity_out', 'entity', 'e')},
@@ -267,17 +302,14 @@ SELECT job_id, cu AS entity_uuid, entity_name, coalesce(entity_description, '')
 FROM e_kept WHERE job_id NOT IN (SELECT job_id FROM bad)"""
 
 
-def validate_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned entity rows of each job passing the entity checks (nulls, then invalid uuids)."""
-    e = read_table(spark, data_dir, "entity_out")
-    counts, survivors = checks.dimension_checks(e, "entity")
-    ok = checks.passing(survivors, checks.failed_jobs(counts))
-    return ok.select(
-        "job_id",
-        F.col("_cuuid").alias("entity_uuid"),
-        "entity_name",
-        F.coalesce(F.col("entity_description").cast("string"), F.lit("")).alias("entity_description"),
-    )
+def validate_entity_table(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Cleaned entity rows of each job passing the entity checks (nulls, then invalid uuids).
+
+    Failed jobs are reported in ``dest/failed_jobs`` with their first error,
+    rows dropped as repeats in ``dest/repeats``.
+    """
+    dest = dest or run_folder(spark, "validate-entity")
+    return _validated_dimension(read_table(spark, data_dir, "entity_out"), "entity", dest, fold_names=False)
 
 
 VALIDATE_ATTRIBUTE_TABLE_SQL = f"""WITH {_dimension_ctes('attribute_out', 'attribute', 'a')},
@@ -288,17 +320,14 @@ SELECT job_id, cu AS attribute_uuid, lower(attribute_name) AS attribute_name,
 FROM a_kept WHERE job_id NOT IN (SELECT job_id FROM bad)"""
 
 
-def validate_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned attribute rows of each job passing the attribute checks; names lower-cased."""
-    a = read_table(spark, data_dir, "attribute_out")
-    counts, survivors = checks.dimension_checks(a, "attribute")
-    ok = checks.passing(survivors, checks.failed_jobs(counts))
-    return ok.select(
-        "job_id",
-        F.col("_cuuid").alias("attribute_uuid"),
-        F.lower("attribute_name").alias("attribute_name"),
-        F.coalesce(F.col("attribute_description").cast("string"), F.lit("")).alias("attribute_description"),
-    )
+def validate_attribute_table(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Cleaned attribute rows of each job passing the attribute checks (nulls, then invalid uuids); names lower-cased.
+
+    Reports are written as for entities, and names that collide after
+    lower-casing to ``dest/name_collisions``.
+    """
+    dest = dest or run_folder(spark, "validate-attribute")
+    return _validated_dimension(read_table(spark, data_dir, "attribute_out"), "attribute", dest, fold_names=True)
 
 
 _RECORD_BAD_SQL = f"""SELECT job_id FROM record_out WHERE datetime IS NULL OR entity_uuid IS NULL OR attribute_uuid IS NULL
@@ -313,11 +342,15 @@ SELECT job_id, datetime, ce AS entity_uuid, ca AS attribute_uuid, {_flat()} FROM
 WHERE job_id NOT IN (SELECT job_id FROM bad)"""
 
 
-def validate_record_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned records of each job passing the record checks, with canonical uuids."""
+def validate_record_table(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Cleaned records of each job passing the record checks, with canonical uuids.
+
+    Failed jobs are reported in ``dest/failed_jobs`` with their first failing check.
+    """
     r = read_table(spark, data_dir, "record_out")
     counts, present = checks.record_checks(r)
-    ok = checks.passing(present, checks.failed_jobs(counts))
+    failed = _written(checks.failed_jobs(counts), dest or run_folder(spark, "validate-record"), "failed_jobs")
+    ok = checks.passing(present, failed)
     return ok.select(
         "job_id",
         "datetime",
@@ -393,12 +426,13 @@ def upsert_jobs_into_dataset(spark: SparkSession, data_dir: str, dest: str | Non
     merged = publish.merge_records(stored.record, published.records)
     new_entities = publish.new_dimension_rows(stored.entity, published.entities, "entity")
     new_attributes = publish.new_dimension_rows(stored.attribute, published.attributes, "attribute")
-    dest = dest or run_folder(spark, "upsert")
-    stored.entity.unionByName(new_entities).write.mode("errorifexists").parquet(f"{dest}/entity")
-    stored.attribute.unionByName(new_attributes).write.mode("errorifexists").parquet(f"{dest}/attribute")
-    merged.write.mode("errorifexists").parquet(f"{dest}/record")
-    written = spark.read.parquet(f"{dest}/record")
-    return written.select(
+    version = {
+        "entity": stored.entity.unionByName(new_entities),
+        "attribute": stored.attribute.unionByName(new_attributes),
+        "record": merged,
+    }
+    written = publish_tables(version, dest or run_folder(spark, "upsert"))
+    return written["record"].select(
         "datetime", "entity_uuid", "attribute_uuid", *flatten_value("record_value"), "source_job"
     )
 

@@ -1,17 +1,52 @@
-"""Parquet export of dataset tables in files of bounded row count, verified by reading back."""
+"""Dataset tables as Parquet: exports in files of bounded row count, and publishing of tables that belong together.
+
+Published tables become visible at once: a manifest that lists them is written
+last, and readers take only what it lists. A run that stops earlier leaves
+nothing published.
+"""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MANIFEST = "published"
+
 
 class ExportMismatchError(RuntimeError):
     """A table read back differs from what was written."""
 
 
+class NotPublishedError(RuntimeError):
+    """A folder holds no manifest: nothing was published there, or the run stopped before its end."""
+
+
+def publish_tables(tables: dict[str, DataFrame], dest: str) -> dict[str, DataFrame]:
+    """Write each table to ``dest/<name>``, then the manifest; returns the published tables."""
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(dest, name))
+    spark = next(iter(tables.values())).sparkSession
+    manifest = spark.createDataFrame([(name,) for name in tables], "table_name string").coalesce(1)
+    manifest.write.mode("errorifexists").parquet(os.path.join(dest, MANIFEST))
+    return read_published(spark, dest)
+
+
+def read_published(spark: SparkSession, dest: str) -> dict[str, DataFrame]:
+    """The tables published in a folder; raises ``NotPublishedError`` where no run was completed."""
+    try:
+        listed = spark.read.schema("table_name string").parquet(os.path.join(dest, MANIFEST)).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listed = []
+    if not listed:
+        raise NotPublishedError(f"nothing is published in {dest}")
+    return {row["table_name"]: spark.read.parquet(os.path.join(dest, row["table_name"])) for row in listed}
+
+
 def table_fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-free sum of row hashes: equal multisets give equal fingerprints.
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eavtide.operators import checks, reshape
 from eavtide.operators.lookup import Dataset
@@ -67,8 +68,17 @@ def require_columns(df: DataFrame, table: str, keep: Sequence[str] = ()) -> Data
 def _with_order(df: DataFrame, order: Sequence[str] | None) -> tuple[DataFrame, list[str]]:
     if order:
         return df, list(order)
-    # No order given: number rows as read and freeze the numbering.
-    return checkpointed(df.withColumn("_ord", F.monotonically_increasing_id())), ["_ord"]
+    # No order given: number rows by file, place in the file and row as read, and freeze the numbering.
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return checkpointed(df.withColumn("_ord", place)), ["_ord"]
+
+
+def _tagged_values(record: DataFrame) -> DataFrame:
+    """Records with text datetimes and tagged values, whatever types the columns have."""
+    kind = record.schema["record_value"].dataType
+    if not (isinstance(kind, StructType) and "kind" in kind.fieldNames()):
+        record = record.withColumn("record_value", reshape.tag_value("record_value", kind))
+    return record.withColumn("datetime", reshape.datetime_text(record, "datetime", "yyyy-MM-dd HH:mm:ss"))
 
 
 def validate_tables(
@@ -82,13 +92,14 @@ def validate_tables(
     """Check three tables as one job and return the report and the cleaned tables.
 
     Column names are matched case-insensitively and extra columns dropped.
-    Dimension rows keep their first occurrence in ``*_order`` (row order as
-    read when not given). With ``raise_on_error`` the first failing error
+    Dimension rows keep their first occurrence in ``*_order`` (file name
+    and place in the file when not given). Dates, timestamps and numbers in
+    ``datetime`` become text, and plain typed ``record_value`` columns tagged values. With ``raise_on_error`` the first failing error
     check, by step and check order, raises ``ValidationFailed``.
     """
     e = require_columns(lowercase_columns(entity), "entity", entity_order or ())
     a = require_columns(lowercase_columns(attribute), "attribute", attribute_order or ())
-    r = require_columns(lowercase_columns(record), "record")
+    r = _tagged_values(require_columns(lowercase_columns(record), "record"))
     e, e_order = _with_order(e, entity_order)
     a, a_order = _with_order(a, attribute_order)
     job = F.lit(0).cast("long").alias("job_id")

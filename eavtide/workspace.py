@@ -51,6 +51,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame as Parquet in the shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but later steps read only the columns they need.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension only after counting it; above the bound the planner decides.
 

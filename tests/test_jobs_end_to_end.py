@@ -30,10 +30,25 @@ def test_export_round_trip_with_small_files(spark, sf_small):
 
 def test_chunk_function_keeps_every_present_value(spark, sf_small):
     via_chunks = ingest.transform_chunks_with_function(spark, sf_small)
-    direct = ingest.reshape_wide_source(spark, sf_small).where(F.col("attribute_name") != "tags")
+    direct = ingest.reshape_wide_source(spark, sf_small)
     assert via_chunks.count() == direct.count()
     kinds = sorted(map(tuple, via_chunks.groupBy("value_kind").count().collect()))
     assert kinds == sorted(map(tuple, direct.groupBy("value_kind").count().collect()))
+    lists = [df.where("value_kind = 'list'").select("datetime", "value_text") for df in (via_chunks, direct)]
+    assert lists[0].exceptAll(lists[1]).count() == 0
+
+
+def test_chunks_number_their_rows(spark):
+    readings = spark.range(7).select("id", F.lit("2024").alias("day"))
+
+    def twice(chunk):
+        rows = chunk.loc[chunk.index.repeat(2)]
+        return rows.assign(datetime=rows["day"], entity_name="Weir A", attribute_name="n", value_kind="int", value_num=rows["id"])
+
+    numbered = reshape.transform_chunks(readings, "id", lambda c: twice(c).drop(columns="row_no"), chunk_rows=3).record
+    assert sorted(tuple(r) for r in numbered.select("chunk_no", "row_no", "record_value.i").collect()) == [
+        (n // 3, 2 * (n % 3) + copy, n) for n in range(7) for copy in (0, 1)
+    ]
 
 
 def test_positions_are_dense_and_ordered(spark, sf_small):
