@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,22 +258,24 @@ def chunk_long_rows(
     without a ``row_no`` are numbered as returned. Chunks are bounded, so no group outgrows a task.
     """
     chunked = assign_chunks(df, [order], chunk_rows)
-    out_fields = [f.strip().split(" ")[0] for f in CHUNK_OUTPUT_SCHEMA.split(",")]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        chunk_no = int(pdf["chunk_no"].iloc[0]) if len(pdf) else 0
-        result = function(pdf.sort_values("row_no").reset_index(drop=True))
-        result = result.assign(chunk_no=chunk_no)
-        if "row_no" not in result:
-            result["row_no"] = range(len(result))
-        for name in out_fields:
-            if name not in result:
-                result[name] = None
-        return result[out_fields]
-
-    long = chunked.groupBy("chunk_no").applyInPandas(run, CHUNK_OUTPUT_SCHEMA)
-    rows = long.select(
-        F.lit(source_index).cast("int").alias("_source"),
+    flat = chunked.groupBy("chunk_no").applyInPandas(lambda chunk: chunk_output(function, chunk), CHUNK_OUTPUT_SCHEMA)
+    return typed_long_rows(flat, F.lit(source_index))
+
+
+def chunk_output(function: Callable[[pd.DataFrame], pd.DataFrame], chunk: pd.DataFrame) -> pd.DataFrame:
+    """What ``function`` returns for one chunk, with all columns of ``CHUNK_OUTPUT_SCHEMA``."""
+    result = function(chunk.sort_values("row_no").reset_index(drop=True))
+    result = result.assign(chunk_no=int(chunk["chunk_no"].iloc[0]) if len(chunk) else 0)
+    if "row_no" not in result:
+        result["row_no"] = range(len(result))
+    names = [f.strip().split(" ")[0] for f in CHUNK_OUTPUT_SCHEMA.split(",")]
+    return result.assign(**{name: None for name in names if name not in result})[names]
+
+
+def typed_long_rows(flat: DataFrame, source_index: Column) -> DataFrame:
+    """Long rows with tagged values from the flat output of chunk functions, those without a value dropped."""
+    rows = flat.select(
+        source_index.cast("int").alias("_source"),
         F.col("chunk_no").cast("long").alias("_part"),
         F.col("row_no").alias("_row"),
         "datetime",

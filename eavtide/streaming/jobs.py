@@ -15,7 +15,7 @@ disk rather than in executor memory.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +73,12 @@ def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest complete result among per-batch snapshots written by ``_batch_writer``."""
-    snapshots = spark.read.parquet(sink)
-    newest = snapshots.agg(F.max("batch_id")).collect()[0][0]
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key among the changed rows that ``_batch_writer`` wrote per batch."""
+    changes = spark.read.parquet(sink)
+    others = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -131,9 +132,11 @@ def start_landing_ingest(
     rejected_sink = _batch_writer(os.path.join(sink, "rejected"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = scan_landed_files(batch)
+        kept = batch.persist()
+        rows, rejected = scan_landed_files(kept)
         rows_sink(rows, batch_id)
         rejected_sink(rejected, batch_id)
+        kept.unpersist()
 
     return (
         files.writeStream.foreachBatch(handle)
@@ -174,10 +177,10 @@ def job_fault_counts(records: DataFrame) -> DataFrame:
 def start_job_check_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Keep per-job fault counts as raw output arrives; each batch writes a full snapshot of the counts."""
+    """Keep per-job fault counts as raw output arrives; each batch writes the counts of the jobs it touched."""
     counts = job_fault_counts(stream_source(spark, source, max_files_per_trigger))
     return (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -188,7 +191,7 @@ def start_job_check_counts(
 def job_check_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink = os.path.join(work, "counts")
     run_until_caught_up(start_job_check_counts(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
-    return latest_snapshot(spark, sink)
+    return latest_rows(spark, sink, ["job_id"])
 
 
 # ---- latest reading per device and metric ---------------------------------------------------------
@@ -204,10 +207,13 @@ def latest_readings(feed: DataFrame) -> DataFrame:
 def start_latest_readings(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Maintain the latest reading per pair across batches and restarts; late events replace older ones."""
+    """Maintain the latest reading per pair across batches and restarts; late events replace older ones.
+
+    Each batch writes the pairs it touched, so output grows with the feed and not with the pairs per batch.
+    """
     latest = latest_readings(stream_source(spark, source, max_files_per_trigger))
     return (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -218,4 +224,4 @@ def start_latest_readings(
 def latest_feed_values(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink = os.path.join(work, "latest")
     run_until_caught_up(start_latest_readings(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
-    return latest_snapshot(spark, sink)
+    return latest_rows(spark, sink, ["device", "metric"])

@@ -53,7 +53,7 @@ def test_latest_values_keep_state_across_restarts(spark, sf_tiny):
     _land(first, landing, "part=1")
     _land(second, landing, "part=2")
     streams.run_until_caught_up(streams.start_latest_readings(spark, source, sink, ck))
-    got = sorted(map(tuple, streams.latest_snapshot(spark, sink).collect()))
+    got = sorted(map(tuple, streams.latest_rows(spark, sink, ["device", "metric"]).collect()))
     want = sorted(map(tuple, streams.latest_readings(feed).collect()))
     assert got == want
 
@@ -69,7 +69,7 @@ def test_job_counts_do_not_double_count(spark, sf_tiny):
     _land(records.where("chunk_no <> 0"), landing, "part=2")
     streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
     streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
-    got = sorted(map(tuple, streams.latest_snapshot(spark, sink).collect()))
+    got = sorted(map(tuple, streams.latest_rows(spark, sink, ["job_id"]).collect()))
     want = sorted(map(tuple, streams.job_fault_counts(records).collect()))
     assert got == want
 
@@ -93,3 +93,16 @@ def test_landing_stream_reads_each_file_once(spark, sf_tiny):
     rows, _ = scan_landed_files(files)
     assert got.count() == got.select("file_id", "row_index").distinct().count() == rows.count()
     assert sorted(map(tuple, got.select(*rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_a_batch_writes_only_the_jobs_it_touches(spark, sf_tiny):
+    records = read_table(spark, sf_tiny, "record_out")
+    job = records.agg(F.min("job_id")).head()[0]
+    work = tempfile.mkdtemp(prefix="touched-stream-")
+    landing, sink, ck = (os.path.join(work, name) for name in ("landing", "sink", "ck"))
+    source = os.path.join(landing, "*")
+    _land(records.where(F.col("job_id") != job), landing, "part=1")
+    streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
+    _land(records.where(F.col("job_id") == job), landing, "part=2")
+    streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
+    assert [r["job_id"] for r in spark.read.parquet(sink).where("batch_id = 1").collect()] == [job]
