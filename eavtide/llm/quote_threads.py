@@ -1,16 +1,20 @@
 """Conversations from messages that quote each other.
 
 Lines that begin with ``>`` are quotations, and more marks mean older ones.
-Every quoted line is normalised, hashed and joined to the first message of its
-channel that wrote that line itself. The message most of the nearest quoted
-level comes from is the one replied to; where it is missing from the table,
-the next level decides. Replies form conversations, which are returned in
-order and without their quotations.
+What a message says at each level is read as a whole, by paragraph and by
+line, with line breaks folded to spaces, so that text wrapped anew stays the
+same. Each of these passages is looked up in the latest earlier message of the
+channel that wrote it itself.
+
+The nearest quoted level that is found decides. If a message wrote all of it,
+that one is replied to. Otherwise the messages found for its parts are
+compared by how much of the level each of them wrote. Replies form
+conversations, which are returned in order and without their quotations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavtide.llm.storage import stored
@@ -32,27 +36,62 @@ def _lines(text: Column) -> Column:
     return F.transform(lines, lambda line: F.struct(level(line).alias("level"), F.regexp_replace(line, _MARKS, "").alias("line")))
 
 
-def _replies(lines: DataFrame) -> DataFrame:
+def _passages(messages: DataFrame) -> DataFrame:
+    """``message_id, channel, sent, level, place, weight, passage``: hashes of what each message says at each level.
+
+    Place 0 is the whole level; its paragraphs and lines follow, equal texts once.
+    """
+    keys = ["message_id", "channel", "sent", "level"]
+    levels = messages.select("*", F.explode(F.array_distinct("lines.level")).alias("level"))
+    said = F.transform("lines", lambda part: F.when(part["level"] == F.col("level"), _normalised(part["line"])).otherwise(""))
+    whole = F.array_join(F.filter("said", lambda line: line != ""), " ")
+    paragraphs = F.transform(F.split(F.array_join("said", "\n"), "\n\n+"), lambda text: F.btrim(F.translate(text, "\n", " ")))
+    texts = F.filter(F.array_distinct(F.concat(F.array(whole), paragraphs, "said")), lambda text: text != "")
+    found = levels.select(*keys, said.alias("said")).select(*keys, F.posexplode(texts).alias("place", "text"))
+    return found.select(*keys, "place", F.length("text").alias("weight"), F.md5("text").alias("passage"))
+
+
+def _most_held(parts: DataFrame, messages: DataFrame) -> DataFrame:
+    """``message_id, reply_to``: of the originals found for a message's ``parts``, the one that wrote most of them."""
+    originals = parts.select("message_id", "original").distinct()
+    writers = originals.select(F.col("original.message_id").alias("message_id")).distinct()
+    written = _passages(messages.join(writers, "message_id", "left_semi")).where(F.col("level") == 0)
+    held = (
+        originals.join(parts.select("message_id", "passage", "weight"), "message_id")
+        .withColumn("writer", F.col("original.message_id"))
+        .join(written.select(F.col("message_id").alias("writer"), "passage").distinct(), ["writer", "passage"])
+    )
+    votes = held.groupBy("message_id", "original").agg(F.sum("weight").alias("weight"))
+    best = votes.groupBy("message_id").agg(F.max(F.struct("weight", "original")).alias("best"))
+    return best.select("message_id", F.col("best.original.message_id").alias("reply_to"))
+
+
+def _replies(messages: DataFrame) -> DataFrame:
     """``message_id, reply_to``: the message that each quotes, for those that quote a known earlier one."""
-    hashed = lines.select(
-        "message_id", "channel", "sent", F.col("part.level").alias("level"), _normalised(F.col("part.line")).alias("line")
-    ).where(F.col("line") != "")
-    keyed = hashed.select("message_id", "channel", "sent", "level", F.length("line").alias("weight"), F.md5("line").alias("passage"))
-    written = (
-        keyed.where(F.col("level") == 0)
-        .groupBy("channel", "passage")
-        .agg(F.min(F.struct("sent", "message_id")).alias("original"))
-        .withColumnRenamed("channel", "_channel")
+    own = F.col("level") == 0
+    # At equal times quotations come first, so they see only what is strictly earlier.
+    earlier = Window.partitionBy("channel", "passage").orderBy("sent", own, "message_id").rowsBetween(Window.unboundedPreceding, 0)
+    writer = F.when(own & F.col("sent").isNotNull() & F.col("message_id").isNotNull(), F.struct("sent", "message_id"))
+    quoted = _passages(messages).withColumn("original", F.last(writer, ignorenulls=True).over(earlier)).where(~own)
+    nearest = (
+        quoted.where(F.col("original").isNotNull())
+        .groupBy("message_id")
+        .agg(
+            F.min(F.struct("level", "place", "original")).alias("first"),
+            F.collect_set(F.struct("level", "passage", "weight", "original")).alias("parts"),
+        )
+        .withColumn("parts", F.filter("parts", lambda part: part["level"] == F.col("first.level")))
     )
-    quoted = keyed.where(F.col("level") > 0)
-    found = quoted.join(written, (quoted["passage"] == written["passage"]) & F.col("channel").eqNullSafe(F.col("_channel")))
-    votes = (
-        found.where(F.col("original.sent") < F.col("sent"))
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum("weight").alias("weight"))
+    settled = (F.col("first.place") == 0) | (F.size(F.array_distinct("parts.original")) == 1)
+    found = stored(
+        nearest.select(
+            "message_id", F.when(settled, F.col("first.original.message_id")).alias("reply_to"), F.when(~settled, F.col("parts")).alias("parts")
+        ),
+        "quotations",
     )
-    best = F.max(F.struct(-F.col("level"), "weight", "original.sent", F.col("original.message_id").alias("reply_to")))
-    return votes.groupBy("message_id").agg(best.alias("best")).select("message_id", F.col("best.reply_to").alias("reply_to"))
+    replies = found.where(F.col("parts").isNull()).select("message_id", "reply_to")
+    parts = found.select("message_id", F.explode("parts").alias("part")).select("message_id", "part.*")
+    return replies if parts.isEmpty() else stored(replies.union(_most_held(parts, messages)), "replies")
 
 
 def reply_conversations(messages: DataFrame) -> DataFrame:
@@ -62,7 +101,9 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     0, by time, so a reply follows what it answers), ``message_id``,
     ``reply_to``, ``author`` and ``text`` without quotations. A message that
     quotes nothing known begins a conversation; if several wrote the quoted
-    line, the first in the channel counts.
+    passage, the latest before the reply counts. An excerpt is found by its
+    paragraphs and lines; if later messages wrote each of them again, one of
+    these counts.
 
     A null text is empty; a null channel is one channel; messages without a
     time are never linked as replies and come first. Rows without an id form
@@ -70,7 +111,7 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     empty table gives no rows.
     """
     read = messages.select("message_id", "channel", "sent", "author", _lines(F.col("text")).alias("lines"))
-    replies = stored(_replies(read.select("message_id", "channel", "sent", F.explode("lines").alias("part"))), "replies")
+    replies = _replies(read.select("message_id", "channel", "sent", "lines"))
     groups = connected_components(replies, "message_id", "reply_to").toDF("message_id", "component")
     own = F.filter("lines", lambda part: part["level"] == 0)
     clean = F.btrim(F.array_join(F.transform(own, lambda part: part["line"]), "\n"), F.lit(" \t\r\n"))

@@ -149,3 +149,25 @@ def test_replies_follow_quotations(spark):
     assert got[2] == (1, 1, 1, "Yes.") and got[4] == (1, 2, 2, "Late again")
     assert got[5] == (5, 0, None, "Unrelated") and got[6][:3] == (6, 0, None) and got[7] == (7, 0, None, "")
     assert got[None][:3] == (None, 0, None)
+
+
+MAIL = "message_id long, channel string, sent long, author string, text string"
+
+
+def test_replies_find_the_latest_message_that_holds_the_quotation(spark):
+    # Made-up mail in a busy channel whose messages reuse lines; one quotation is wrapped anew, two are excerpts.
+    mail = [
+        (1, "l", 1, "a", "Hello all,\nthe build is green."),
+        (2, "l", 2, "b", "Hello all,\nthe tests are slow."),
+        (3, "l", 3, "c", "Hello all,\nthe build is green.\nthe tests are slow."),
+        (4, "l", 4, "d", "Good.\n> Hello all,\n> the build is green.\n> the tests are slow."),
+        (5, "l", 5, "a", "Hello all,\nthe build is green."),
+        (6, "l", 6, "b", "Again?\n> Hello all, the build\n> is green."),
+        (7, "l", 7, "c", "A first part.\n\nHello all,\n\nA last part."),
+        (8, "l", 8, "d", "Hello all,"),
+        (9, "l", 9, "a", "Which?\n> A first\n> part.\n>\n> Hello all,"),
+        (10, "l", 10, "b", "Why?\n> the tests are slow.\n> Hello all,\n> Nobody wrote this."),
+        (11, "l", 10, "c", "At once\n> Why?"),
+    ]
+    found = {r.message_id: r.reply_to for r in reply_conversations(spark.createDataFrame(mail, MAIL)).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 3, 5: None, 6: 5, 7: None, 8: None, 9: 7, 10: 3, 11: None}
