@@ -1,8 +1,8 @@
 """Licence signatures: hand-written patterns over folded text (lower-case words joined by single spaces).
 
-Each line of ``_WRITTEN`` is ``label | keyword | priority | pattern``. The
-keyword is a word that every match of the pattern holds, so a text without it
-needs no look at the pattern. A higher priority wins where detections overlap:
+Each line of ``_WRITTEN`` is ``label | keywords | priority | pattern``. Every
+match of the pattern holds one of the keywords as a word of its own, so a text
+without them needs no look at the pattern. A higher priority wins where detections overlap:
 9 for a licence's own wording, 7 for a full name with version, 5 for a full
 name, 3 for a short name in a licensing phrase, 1 for a bare hint. Families
 whose names differ only by version or element are built from parameters below.
@@ -18,7 +18,7 @@ from itertools import product
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     priority: int
     pattern: re.Pattern[bytes]
 
@@ -39,46 +39,46 @@ isc | isc | 7 | spdx license identifier isc
 isc | permission | 9 | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 0bsd | 0bsd | 5 | 0bsd
 0bsd | bsd | 7 | (?:bsd zero clause|zero clause bsd)
-bsd-2-clause | bsd | 7 | (?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd licen[sc]e)
+bsd-2-clause | bsd freebsd | 7 | (?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd licen[sc]e)
 bsd-3-clause | bsd | 7 | (?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd licen[sc]e|modified bsd)
 bsd-3-clause | endorse | 9 | neither the name of .{1,80}? nor the names of its contributors may be used to endorse
 bsd-4-clause | bsd | 7 | (?:bsd 4 clause|4 clause bsd|original bsd licen[sc]e)
 bsd-4-clause | advertising | 9 | all advertising materials mentioning features or use of this software must display
 bsd | bsd | 3 | (?:under (?:the |a )?)?bsd (?:style )?licen[sc]e
 bsd | redistribution | 9 | redistribution and use in source and binary forms with or without modification are permitted
-apache-1.0 | apache | 7 | apache (?:software )?licen[sc]e version 1 0
-apache-1.1 | apache | 7 | apache (?:software )?licen[sc]e version 1 1
-apache-2 | apache | 7 | apache (?:software )?licen[sc]e (?:version |v )?2(?: 0)?
+apache-1.0 | apache | 7 | apache (?:software )?licen[sc]e (?:version |v ?)?1 0
+apache-1.1 | apache | 7 | apache (?:software )?licen[sc]e (?:version |v ?)?1 1
+apache-2 | apache | 7 | apache (?:software )?licen[sc]e (?:version |v ?)?2(?: 0)?
 apache-2 | apache | 7 | apache 2 0
 apache-2 | apache | 9 | licensed under the apache license version 2 0 the license
 apache-2 | apache | 7 | apache org licenses license 2 0
 apache | apache | 3 | apache (?:software )?licen[sc]e
-mpl-1.0 | mozilla | 7 | mozilla public licen[sc]e (?:version |v )?1 0
-mpl-1.1 | mozilla | 7 | mozilla public licen[sc]e (?:version |v )?1 1
-mpl-2.0 | mozilla | 7 | mozilla public licen[sc]e (?:version |v )?2 0
+mpl-1.0 | mozilla | 7 | mozilla public licen[sc]e (?:version |v ?)?1 0
+mpl-1.1 | mozilla | 7 | mozilla public licen[sc]e (?:version |v ?)?1 1
+mpl-2.0 | mozilla | 7 | mozilla public licen[sc]e (?:version |v ?)?2 0
 mpl-2.0 | mozilla | 9 | this source code form is subject to the terms of the mozilla public license v 2 0
 mpl | mozilla | 5 | mozilla public licen[sc]e
-epl-1.0 | eclipse | 7 | eclipse public licen[sc]e (?:version |v )?1 0
-epl-2.0 | eclipse | 7 | eclipse public licen[sc]e (?:version |v )?2 0
+epl-1.0 | eclipse | 7 | eclipse public licen[sc]e (?:version |v ?)?1 0
+epl-2.0 | eclipse | 7 | eclipse public licen[sc]e (?:version |v ?)?2 0
 epl | eclipse | 5 | eclipse public licen[sc]e
 edl-1.0 | eclipse | 7 | eclipse distribution licen[sc]e
-cddl-1.0 | cddl | 5 | cddl(?: version| v)?(?: 1 0)?
+cddl-1.0 | cddl | 5 | cddl(?: version 1 0| v ?1 0| 1 0)?
 cddl-1.0 | distribution | 7 | common development and distribution licen[sc]e
 cpl-1.0 | common | 7 | common public licen[sc]e
 ipl-1.0 | ibm | 7 | ibm public licen[sc]e
-eupl-1.1 | eupl | 7 | eupl (?:version |v )?1 1
-eupl-1.2 | eupl | 7 | eupl (?:version |v )?1 2
+eupl-1.1 | eupl | 7 | eupl (?:version |v ?)?1 1
+eupl-1.2 | eupl | 7 | eupl (?:version |v ?)?1 2
 eupl | european | 5 | european union public licen[sc]e
-osl-3.0 | open | 7 | open software licen[sc]e (?:version |v )?3 0
+osl-3.0 | open | 7 | open software licen[sc]e (?:version |v ?)?3 0
 afl-3.0 | academic | 7 | academic free licen[sc]e
-artistic-1.0 | artistic | 7 | artistic licen[sc]e (?:version |v )?1 0
-artistic-2.0 | artistic | 7 | artistic licen[sc]e (?:version |v )?2 0
+artistic-1.0 | artistic | 7 | artistic licen[sc]e (?:version |v ?)?1 0
+artistic-2.0 | artistic | 7 | artistic licen[sc]e (?:version |v ?)?2 0
 artistic | artistic | 5 | artistic licen[sc]e
 perl | perl | 7 | under the same terms as perl itself
-python-2.0 | python | 7 | (?:python software foundation licen[sc]e|psf licen[sc]e)
+python-2.0 | python psf | 7 | (?:python software foundation licen[sc]e|psf licen[sc]e)
 ruby | ruby | 5 | ruby licen[sc]e
-php-3.0 | php | 7 | php licen[sc]e version 3 0
-php-3.01 | php | 7 | php licen[sc]e version 3 01
+php-3.0 | php | 7 | php licen[sc]e (?:version |v ?)?3 0
+php-3.01 | php | 7 | php licen[sc]e (?:version |v ?)?3 01
 php | php | 5 | php licen[sc]e
 zlib | zlib | 5 | zlib(?: libpng)? licen[sc]e
 zlib | misrepresented | 9 | the origin of this software must not be misrepresented
@@ -117,7 +117,7 @@ hippocratic | hippocratic | 7 | hippocratic licen[sc]e
 json | evil | 9 | the software shall be used for good not evil
 sspl-1.0 | side | 7 | server side public licen[sc]e
 busl-1.1 | business | 7 | business source licen[sc]e
-elastic-2.0 | elastic | 7 | elastic licen[sc]e (?:version |v )?2 0
+elastic-2.0 | elastic | 7 | elastic licen[sc]e (?:version |v ?)?2 0
 elastic | elastic | 5 | elastic licen[sc]e
 commons-clause | commons | 7 | commons clause licen[sc]e condition
 polyform-noncommercial | polyform | 7 | polyform noncommercial licen[sc]e
@@ -131,9 +131,9 @@ ogl-uk-3.0 | government | 7 | open government licen[sc]e
 openrail | openrail | 5 | (?:creativeml )?openrail m?
 openrail | responsible | 7 | responsible ai licen[sc]e
 llama | llama | 7 | llama (?:2|3|3 1|3 2|3 3)? ?community licen[sc]e
-gfdl-1.1 | documentation | 7 | gnu free documentation licen[sc]e version 1 1
-gfdl-1.2 | documentation | 7 | gnu free documentation licen[sc]e version 1 2
-gfdl-1.3 | documentation | 7 | gnu free documentation licen[sc]e version 1 3
+gfdl-1.1 | documentation | 7 | gnu free documentation licen[sc]e (?:version |v ?)?1 1
+gfdl-1.2 | documentation | 7 | gnu free documentation licen[sc]e (?:version |v ?)?1 2
+gfdl-1.3 | documentation | 7 | gnu free documentation licen[sc]e (?:version |v ?)?1 3
 gfdl | documentation | 5 | gnu free documentation licen[sc]e
 cc0-1.0 | cc0 | 7 | cc0(?: 1 0)?(?: universal)?
 cc0-1.0 | creative | 7 | creative commons (?:zero|public domain dedication)
@@ -167,9 +167,9 @@ def _gnu() -> list[tuple[str, str, int, str]]:
             label = f"{short}-{version.replace(' ', '.')}"
             number = version if " " in version else f"{version}(?: 0)?"
             rules.append((label, word, 7, f"(?:gnu )?{name} licen[sc]e (?:as published by the free software foundation )?(?:either )?(?:version |v ?){number}"))
-            rules.append((f"{label}-or-later", word, 9, f"{name} licen[sc]e .{{0,60}}?version {number} (?:of the license )?or (?:at your option )?any later version"))
-            rules.append((label, short, 5, f"(?:gnu )?{short} (?:version |v )?{number}(?: only)?"))
-            rules.append((f"{label}-or-later", short, 7, f"(?:gnu )?{short} (?:version |v )?{number} or later"))
+            rules.append((f"{label}-or-later", word, 9, f"{name} licen[sc]e (?:.{{0,60}}? )?(?:version |v ?){number} (?:of the license )?or (?:at your option )?any later version"))
+            rules.append((label, short, 5, f"(?:gnu )?{short} (?:version |v ?)?{number}(?: only)?"))
+            rules.append((f"{label}-or-later", short, 7, f"(?:gnu )?{short} (?:version |v ?)?{number} or later"))
             rules.append((label, f"{short}v{version.split()[0]}", 5, f"{short}v{number}"))
     return rules
 
@@ -191,13 +191,13 @@ def _creative_commons() -> list[tuple[str, str, int, str]]:
 
 def _written() -> list[tuple[str, str, int, str]]:
     lines = (line.split(" | ") for line in _WRITTEN.strip().splitlines())
-    return [(label, keyword, int(priority), pattern) for label, keyword, priority, pattern in lines]
+    return [(label, keywords, int(priority), pattern) for label, keywords, priority, pattern in lines]
 
 
 def all_rules() -> list[Rule]:
     """Every rule, in the order that settles ties: written ones first, then the built families."""
     found = [*_written(), *_gnu(), *_creative_commons()]
     return [
-        Rule(label, keyword.encode(), priority, re.compile(rf"(?:(?<= )|^)(?:{pattern})(?= |$)".encode()))
-        for label, keyword, priority, pattern in found
+        Rule(label, tuple(keywords.encode().split()), priority, re.compile(rf"(?:(?<= )|^)(?:{pattern})(?= |$)".encode()))
+        for label, keywords, priority, pattern in found
     ]

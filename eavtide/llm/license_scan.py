@@ -1,7 +1,7 @@
 """Licence detection by ordered signature rules.
 
 A text is folded to lower-case words joined by single spaces. Rules run only
-where their keyword is among the text's words, so most texts are passed by a
+where one of their keywords is among the text's words, so most texts are passed by a
 set intersection. Overlapping detections are settled in order of priority,
 then length: one that lies inside another of at least its priority is suppressed
 (``gpl`` inside ``gnu gpl version 3``).
@@ -37,12 +37,13 @@ class Detection:
 def rules_by_keyword() -> dict[bytes, list[Rule]]:
     index = defaultdict(list)
     for rule in all_rules():
-        index[rule.keyword].append(rule)
+        for keyword in rule.keywords:
+            index[keyword].append(rule)
     return dict(index)
 
 
 def detections(text: bytes, words: set[bytes]) -> list[Detection]:
-    """Every rule match in a folded text, by byte offsets."""
+    """Every rule match in a folded text, by byte offsets; repeated if the text holds several keywords of a rule."""
     rules = rules_by_keyword()
     return [
         Detection(rule.label, rule.priority, *match.span())

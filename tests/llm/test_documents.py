@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter, defaultdict
+from re import _parser
 
 import pytest
 from pyspark.sql import functions as F
 
 from eavtide.llm.host_rules import apply_host_rules
 from eavtide.llm.kd_shards import shard_documents, with_shards
+from eavtide.llm.license_rules import all_rules
 from eavtide.llm.license_scan import scan_text
 from eavtide.llm.mixing import mixed_documents, with_copies
 from eavtide.llm.near_dedup import near_duplicate_classes, probability_jaccard, signatures, shingles, without_near_duplicates
@@ -93,6 +95,48 @@ def test_licences_by_priority():
     assert scan_text(None)["labels"] == "" and scan_text(None)["score"] == 0
 
 
+def spellings(pattern):
+    """One text for every choice of alternatives and optional parts in a parsed pattern."""
+    texts = [""]
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                parts = [chr(value)]
+            case "ANY":
+                parts = ["x"]
+            case "IN":
+                parts = [chr(code) for _, code in value]
+            case "SUBPATTERN":
+                parts = spellings(value[3])
+            case "BRANCH":
+                parts = [text for branch in value[1] for text in spellings(branch)]
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                parts = [""] * (value[0] == 0) + spellings(value[2])
+            case "ASSERT" | "AT":
+                parts = [""]
+        texts = [text + part for text in texts for part in parts]
+    return texts
+
+
+def test_every_spelling_of_a_licence_holds_a_keyword():
+    for rule in all_rules():
+        for text in spellings(_parser.parse(rule.pattern.pattern.decode())):
+            assert rule.pattern.search(text.encode()), (rule.label, text)
+            assert set(rule.keywords) & set(text.encode().split()), (rule.label, text)
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("FreeBSD License", "bsd-2-clause"), ("PSF License", "python-2.0"), ("Apache License v2.0", "apache-2"), ("Apache License v1.1", "apache-1.1"),
+        ("Mozilla Public License v2.0", "mpl-2.0"), ("GPL v3", "gpl-3"), ("LGPL v2.1", "lgpl-2.1"), ("PHP License v3.01", "php-3.01"),
+        ("General Public License v2 or any later version", "gpl-2-or-later"), ("GPL v3 or later", "gpl-3-or-later"),
+    ],
+)
+def test_licence_names_with_short_versions(text, label):
+    assert scan_text(text.encode())["labels"] == label
+
+
 def test_signatures_estimate_weighted_similarity():
     sets = [shingles(" ".join(f"w{i % m}" for i in range(n)).encode()) for n, m in ((400, 350), (420, 380))]
     import numpy as np
