@@ -80,7 +80,7 @@ def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is by the bigrams of all others."""
+    """How likely every document is by the n-grams of all others."""
     return lm_scores.lm_scores(read_table(spark, data_dir, "documents"))
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from eavtide.llm import blocks as bl
 from eavtide.llm.words import WordBatch, folded_words
 
-ORDER = 2
+#: With two words of context, common pairs in an order that no text has do not pass as fluent.
+ORDER = 3
 BACKOFF = 0.4
 
 

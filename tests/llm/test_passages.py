@@ -57,28 +57,37 @@ def test_empty_tables(spark):
     assert without_benchmark_passages(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
-def test_language_model_leaves_out_own_counts(spark):
-    docs = [(1, "the cat sat"), (2, "The cat ran."), (3, None), (4, "the")]
-    got = {r.doc_id: r.score for r in lm_scores(spark.createDataFrame(docs, SCHEMA)).collect()}
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_leaves_out_own_counts(spark, order):
+    docs = [(1, "the cat sat"), (2, "The cat ran."), (3, None), (4, "the"), (5, "so the cat sat down")]
+    got = {r.doc_id: r.score for r in lm_scores(spark.createDataFrame(docs, SCHEMA), order).collect()}
     texts = {doc: folded(text) for doc, text in docs}
 
     def score(doc):
         others = [words for d, words in texts.items() if d != doc]
-        single, double = Counter(), Counter()
-        for words in others:
-            single.update(words)
-            double.update(zip(words, words[1:]))
+        grams = Counter(tuple(words[i : i + n]) for words in others for n in range(1, order + 1) for i in range(len(words) - n + 1))
+        total = sum(map(len, others))
+
+        def likely(gram):
+            if len(gram) == 1:
+                return max(grams[gram], 0.5) / total
+            return grams[gram] / grams[gram[:-1]] if grams[gram] else BACKOFF * likely(gram[1:])
+
         product = 1.0
-        for i, word in enumerate(texts[doc]):
-            pair = (texts[doc][i - 1], word) if i else None
-            alone = max(single[word], 0.5) / max(sum(single.values()), 1)
-            product *= double[pair] / single[pair[0]] if pair and double[pair] else alone * (BACKOFF if i else 1)
+        for i in range(len(texts[doc])):
+            product *= likely(tuple(texts[doc][max(0, i + 1 - order) : i + 1]))
         return product ** (1 / len(texts[doc]))
 
     assert got.pop(3) is None
     assert {doc: 10**value for doc, value in got.items()} == pytest.approx({doc: score(doc) for doc in got})
 
 
+def test_known_pairs_in_an_unknown_order_score_lower(spark):
+    texts = ["a b c", "d e f", "a b c", "a b", "b c", "b", "d e", "e f", "d e", "e f"]
+    got = {r.doc_id: r.score for r in lm_scores(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    assert got[1] < got[0] - 0.1
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_benchmark_hits_match_brute_force(spark, rows, block_bytes):
     items = [(1, A), (2, "B3 b4, b5"), (10, A + " tail"), (3, None), (4, "!"), (None, B), (5, "w w w w w w w w w w w"), (5, "w w")]
