@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavtide.llm import decontamination, host_rules, kd_shards, license_scan, lm_scores, mixing, near_dedup, quality_fm, substring_dedup
+from eavtide.llm import decontamination, host_rules, kd_shards, license_scan, lm_scores, mixing, near_dedup, packing, quality_fm
+from eavtide.llm import substring_dedup
+from eavtide.llm.storage import stored
 from eavtide.sources.tables import read_table
 
 HELD_OUT_FOLD = 2
@@ -87,3 +91,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to, and whether it is the one that stays."""
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), ranks_file)
+    measured = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "measured-pieces")
+    return packing.pack_pieces(measured)
