@@ -96,6 +96,5 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), ranks_file)
-    measured = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "measured-pieces")
-    return packing.pack_pieces(measured)
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), ranks_file, with_ids=False)
+    return packing.pack_pieces(stored(pieces, "measured-pieces"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, piece, start, length, ids`` of every piece of every row of ``docs``; ``ids`` are little-endian 32-bit.
+def token_pieces(
+    docs: DataFrame, ranks_file: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = True
+) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32`` and, if wanted, ``ids`` (little-endian 32-bit) of every piece of every row of ``docs``.
 
     A document is its text's ids and ``end_id``. One of more than ``longest``
     ids is cut so that only its first piece is shorter. Null and empty texts
@@ -50,17 +53,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, longest: int = SEQUENCE_TOKEN
             for texts in in_portions(batch.column("text")):
                 rows = []
                 for doc, text in zip(batch.column("doc_id").slice(at, len(texts)).to_pylist(), texts, strict=True):
-                    ids = encode(text.decode(errors="replace") if text else None) + end
+                    ids = encode(text) + end
                     total = len(ids) // 4
                     cuts = [0, *range((total - 1) % longest + 1, total + 1, longest)]
-                    rows += [(doc, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        own = ids[4 * a : 4 * b]
+                        rows.append((doc, k, a, b - a, crc32(own), own))
                 at += len(texts)
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                cells = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for kind, x in zip(kinds.values(), cells)], list(kinds))
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    kinds |= {"ids": pa.binary()} if with_ids else {}
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
 def best_fit(sizes: Iterable[tuple[int, int]], longest: int) -> list[tuple[int, int, int, int, int]]:

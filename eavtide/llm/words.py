@@ -68,7 +68,7 @@ class WordBatch:
         return at, hashes[at]
 
 
-def in_portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes | None]]:
+def in_portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list]:
     """The texts of a batch in lists of about ``limit`` bytes, so that arrays made of them stay small."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()))
     portion = np.cumsum(sizes) // limit
