@@ -27,6 +27,7 @@ from eavtide.llm.storage import stored
 BUCKET_ROWS = 2048
 #: Searches that are answered together.
 BLOCK_ROWS = 256
+TASK_BLOCKS = 64
 #: Coordinates whose ranges are intersected, and the share of a bucket that the narrowest may hold.
 FOCUS = 3
 SELECTIVE = 0.1
@@ -153,7 +154,9 @@ def _best(searches: DataFrame, buckets: DataFrame, same_label: bool, most: int)
     parts = searches.count() // BLOCK_ROWS + 1
     block = F.xxhash64(F.size("vector"), F.pmod(F.xxhash64("vec_id", "positive_id"), F.lit(parts)))
     together = searches.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*searches.columns)).alias("searches"))
-    found = stored(together.crossJoin(buckets).mapInArrow(look, _FOUND), "best-of-buckets")
+    # Every task takes up to TASK_BLOCKS blocks through its share of the buckets.
+    blocks = stored(together, "search-blocks").coalesce(parts // TASK_BLOCKS + 1)
+    found = stored(blocks.crossJoin(buckets).mapInArrow(look, _FOUND), "best-of-buckets")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
