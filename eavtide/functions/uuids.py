@@ -1,6 +1,6 @@
 """Canonical UUID text as column expressions, without a Python UDF.
 
-A spelling is canonicalisable when, after dropping a leading ``urn:`` and
+A spelling is canonicalisable when, after dropping every ``urn:``, then every
 ``uuid:``, outer braces and every hyphen, 32 hex digits remain in any case.
 The canonical text is lower-case 8-4-4-4-12.
 """
@@ -20,8 +20,8 @@ def _col(c: Column | str) -> Column:
 
 
 def uuid_hex(c: Column | str) -> Column:
-    """The spelling with a leading ``urn:`` and ``uuid:``, outer braces and hyphens removed."""
-    s = F.regexp_replace(_col(c), r"^(urn:)?(uuid:)?", "")
+    """The spelling with every ``urn:`` and ``uuid:``, outer braces and hyphens removed."""
+    s = F.replace(F.replace(_col(c), F.lit("urn:"), F.lit("")), F.lit("uuid:"), F.lit(""))
     return F.replace(F.btrim(s, F.lit("{}")), F.lit("-"), F.lit(""))
 
 
@@ -45,10 +45,7 @@ def is_canonicalisable(c: Column | str) -> Column:
 
 def canonical_uuid_text(text: str) -> str:
     """The same canonicalisation for one driver-side parameter; raises ValueError when invalid."""
-    s = str(text)
-    s = s[4:] if s.startswith("urn:") else s
-    s = s[5:] if s.startswith("uuid:") else s
-    s = s.strip("{}").replace("-", "")
+    s = str(text).replace("urn:", "").replace("uuid:", "").strip("{}").replace("-", "")
     if not re.fullmatch(r"[0-9a-fA-F]{32}", s):
         raise ValueError(f"not a valid UUID: {text!r}")
     s = s.lower()

@@ -89,8 +89,11 @@ def _tagged(df: DataFrame, column: str, kind: str | None):
     return tag_kind(col, kind)
 
 
-def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> DataFrame:
-    """One row per source row and value column (or per long row) whose value is present."""
+def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0, age: Column | None = None) -> DataFrame:
+    """One row per source row and value column (or per long row) whose value is present.
+
+    ``age`` is carried along as the column ``_age``: of rows that repeat a record key, it tells the latest.
+    """
     base = [
         F.lit(source_index).cast("int").alias("_source"),
         (F.col(mapping.part) if mapping.part else F.lit(0)).cast("long").alias("_part"),
@@ -101,10 +104,13 @@ def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> Dat
             "entity_description"
         ),
     ]
+    extra = [] if age is None else ["_age"]
+    if extra:
+        base.append(age.alias("_age"))
     if mapping.values:
         names = list(mapping.values)
         tagged = df.select(*base, *[_tagged(df, c, k).alias(c) for c, k in mapping.values.items()])
-        ids = ["_source", "_part", "_row", "datetime", "entity_name", "entity_description"]
+        ids = ["_source", "_part", "_row", "datetime", "entity_name", "entity_description", *extra]
         long = tagged.unpivot(ids, names, "attribute_name", "record_value")
     else:
         long = df.select(
@@ -112,7 +118,7 @@ def to_long(df: DataFrame, mapping: SourceMapping, source_index: int = 0) -> Dat
             F.col(mapping.attribute).cast("string").alias("attribute_name"),
             _tagged(df, mapping.value, mapping.value_kind).alias("record_value"),
         )
-    return long.where(value_is_present("record_value")).select(*LONG_COLUMNS)
+    return long.where(value_is_present("record_value")).select(*LONG_COLUMNS, *extra)
 
 
 @dataclass(frozen=True)

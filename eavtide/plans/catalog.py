@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavtide.plans import analytics, files, ingest, jobs, stored, streams
+from eavtide.plans import analytics, files, ingest, jobs, mending, stored, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,6 +70,9 @@ JOBS: dict[str, Job] = {
     "upsert_jobs_into_dataset": jobs.upsert_jobs_into_dataset,
     "transform_run_status": jobs.transform_run_status,
     "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
+    "salvage_jobs": mending.salvage_jobs,
+    "mend_stored_dataset": mending.mend_stored_dataset,
+    "build_dataset_from_sources": mending.build_dataset_from_sources,
     "reshape_wide_source": ingest.reshape_wide_source,
     "reshape_long_source": ingest.reshape_long_source,
     "source_key_conflicts": ingest.source_key_conflicts,
@@ -141,6 +144,9 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_jobs_into_dataset": jobs.UPSERT_JOBS_INTO_DATASET_SQL,
     "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
     "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
+    "salvage_jobs": mending.SALVAGE_JOBS_SQL,
+    "mend_stored_dataset": mending.MEND_STORED_DATASET_SQL,
+    "build_dataset_from_sources": mending.BUILD_DATASET_FROM_SOURCES_SQL,
     "reshape_wide_source": ingest.RESHAPE_WIDE_SOURCE_SQL,
     "reshape_long_source": ingest.RESHAPE_LONG_SOURCE_SQL,
     "source_key_conflicts": ingest.SOURCE_KEY_CONFLICTS_SQL,

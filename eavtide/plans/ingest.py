@@ -179,17 +179,20 @@ def validate_and_write(
 
 def reshape_sources(spark: SparkSession, data_dir: str, long: DataFrame | None = None) -> reshape.ReshapedTables:
     """Site readings (source 0) and the sensor feed (source 1) as one set of reshaped tables."""
-    sites = read_table(spark, data_dir, "site_readings")
     if long is None:
         long = long_rows(spark, data_dir)
-    descriptions = sites.select(
+    return reshape.build_tables(long, site_descriptions(spark, data_dir))
+
+
+def site_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes of all site readings, as descriptions of their entities."""
+    return read_table(spark, data_dir, "site_readings").select(
         F.lit(0).cast("int").alias("_source"),
         F.lit(0).cast("long").alias("_part"),
         F.col("reading_id").cast("long").alias("_row"),
         F.col("site_name").alias("entity_name"),
         F.col("site_note").alias("entity_description"),
     )
-    return reshape.build_tables(long, descriptions)
 
 
 def long_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def _null_value_sql(v: str = "record_value") -> str:
 
 
 def _canon_sql(x: str) -> str:
-    h = f"replace(regexp_replace(regexp_replace({x}, '^(urn:)?(uuid:)?', ''), '^[{{}}]+|[{{}}]+$', '', 'g'), '-', '')"
+    bare = f"replace(replace({x}, 'urn:', ''), 'uuid:', '')"
+    h = f"replace(regexp_replace({bare}, '^[{{}}]+|[{{}}]+$', '', 'g'), '-', '')"
     return (
         f"CASE WHEN regexp_full_match({h}, '[0-9a-fA-F]{{32}}') THEN lower(substr({h}, 1, 8) || '-' || substr({h}, 9, 4)"
         f" || '-' || substr({h}, 13, 4) || '-' || substr({h}, 17, 4) || '-' || substr({h}, 21, 12)) END"
