@@ -56,6 +56,7 @@ CHECKS: tuple[tuple[int, str, str], ...] = (
     (4, "unused_attribute", WARNING),
 )
 CHECK_ORDER = {name: i for i, (_, name, _) in enumerate(CHECKS)}
+REFERENCE_STEP = 4
 RECORD_KEY = ("datetime", "entity_uuid", "attribute_uuid")
 ENTITY_CHECKS = ("entity_uuid_null", "entity_name_null", "entity_uuid_invalid")
 ATTRIBUTE_CHECKS = ("attribute_uuid_null", "attribute_name_null", "attribute_uuid_invalid")

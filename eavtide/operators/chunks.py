@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavtide.workspace import checkpointed
@@ -82,13 +82,16 @@ def run_status(chunk_log: DataFrame) -> DataFrame:
     """
     log = distinct_log(chunk_log)
     ok = F.col("status") == "succeeded"
+    # A source's lines may differ in their total; the greatest counts for all of them.
+    greatest = F.max("chunks_total").over(Window.partitionBy("job_id", "source_index"))
     per_source = (
-        log.groupBy("job_id", "source_index")
+        log.withColumn("_greatest", greatest)
+        .groupBy("job_id", "source_index")
         .agg(
             F.max("chunks_total").alias("total"),
             F.count_distinct(F.when(ok, F.col("chunk_no"))).alias("ok_chunks"),
             F.count_distinct(
-                F.when(ok & (F.col("chunk_no") >= 0) & (F.col("chunk_no") < F.col("chunks_total")), F.col("chunk_no"))
+                F.when(ok & (F.col("chunk_no") >= 0) & (F.col("chunk_no") < F.col("_greatest")), F.col("chunk_no"))
             ).alias("ok_in_range"),
             F.count_distinct(F.when(F.col("status") == "failed", F.struct("chunk_no", "attempt"))).alias("failed"),
             F.max("logged_at").alias("last"),
@@ -144,3 +147,43 @@ def chunks_to_resume(chunk_log: DataFrame) -> DataFrame:
         F.col("chunk_no").cast("int").alias("chunk_no"),
         F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
     )
+
+
+CHUNK_KEY = ("job_id", "source_index", "chunk_no")
+
+
+def audit_deliveries(chunk_log: DataFrame, entity: DataFrame, attribute: DataFrame, record: DataFrame) -> DataFrame:
+    """Every chunk that was logged or sent rows, with its rows per table and what became of it.
+
+    The state is the first that applies: ``unlogged`` (rows but no success in
+    the log), ``failed`` (neither), ``lost`` (a success, but a table without
+    rows), ``repeated`` (records equal in every column, nulls and NaNs included) and
+    ``delivered``. Counts of all tables are stacked and added up, so no table
+    needs a partner in another.
+    """
+    counted = ("entity_rows", "attribute_rows", "record_rows", "repeated_records", "successes")
+
+    def counts(rows: DataFrame, **sums: Column) -> DataFrame:
+        zero = F.lit(0).cast("long")
+        return rows.groupBy(*CHUNK_KEY).agg(*[sums.get(name, F.max(zero)).cast("long").alias(name) for name in counted])
+
+    copies = record.groupBy(*record.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    parts = [
+        counts(chunk_log, successes=F.count_if(F.col("status") == "succeeded")),
+        counts(entity, entity_rows=F.count(F.lit(1))),
+        counts(attribute, attribute_rows=F.count(F.lit(1))),
+        counts(copies, record_rows=F.sum("_copies"), repeated_records=F.sum(F.col("_copies") - 1)),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    found = stacked.groupBy(*CHUNK_KEY).agg(*[F.sum(name).alias(name) for name in counted])
+    tables = [F.col(name) for name in counted[:3]]
+    state = (
+        F.when((F.col("successes") == 0) & (F.greatest(*tables) > 0), "unlogged")
+        .when(F.col("successes") == 0, "failed")
+        .when(F.least(*tables) == 0, "lost")
+        .when(F.col("repeated_records") > 0, "repeated")
+        .otherwise("delivered")
+    )
+    return found.withColumn("state", state).drop("successes")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eavtide.functions.values import flatten_value
-from eavtide.operators import series
+from eavtide.operators import series, signals
 from eavtide.plans.stored import FLAT_VALUE_SQL, load_dataset
 from eavtide.sources.tables import read_stored, read_table
 
@@ -221,3 +221,31 @@ FROM u GROUP BY device, metric HAVING count(*) >= 2"""
 def unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor metrics that a device reports in two or more units, with the rows per unit."""
     return series.unit_conflicts(read_table(spark, data_dir, "sensor_feed"))
+
+
+_NUMBERS_SQL = """(SELECT *, CASE record_value.kind WHEN 'float' THEN record_value.f WHEN 'int' THEN CAST(record_value.i AS DOUBLE) END AS value
+  FROM ds_record) WHERE isfinite(value)"""
+
+VALUE_JUMPS_SQL = f"""WITH v AS (SELECT * FROM {_NUMBERS_SQL}),
+s AS (SELECT entity_uuid, attribute_uuid, datetime, value, lag(datetime) OVER w AS previous_datetime, lag(value) OVER w AS previous_value,
+    value - lag(value) OVER w AS change, stddev_pop(value) OVER (PARTITION BY entity_uuid, attribute_uuid) AS spread
+  FROM v WINDOW w AS (PARTITION BY entity_uuid, attribute_uuid ORDER BY datetime))
+SELECT * FROM s WHERE abs(change) > 3 * spread"""
+
+
+def value_jumps(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Likely sensor faults: neighbouring values further apart than three standard deviations of their series."""
+    return signals.value_jumps(read_stored(spark, data_dir).record, threshold)
+
+
+ATTRIBUTE_CORRELATIONS_SQL = f"""WITH d AS (SELECT entity_uuid, attribute_uuid, substr(datetime, 1, 10) AS day, avg(value) AS m
+  FROM {_NUMBERS_SQL} AND length(datetime) >= 10 GROUP BY ALL)
+SELECT a.attribute_uuid AS attribute_a, b.attribute_uuid AS attribute_b, count(*) AS shared_days,
+  CASE WHEN max(a.m) - min(a.m) > 1e-12 * max(abs(a.m)) AND max(b.m) - min(b.m) > 1e-12 * max(abs(b.m)) THEN corr(a.m, b.m) END AS correlation
+FROM d a JOIN d b ON a.entity_uuid = b.entity_uuid AND a.day = b.day AND a.attribute_uuid < b.attribute_uuid
+GROUP BY a.attribute_uuid, b.attribute_uuid HAVING count(*) >= 2"""
+
+
+def attribute_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily means of every two numeric attributes move together."""
+    return signals.attribute_correlations(read_stored(spark, data_dir).record)

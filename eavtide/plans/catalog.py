@@ -49,6 +49,8 @@ JOBS: dict[str, Job] = {
     "dimension_collisions": analytics.dimension_collisions,
     "reading_gaps": analytics.reading_gaps,
     "unit_conflicts": analytics.unit_conflicts,
+    "value_jumps": analytics.value_jumps,
+    "attribute_correlations": analytics.attribute_correlations,
     "check_entity_not_null": jobs.check_entity_not_null,
     "check_attribute_not_null": jobs.check_attribute_not_null,
     "check_record_keys_not_null": jobs.check_record_keys_not_null,
@@ -70,6 +72,7 @@ JOBS: dict[str, Job] = {
     "upsert_jobs_into_dataset": jobs.upsert_jobs_into_dataset,
     "transform_run_status": jobs.transform_run_status,
     "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
+    "audit_chunk_deliveries": jobs.audit_chunk_deliveries,
     "salvage_jobs": mending.salvage_jobs,
     "mend_stored_dataset": mending.mend_stored_dataset,
     "build_dataset_from_sources": mending.build_dataset_from_sources,
@@ -123,6 +126,8 @@ REFERENCE_SQL: dict[str, str] = {
     "dimension_collisions": analytics.DIMENSION_COLLISIONS_SQL,
     "reading_gaps": analytics.READING_GAPS_SQL,
     "unit_conflicts": analytics.UNIT_CONFLICTS_SQL,
+    "value_jumps": analytics.VALUE_JUMPS_SQL,
+    "attribute_correlations": analytics.ATTRIBUTE_CORRELATIONS_SQL,
     "check_entity_not_null": jobs.CHECK_ENTITY_NOT_NULL_SQL,
     "check_attribute_not_null": jobs.CHECK_ATTRIBUTE_NOT_NULL_SQL,
     "check_record_keys_not_null": jobs.CHECK_RECORD_KEYS_NOT_NULL_SQL,
@@ -144,6 +149,7 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_jobs_into_dataset": jobs.UPSERT_JOBS_INTO_DATASET_SQL,
     "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
     "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
+    "audit_chunk_deliveries": jobs.AUDIT_CHUNK_DELIVERIES_SQL,
     "salvage_jobs": mending.SALVAGE_JOBS_SQL,
     "mend_stored_dataset": mending.MEND_STORED_DATASET_SQL,
     "build_dataset_from_sources": mending.BUILD_DATASET_FROM_SOURCES_SQL,

@@ -380,8 +380,12 @@ UNION ALL SELECT job_id, 'unused_entity', uuid, 'error' FROM (SELECT * FROM ge E
 UNION ALL SELECT job_id, 'unused_attribute', uuid, 'warning' FROM (SELECT * FROM ga EXCEPT SELECT * FROM gra)"""
 
 
-def validate_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referential-integrity violations per job and distinct canonical uuid, among jobs whose tables validate."""
+def validate_references(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Referential-integrity violations per job and distinct canonical uuid, among jobs whose tables validate.
+
+    ``dest/job_status`` says of each of these jobs whether it passed or failed, with its first failing check.
+    """
+    dest = dest or run_folder(spark, "validate-references")
     o = read_job_outputs(spark, data_dir)
     result = checks.check_jobs(o.entity, o.attribute, o.record)
     table_checks = [*checks.ENTITY_CHECKS, *checks.ATTRIBUTE_CHECKS, *checks.RECORD_CHECKS]
@@ -391,6 +395,8 @@ def validate_references(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = checks.passing(result.records, failed).select(
         "job_id", F.col("_ce").alias("entity_uuid"), F.col("_ca").alias("attribute_uuid")
     )
+    counted = checks.passing(result.counts, failed).where(F.col("step") == checks.REFERENCE_STEP)
+    _written(checks.job_status(counted), dest, "job_status")
     return checks.reference_violations(ents, atts, recs)
 
 
@@ -444,9 +450,10 @@ _MODE_SQL = """(SELECT {col} FROM log m WHERE {cond} AND {col} IS NOT NULL GROUP
     ORDER BY count(*) DESC, {col} LIMIT 1)"""
 
 TRANSFORM_RUN_STATUS_SQL = f"""WITH log AS (SELECT DISTINCT * FROM chunk_log),
+lines AS (SELECT * REPLACE (max(chunks_total) OVER (PARTITION BY job_id, source_index) AS chunks_total) FROM log),
 src AS (SELECT job_id, source_index, max(chunks_total) AS total,
    count(DISTINCT chunk_no) FILTER (WHERE status = 'succeeded' AND chunk_no BETWEEN 0 AND chunks_total - 1) AS ok_in_range
-   FROM log GROUP BY job_id, source_index),
+   FROM lines GROUP BY job_id, source_index),
 js AS (SELECT job_id, count(*) AS sources, min(source_index) AS lo, max(source_index) AS hi,
    bool_and(ok_in_range = total) AS all_done FROM src GROUP BY job_id),
 agg AS (SELECT job_id,
@@ -482,6 +489,26 @@ def resume_interrupted_transforms(spark: SparkSession, data_dir: str) -> DataFra
     return chunks.chunks_to_resume(read_table(spark, data_dir, "chunk_log"))
 
 
+_CHUNK = "job_id, source_index, chunk_no"
+AUDIT_CHUNK_DELIVERIES_SQL = f"""WITH e AS (SELECT {_CHUNK}, count(*) AS n FROM entity_out GROUP BY ALL),
+a AS (SELECT {_CHUNK}, count(*) AS n FROM attribute_out GROUP BY ALL),
+r AS (SELECT {_CHUNK}, CAST(sum(n) AS BIGINT) AS n, CAST(sum(n - 1) AS BIGINT) AS repeats FROM
+  (SELECT *, count(*) AS n FROM record_out GROUP BY ALL) GROUP BY {_CHUNK}),
+l AS (SELECT {_CHUNK}, bool_or(status = 'succeeded') AS ok FROM chunk_log GROUP BY ALL),
+c AS (SELECT {_CHUNK}, coalesce(e.n, 0) AS entity_rows, coalesce(a.n, 0) AS attribute_rows, coalesce(r.n, 0) AS record_rows,
+    coalesce(r.repeats, 0) AS repeated_records, coalesce(l.ok, false) AS ok
+  FROM l FULL JOIN e USING ({_CHUNK}) FULL JOIN a USING ({_CHUNK}) FULL JOIN r USING ({_CHUNK}))
+SELECT * EXCLUDE (ok), CASE WHEN NOT ok AND entity_rows + attribute_rows + record_rows > 0 THEN 'unlogged' WHEN NOT ok THEN 'failed'
+  WHEN entity_rows = 0 OR attribute_rows = 0 OR record_rows = 0 THEN 'lost' WHEN repeated_records > 0 THEN 'repeated' ELSE 'delivered' END AS state
+FROM c"""
+
+
+def audit_chunk_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the upload log with the output that arrived, chunk by chunk."""
+    o = read_job_outputs(spark, data_dir)
+    return chunks.audit_deliveries(read_table(spark, data_dir, "chunk_log"), o.entity, o.attribute, o.record)
+
+
 # ---- entity spellings ------------------------------------------------------------------------
 
 
