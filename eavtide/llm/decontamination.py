@@ -16,15 +16,19 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavtide.llm.words import folded_words
+from eavtide.llm.storage import columns_of
+from eavtide.llm.words import folded_words, in_portions
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
+#: Texts that a worker holds as Python objects at a time.
+PORTION_BYTES = 1 << 18
 
 
 def item_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -54,7 +58,7 @@ def word_frequencies(texts: DataFrame, wanted: frozenset[bytes]) -> dict[bytes,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in chain.from_iterable(in_portions(batch.column(0))):
                 counts.update(filter(known.value.__contains__, folded_words(text)))
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
@@ -80,19 +84,20 @@ def _finder(index):
 
     @F.arrow_udf("struct<n_words:long,places:array<int>,items:array<string>>")
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts.to_pylist():
-            words = folded_words(text)
-            places, items = set(), set()
-            for at in [i for i, word in enumerate(words) if word in index.value]:
-                for place, window, ids in index.value[words[at]]:
-                    start = at - place
-                    if start >= 0 and words[start : start + len(window)] == window:
-                        places.update(range(start, start + len(window)))
-                        items.update(ids)
-            found.append({"n_words": len(words), "places": sorted(places), "items": sorted(items)})
         kind = pa.struct([("n_words", pa.int64()), ("places", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
-        return pa.array(found, kind)
+        portions = in_portions(texts, PORTION_BYTES)
+        return pa.concat_arrays([pa.array([], kind), *(pa.array(map(hits, portion), kind) for portion in portions)])
+
+    def hits(text: bytes | None) -> dict:
+        words = folded_words(text)
+        places, items = set(), set()
+        for at in [i for i, word in enumerate(words) if word in index.value]:
+            for place, window, ids in index.value[words[at]]:
+                start = at - place
+                if start >= 0 and words[start : start + len(window)] == window:
+                    places.update(range(start, start + len(window)))
+                    items.update(ids)
+        return {"n_words": len(words), "places": sorted(places), "items": sorted(items)}
 
     return find
 
@@ -126,14 +131,8 @@ def with_benchmark_hits(
         F.size(F.array_distinct(F.flatten(F.col("_found.places")))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.col("_found.items")))).alias("items"),
     )
-    kept = [F.col(f"_row.{_quoted(c)}") for c in docs.columns if c != name]
-    return docs.select(F.struct(*[F.col(_quoted(c)) for c in docs.columns]).alias("_row"), found.alias("_found")).select(
-        *kept, merged.alias(name)
-    )
-
-
-def _quoted(column: str) -> str:
-    return f"`{column.replace('`', '``')}`"
+    rows = docs.select(F.struct(*columns_of(docs, name)).alias("_row"), found.alias("_found"))
+    return rows.select("_row.*", merged.alias(name))
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:

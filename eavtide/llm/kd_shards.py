@@ -17,7 +17,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavtide.llm.storage import stored
+from eavtide.llm.storage import columns_of, stored
 
 _STEPS = 1 << 13
 _DIMENSIONS = ("length", "lang", "source")
@@ -160,6 +160,5 @@ def shard_documents(docs: DataFrame, shards: int | None = 8, target_bytes: int |
 def with_shards(docs: DataFrame, shards: int | None = 8, target_bytes: int | None = None) -> DataFrame:
     """The rows of ``docs`` with their columns and the ``shard`` each belongs to; a column of that name is replaced."""
     leaves = _tree(stored(_metadata(docs), "shard-rows"), shards, target_bytes)
-    kept = [c for c in docs.columns if c != "shard"]
-    rows = docs.select(F.struct(*kept).alias("_row"), _text_key(F.col("text")).alias("text_key"), "doc_id")
+    rows = docs.select(F.struct(*columns_of(docs, "shard")).alias("_row"), _text_key(F.col("text")).alias("text_key"), "doc_id")
     return _placed(rows, leaves).select("_row.*", "shard")

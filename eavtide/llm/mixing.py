@@ -17,11 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eavtide.llm.storage import stored
+from eavtide.llm.storage import columns_of, stored
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
+#: Rows that a source may get beyond those in the order of its draw.
+TOP_UPS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -68,13 +70,13 @@ def _source_key(source: Column) -> Column:
 
 
 def _copy_limits(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per ``key`` which rows are taken once more than ``whole`` times: ``draw < below`` and ``draw = also``.
+    """Per ``key`` which rows are taken once more than ``whole`` times: ``draw < below``, and each ``draw`` in ``also``.
 
     Rows are taken in order of their draw while they fit into the part of the
     target that whole passes leave. The order is cut into slices: their sums
     show the one in which the target ends, and only its rows are summed one by
-    one, so a huge source is not gathered in one task. One further row, whose
-    size comes closest to what is still missing, tops the source up.
+    one, so a huge source is not gathered in one task. A few further rows, each
+    the one whose size comes closest to what is still missing, top the source up.
     """
     sliced = rows.withColumn("slice", F.shiftright("draw", 50))
     earlier = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -98,15 +100,19 @@ def _copy_limits(rows: DataFrame, plan: DataFrame) -> DataFrame:
         ),
         "mix-limits",
     )
-    off = F.abs(F.col("gap") - F.col("size"))
-    also = (
-        rows.join(cut, "key")
-        .where((F.col("draw") >= F.col("below")) & (off < F.col("gap")))
-        .groupBy("key")
-        .agg(F.min(F.struct(off.alias("off"), F.col("draw"))).alias("best"))
-        .select("key", F.col("best.draw").alias("also"))
-    )
-    return cut.select("key", "below").join(also, "key", "left")
+    limits = cut.withColumn("also", F.array().cast("array<long>"))
+    for _ in range(TOP_UPS):
+        off = F.abs(F.col("gap") - F.col("size"))
+        left = (F.col("draw") >= F.col("below")) & ~F.array_contains("also", F.col("draw")) & (off < F.abs("gap"))
+        best = rows.join(limits, "key").where(left).groupBy("key").agg(F.min(F.struct(off.alias("off"), "draw", "size")).alias("best"))
+        limits = stored(
+            limits.join(best, "key", "left").select(
+                "key", "below", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+                F.array_compact(F.array_append("also", F.col("best.draw"))).alias("also"),
+            ),
+            "mix-limits",
+        )
+    return limits.drop("gap")
 
 
 def with_copies(
@@ -115,18 +121,20 @@ def with_copies(
     total_share: float = TOTAL_SHARE,
     max_epochs: float = MAX_EPOCHS,
     seed: int = 11,
+    name: str = "mix",
 ) -> DataFrame:
-    """Add the struct ``mix`` to every row: ``size``, ``source_size``, ``target`` and ``copies``.
+    """Add the struct ``name`` to every row: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``copies`` says how often the mix holds the row: 0 up to ``max_epochs``
     rounded up. Null and empty texts have size 0 and are copied with the whole
     passes only. A null source is a source of its own. Repeated rows are taken
-    or left together. A column named ``mix`` is replaced, all others stay.
+    or left together. Sources without words have a target of 0. ``name`` replaces a
+    column of the same name; all others stay.
     """
     size = word_count(F.col("text"))
     rows = stored(docs.select("source", size.alias("size"), _draw(seed).alias("draw")), "mix-rows")
     filled = water_fill(weigh_sources(rows, weights), total_share, max_epochs)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "size")), F.lit(0))
     plan = stored(
         filled.select(
             _source_key(F.col("source")).alias("key"),
@@ -139,21 +147,20 @@ def with_copies(
     )
     keyed = rows.where(F.col("size") > 0).select(_source_key(F.col("source")).alias("key"), "size", "draw")
     limits = stored(plan.join(_copy_limits(keyed, plan), "key", "left").withColumnRenamed("key", "_key"), "mix-copies")
-    once_more = (size > 0) & ((F.col("_draw") < F.col("below")) | F.coalesce(F.col("_draw") == F.col("also"), F.lit(False)))
+    once_more = (size > 0) & ((F.col("_draw") < F.col("below")) | F.coalesce(F.array_contains("also", F.col("_draw")), F.lit(False)))
     mix = F.struct(
         size.alias("size"),
         F.col("source_size"),
         F.col("target"),
         (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("long")).alias("copies"),
     )
-    kept = [c for c in docs.columns if c != "mix"]
-    row = docs.select(F.struct(*kept).alias("_row"), _source_key(F.col("source")).alias("_key"), _draw(seed).alias("_draw"), "text")
-    return row.join(limits, "_key").select("_row.*", mix.alias("mix"))
+    row = docs.select(F.struct(*columns_of(docs, name)).alias("_row"), _source_key(F.col("source")).alias("_key"), _draw(seed).alias("_draw"), "text")
+    return row.join(limits, "_key").select("_row.*", mix.alias(name))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``with_copies`` says, with its columns unchanged."""
-    counted = with_copies(docs, **settings)
-    return counted.where(F.col("mix.copies") > 0).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias("_copy")
-    ).drop("_copy")
+    name = "_copies_in_mix"
+    copies = F.col(f"{name}.copies")
+    counted = with_copies(docs, **settings, name=name).where(copies > 0)
+    return counted.withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop(name)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eavtide.llm.storage import stored
+from eavtide.llm.storage import columns_of, stored
 from eavtide.llm.words import folded_words, in_portions, window_hashes, word_hashes
 from eavtide.operators.components import connected_components
 
@@ -257,7 +257,7 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) ->
     """The rows of ``docs`` that stay, one per class, with their columns unchanged."""
     stay = near_duplicate_classes(docs, similarity).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
     rows = docs.select(
-        F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_doc"), _text_key(F.col("text"), F.col("doc_id")).alias("_key")
+        F.struct(*columns_of(docs)).alias("_row"), F.col("doc_id").alias("_doc"), _text_key(F.col("text"), F.col("doc_id")).alias("_key")
     )
     same = (F.col("_key") == F.col("_text")) & F.col("_doc").eqNullSafe(F.col("_id"))
     return rows.join(stay, same).dropDuplicates(["_key", "_doc"]).select("_row.*")

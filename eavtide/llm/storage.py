@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eavtide.workspace import run_folder
 
@@ -36,3 +37,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     with _shuffles_removed_after_use(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def columns_of(df: DataFrame, *but: str) -> list[Column]:
+    """All columns of ``df`` except those named in ``but``, whatever characters their names hold."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in df.columns if name not in but]
