@@ -50,9 +50,14 @@ def is_calendar_valid(c: Column | str) -> Column:
     return ok_month & ok_day & ok_hour & ok_minute & ok_second
 
 
-def render_datetime(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def render_datetime(c: Column | str, pattern: str | None = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Render a date or timestamp column as record datetime text at the given precision.
 
-    Timestamps without a zone render the same under any session time zone.
+    Without a pattern a timestamp shows its seconds and, where there is one, its
+    fraction, which the shape check then rejects. Timestamps without a zone
+    render the same under any session time zone.
     """
-    return F.date_format(_col(c), pattern)
+    if pattern is not None:
+        return F.date_format(_col(c), pattern)
+    fraction = F.date_format(_col(c), ".SSSSSS")
+    return F.concat(F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss"), F.when(fraction == ".000000", "").otherwise(F.rtrim(fraction, F.lit("0"))))

@@ -49,7 +49,8 @@ class SourceMapping:
     ``value`` (and optionally ``value_kind``). ``order`` is a column giving
     the source's row order, within ``part`` (a file or chunk number) where one
     is named; ``datetime_pattern`` renders date and timestamp
-    columns as text at the wanted precision.
+    columns as text at the wanted precision; without it dates show days and
+    timestamps all they hold.
     """
 
     entity: str
@@ -61,7 +62,7 @@ class SourceMapping:
     value_kind: str | None = None
     description: str | None = None
     part: str | None = None
-    datetime_pattern: str = "yyyy-MM-dd HH:mm:ss"
+    datetime_pattern: str | None = None
 
     def __post_init__(self):
         wide = bool(self.values)
@@ -70,9 +71,11 @@ class SourceMapping:
             raise ValueError("a mapping names either value columns (wide) or an attribute and a value column (long)")
 
 
-def datetime_text(df: DataFrame, column: str, pattern: str):
-    """A datetime column as text: dates and timestamps by the pattern, all else as written."""
+def datetime_text(df: DataFrame, column: str, pattern: str | None = None):
+    """A datetime column as text: dates and timestamps by the pattern or in full, all else as written."""
     dtype = df.schema[column].dataType
+    if isinstance(dtype, T.DateType) and pattern is None:
+        return F.col(column).cast("string")
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return render_datetime(column, pattern)
     return F.col(column).cast("string")

@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "validate_stored_dataset": ingest.validate_stored_dataset,
     "link_entity_spellings": jobs.link_entity_spellings,
     "scan_landing_files": files.scan_landing_files,
+    "profile_landing_files": files.profile_landing_files,
     "ingest_landing_files": files.ingest_landing_files,
     "export_dataset": files.export_dataset,
     "stream_ingest_sensor_feed": streams.stream_ingest_sensor_feed,

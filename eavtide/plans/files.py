@@ -10,7 +10,7 @@ from eavtide.operators import reshape
 from eavtide.operators.reshape import SourceMapping
 from eavtide.plans.ingest import validate_and_write
 from eavtide.sources.export import export_tables
-from eavtide.sources.landing import scan_landed_files
+from eavtide.sources.landing import profile_landed_files, scan_landed_files
 from eavtide.sources.tables import read_stored, read_table
 from eavtide.workspace import run_folder, staged
 
@@ -35,6 +35,16 @@ def scan_landing_files(spark: SparkSession, data_dir: str, dest: str | None = No
     return rows
 
 
+def profile_landing_files(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The columns and value kinds of every landed file, with those that differ between files marked.
+
+    Files that cannot be read are written with path and reason to ``dest/rejected``.
+    """
+    profiles, rejected = profile_landed_files(read_table(spark, data_dir, "source_files"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(dest or run_folder(spark, "profile-landing"), "rejected"))
+    return profiles
+
+
 def ingest_landing_files(
     spark: SparkSession, data_dir: str, dest: str | None = None, raise_on_error: bool = False
 ) -> DataFrame:

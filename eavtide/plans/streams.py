@@ -15,8 +15,9 @@ from eavtide.sources.tables import table_path
 from eavtide.streaming import jobs as streams
 from eavtide.workspace import run_folder
 
-STREAM_INGEST_SENSOR_FEED_SQL = f"""SELECT row_id AS event_id, datetime, entity_name, attribute_name, value_kind,
-  value_num, value_text FROM ({_FEED_LONG_SQL}) QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY datetime) = 1"""
+STREAM_INGEST_SENSOR_FEED_SQL = f"""WITH sensor_feed AS (SELECT * FROM main.sensor_feed WHERE value IS NOT NULL AND NOT isnan(value)
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, device, metric, ts, value) = 1)
+SELECT row_id AS event_id, datetime, entity_name, attribute_name, value_kind, value_num, value_text FROM ({_FEED_LONG_SQL})"""
 
 
 def stream_ingest_sensor_feed(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -14,11 +14,11 @@ import os
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eavtide.sources.landing import CSV_NULL_TOKENS, as_number, xlsx_cells
+from eavtide.sources.landing import NULL_TEXTS, as_number, xlsx_cells
 
 READERS = ("csv", "parquet", "json", "xlsx")
 
@@ -40,44 +40,44 @@ def _found(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def _column(name: str) -> Column:
+    """A column by its whole name, dots included."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def _infer_csv_types(df: DataFrame) -> DataFrame:
-    """Null tokens to null, then each column to bigint, double or boolean when every value converts."""
-    cleaned = df.select([F.when(~F.col(c).isin(*CSV_NULL_TOKENS), F.col(c)).alias(c) for c in df.columns])
-    probes = []
-    for c in cleaned.columns:
-        v = F.col(c)
-        probes += [
-            F.count(v).alias(f"{c}__n"),
-            F.count(v.try_cast("bigint")).alias(f"{c}__long"),
-            F.count(as_number(v)).alias(f"{c}__double"),
-            F.count(F.when(F.lower(v).isin("true", "false"), 1)).alias(f"{c}__bool"),
-        ]
-    stats = cleaned.agg(*probes).collect()[0] if cleaned.columns else None
+    """Null texts to null, then each column to bigint, double or boolean when every value converts."""
+    if not df.columns:
+        return df
+    cleaned = df.select([F.when(~_column(c).isin(*NULL_TEXTS), _column(c)).alias(c) for c in df.columns])
+    fits = {
+        "bigint": lambda v: v.try_cast("bigint"),
+        "double": lambda v: F.when(as_number(v).isNotNull(), v.try_cast("double")),
+        "boolean": lambda v: F.when(F.lower(v).isin("true", "false"), F.lower(v) == "true"),
+    }
+    counts = [F.struct(F.count(_column(c)), *[F.count(read(_column(c))) for read in fits.values()]) for c in cleaned.columns]
     out = []
-    for c in cleaned.columns:
-        n = stats[f"{c}__n"]
-        if n and stats[f"{c}__long"] == n:
-            out.append(F.col(c).try_cast("bigint").alias(c))
-        elif n and stats[f"{c}__double"] == n:
-            out.append(F.col(c).try_cast("double").alias(c))
-        elif n and stats[f"{c}__bool"] == n:
-            out.append((F.lower(F.col(c)) == "true").alias(c))
-        else:
-            out.append(F.col(c))
+    for name, (held, *converted) in zip(cleaned.columns, cleaned.agg(*counts).head(), strict=True):
+        reads = [read for read, n in zip(fits.values(), converted, strict=True) if held and n == held]
+        out.append(reads[0](_column(name)).alias(name) if reads else _column(name))
     return cleaned.select(out)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated with a header row and double-quote quoting; null tokens become null; dates stay text."""
-    raw = spark.read.option("header", True).option("quote", '"').option("escape", '"').csv(path)
-    return _infer_csv_types(raw)
+def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Comma-separated with a header row and double-quote quoting; null texts become null; dates stay text.
+
+    Quoted fields may hold line breaks, so a file is read by one task. Pass
+    ``line_breaks=False`` for large files without them, which are then split.
+    """
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", line_breaks)
+    return _infer_csv_types(reader.csv(path))
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
     """One JSON document per file: an array of rows, or columns as ``{column: {index: value}}``.
 
     Date-like column names (``date``, ``datetime``, ``modified``, ``*_at``,
-    ``*_time``, ``timestamp*``) are read as timestamps.
+    ``*_time``, ``timestamp*``) are read as timestamps if all their texts are.
     """
     docs = spark.read.option("wholetext", True).text(path).select(F.col("_metadata.file_path").alias("_file"), F.trim("value").alias("doc"))
     first = docs.select(F.substring("doc", 1, 1).alias("c")).distinct().collect()
@@ -89,15 +89,16 @@ def read_json(spark: SparkSession, path: str) -> DataFrame:
         df = _infer_csv_types(df)
     else:
         df = spark.read.option("multiLine", True).json(path)
-    out = []
-    for f in df.schema.fields:
-        low = f.name.lower()
-        date_like = low in _DATE_LIKE or low.endswith(_DATE_SUFFIXES) or low.startswith("timestamp")
-        if isinstance(f.dataType, T.StringType) and date_like:
-            out.append(F.to_timestamp(F.col(f.name)).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    return df.select(out)
+    dates = [
+        f.name for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+        and (f.name.lower() in _DATE_LIKE or f.name.lower().endswith(_DATE_SUFFIXES) or f.name.lower().startswith("timestamp"))
+    ]
+    if not dates:
+        return df
+    other = [F.count_if(_column(c).isNotNull() & F.try_to_timestamp(_column(c)).isNull()) for c in dates]
+    parsed = {c for c, n in zip(dates, df.agg(*other).head(), strict=True) if n == 0}
+    return df.select([F.try_to_timestamp(_column(c)).alias(c) if c in parsed else _column(c) for c in df.columns])
 
 
 def read_xlsx(spark: SparkSession, path: str) -> DataFrame:

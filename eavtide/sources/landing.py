@@ -18,15 +18,24 @@ import json
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eavtide.workspace import staged
+
 # Cell texts read as missing in CSV files.
 CSV_NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "null", "NaN", "None", "")
 
+# Cell texts that other programs write for missing values in CSV files and workbooks.
+NULL_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+    "n/a", "nan", "null",
+)
+
 # Wanted columns of landed site readings and their types.
 SITE_READING_COLUMNS = (
     ("site_name", "string"),
@@ -71,6 +80,7 @@ def xlsx_records(content: bytes) -> list[dict[str, str | None]]:
 
 
 _READERS = {"csv": csv_records, "json": json_records, "xlsx": xlsx_records}
+_MALFORMED = (ValueError, LookupError, AttributeError, TypeError, OverflowError, csv.Error, zipfile.BadZipFile, ElementTree.ParseError)
 
 
 # ---- XLSX -----------------------------------------------------------------------------
@@ -102,9 +112,49 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return sorted(n for n in names if n.startswith("xl/worksheets/sheet"))[0]
 
 
+# Numbers of the built-in cell formats that show a day, a time of day, or both.
+_DAY_FORMATS, _TIME_FORMATS, _MOMENT_FORMATS = range(14, 18), (18, 19, 20, 21, 45, 46, 47), (22,)
+
+
+def _shown_parts(number: int, code: str | None) -> str:
+    """Which of ``d`` (day) and ``t`` (time) a cell format shows; quoted text, colours and escaped characters do not count."""
+    if code is None:
+        return "d" * (number in (*_DAY_FORMATS, *_MOMENT_FORMATS)) + "t" * (number in (*_TIME_FORMATS, *_MOMENT_FORMATS))
+    elapsed = bool(re.search(r"\[(h+|m+|s+)\]", code, re.IGNORECASE))
+    letters = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.|_.|\*.|general', "", code.partition(";")[0], flags=re.IGNORECASE).lower()
+    return "d" * bool(re.search("[yd]|^m+$", letters)) + "t" * (elapsed or bool(re.search("[hs]", letters)))
+
+
+def _date_styles(z: zipfile.ZipFile) -> dict[int, str]:
+    """The parts of a date shown by each cell style that shows any."""
+    if "xl/styles.xml" not in z.namelist():
+        return {}
+    book = ElementTree.fromstring(z.read("xl/styles.xml"))
+    codes = {int(f.get("numFmtId")): f.get("formatCode") for f in book.findall("m:numFmts/m:numFmt", _NS)}
+    numbers = [int(style.get("numFmtId") or 0) for style in book.findall("m:cellXfs/m:xf", _NS)]
+    return {i: parts for i, n in enumerate(numbers) if (parts := _shown_parts(n, codes.get(n)))}
+
+
+def _serial_text(serial: str, parts: str, from_1904: bool) -> str:
+    """A date cell's number of days as text: a day, a moment to the second, or a time of day."""
+    days = float(serial)
+    # Workbooks count a 29 February 1900 that never was.
+    first = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30 if days >= 60 else 31)
+    moment = first + timedelta(seconds=round(days * 86_400))
+    return moment.strftime({"d": "%Y-%m-%d", "t": "%H:%M:%S"}.get(parts, "%Y-%m-%d %H:%M:%S"))
+
+
+def _counts_from_1904(z: zipfile.ZipFile) -> bool:
+    if "xl/workbook.xml" not in z.namelist():
+        return False
+    settings = ElementTree.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
 def xlsx_cells(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as text cells (booleans as true/false), in sheet order."""
+    """Rows of the first sheet as text cells, in sheet order: booleans as true/false, dates as their format shows them."""
     z = zipfile.ZipFile(io.BytesIO(content))
+    date_styles, from_1904 = _date_styles(z), _counts_from_1904(z)
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
@@ -124,6 +174,8 @@ def xlsx_cells(content: bytes) -> list[list[str | None]]:
                 text = shared[int(v.text)]
             elif kind == "b":
                 text = "true" if v.text == "1" else "false"
+            elif kind in (None, "n") and v.text and (parts := date_styles.get(int(c.get("s") or 0))):
+                text = _serial_text(v.text, parts, from_1904)
             else:
                 text = v.text
             cells[_column_index(c.get("r"))] = text
@@ -144,7 +196,7 @@ def _parsed(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         try:
             found = reader(bytes(content or b""))
             rows = found.items() if isinstance(found, dict) else enumerate(found)
-        except (ValueError, LookupError, AttributeError, TypeError, csv.Error, zipfile.BadZipFile, ElementTree.ParseError) as error:
+        except _MALFORMED as error:
             yield (f"malformed: {error}", None, {})
             return
         for index, row in rows:
@@ -199,3 +251,72 @@ def scan_landed_files(
     parsed = _parsed(files, [c for c, _ in columns])
     typed = parsed.where(F.col("reason").isNull()).select("file_id", "row_index", *[_typed(c, t) for c, t in columns])
     return typed, parsed.where(F.col("reason").isNotNull()).select("file_id", "path", "reason")
+
+
+# ---- profiles -------------------------------------------------------------------------------
+
+_NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+
+
+def file_columns(extension: str, content: bytes) -> dict[str, list[str | None]]:
+    """All columns of a file by lower-cased header, the first of equal ones, with their cells as text; null where missing."""
+    if extension == "json":
+        found = json_records(content)
+        names = dict.fromkeys(name for row in found.values() for name in row)
+        doc = json.loads(content.decode("utf-8-sig"))
+        names |= dict.fromkeys(name.lower() for name in doc) if isinstance(doc, dict) else {}
+        return {name: [row.get(name) for row in found.values()] for name in names}
+    if extension == "csv":
+        csv.field_size_limit(1 << 30)
+        table = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True) if row]
+    else:
+        table = xlsx_cells(content)
+    header = [(name or "").lower() for name in table[0]] if table else []
+    cells = [[None if cell in NULL_TEXTS else cell for cell in row] for row in table[1:]]
+    return {name: [row[i] if i < len(row) else None for row in cells] for i, name in reversed(list(enumerate(header)))}
+
+
+def cell_kind(cells: Sequence[str | None]) -> str | None:
+    """``bool``, ``number`` or ``text``, whichever fits all cells that have a value; null without one."""
+    held = [cell for cell in cells if cell is not None]
+    if not held:
+        return None
+    if all(cell.lower() in ("true", "false") for cell in held):
+        return "bool"
+    return "number" if all(map(_NUMBER.fullmatch, held)) else "text"
+
+
+def profile_landed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns of every landed file with their kinds, and the files that cannot be read.
+
+    Columns are not fixed beforehand. Returns ``file_id, column_name, rows,
+    nulls, kind, drifted`` and ``file_id, path, reason``. A column has drifted
+    if another file holds another kind under its name.
+    """
+
+    def columns(path: str | None, content: bytes | None) -> list[tuple]:
+        extension = (path or "").rpartition(".")[2].lower()
+        if extension not in _READERS:
+            return [("unsupported extension", None, None, None, None)]
+        try:
+            found = file_columns(extension, bytes(content or b""))
+        except _MALFORMED as error:
+            return [(f"malformed: {error}", None, None, None, None)]
+        return [(None, name, len(cells), cells.count(None), cell_kind(cells)) for name, cells in found.items()]
+
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, path, content in batch.itertuples(index=False):
+                rows = [(None if pd.isna(file_id) else int(file_id), path, *column) for column in columns(path, content)]
+                yield pd.DataFrame(rows, columns=["file_id", "path", "reason", "column_name", "rows", "nulls", "kind"], dtype=object)
+
+    schema = "file_id long, path string, reason string, column_name string, rows long, nulls long, kind string"
+    found = staged(files.select("file_id", "path", "content").mapInPandas(profile, schema), "file-profiles")
+    readable = found.where(F.col("reason").isNull()).drop("path", "reason")
+    kinds = readable.groupBy("column_name").agg(F.min("kind").alias("_least"), F.max("kind").alias("_greatest"))
+    drifted = F.coalesce((F.col("kind") != F.col("_least")) | (F.col("kind") != F.col("_greatest")), F.lit(False))
+    profiles = readable.join(kinds, "column_name").withColumn("drifted", drifted)
+    return (
+        profiles.select("file_id", "column_name", "rows", "nulls", "kind", "drifted"),
+        found.where(F.col("reason").isNotNull()).select("file_id", "path", "reason"),
+    )

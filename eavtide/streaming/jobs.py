@@ -5,9 +5,8 @@ restart resumes where the last committed micro-batch ended. Sinks written
 from ``foreachBatch`` get one folder per batch id, written once, so a batch
 replayed after a failure neither adds to nor deletes earlier output.
 
-State notes for large inputs: ``dropDuplicates`` on an id without a
-watermark keeps every id seen, because late deliveries are accepted however
-late; run such queries with the RocksDB state store provider
+State notes for large inputs: running counts keep a row of state for each
+key; run such queries with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so state lives on local
 disk rather than in executor memory.
 """
@@ -99,25 +98,37 @@ def feed_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def earliest_deliveries(feed: DataFrame) -> DataFrame:
+    """Of each event's deliveries with a value the one received first; ties go to the least device, metric, moment and value."""
+    rest = ["received_at", "device", "metric", "ts", "value"]
+    held = feed.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return held.groupBy("event_id").agg(F.min(F.struct(*rest)).alias("_first")).select("event_id", "_first.*")
+
+
 def start_feed_ingest(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Append each newly delivered event once to a Parquet record table; repeated event ids are dropped."""
+    """Append each event once to a Parquet record table, by its earliest delivery in the batch that first holds a value of it.
+
+    Events of earlier batches are left out by their ids, the only column read of what was written before.
+    """
+    write = _batch_writer(sink)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        events = earliest_deliveries(batch)
+        if batch_id and _committed(batch.sparkSession, os.path.join(sink, f"batch_id={batch_id - 1}")):
+            known = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") < batch_id).select("event_id")
+            events = events.join(known, "event_id", "left_anti")
+        write(feed_records(events), batch_id)
+
     events = stream_source(spark, source, max_files_per_trigger)
-    records = feed_records(events).dropDuplicates(["event_id"])
-    return (
-        records.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
+    return events.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def ingest_feed(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     sink = os.path.join(work, "records")
     run_until_caught_up(start_feed_ingest(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 # ---- landed files ingest ------------------------------------------------------------------------

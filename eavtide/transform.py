@@ -78,7 +78,7 @@ def _tagged_values(record: DataFrame) -> DataFrame:
     kind = record.schema["record_value"].dataType
     if not (isinstance(kind, StructType) and "kind" in kind.fieldNames()):
         record = record.withColumn("record_value", reshape.tag_value("record_value", kind))
-    return record.withColumn("datetime", reshape.datetime_text(record, "datetime", "yyyy-MM-dd HH:mm:ss"))
+    return record.withColumn("datetime", reshape.datetime_text(record, "datetime"))
 
 
 def validate_tables(
