@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from eavtide.workspace import run_folder
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Shuffle files go when a write ends, and Python workers get texts in batches of a few megabytes.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+_FRUGAL = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 
 @contextmanager
-def _shuffles_removed_after_use(spark: SparkSession):
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+def _frugal(spark: SparkSession):
+    before = {key: spark.conf.get(key, None) for key in _FRUGAL}
+    for key, value in _FRUGAL.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -34,7 +35,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    with _shuffles_removed_after_use(spark):
+    with _frugal(spark):
         df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
