@@ -16,34 +16,41 @@ from eavtide.llm.kd_shards import with_shards
 from eavtide.llm.mixing import mixed_documents
 from eavtide.llm.near_dedup import without_near_duplicates
 from eavtide.llm.quality_fm import GOOD_SCORE, train_quality_model, with_quality_score
-from eavtide.llm.storage import stored
+from eavtide.llm.storage import SMALL_BATCHES, stored
 from eavtide.sources.tables import read_table
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches for the rest of the session, so that workers which serve all stages stay small."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality machine does not reject."""
+    """Documents that the quality machine does not reject; null and empty texts are judged like others."""
+    small_batches(spark)
     labels = read_table(spark, data_dir, "labels")
     model = train_quality_model(docs, labels.where(~held_out(F.col("doc_id"))))
     return with_quality_score(docs, model, "_quality").where(F.col("_quality") >= GOOD_SCORE).drop("_quality")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of equal or nearly equal ones."""
+    """One document of every group of equal or nearly equal ones, the first by id; of repeated rows one."""
     return without_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none."""
     return without_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources come near their target weights."""
+    """Documents repeated or left out so that sources come near their target weights; null is a source too."""
     return mixed_documents(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with the shard that each belongs to."""
+    """The documents with the shard that each belongs to; equal texts share one."""
     return with_shards(docs, shards=8)
 
 
