@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "transform_run_status": jobs.transform_run_status,
     "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
     "audit_chunk_deliveries": jobs.audit_chunk_deliveries,
+    "job_outcomes": jobs.job_outcomes,
     "salvage_jobs": mending.salvage_jobs,
     "mend_stored_dataset": mending.mend_stored_dataset,
     "build_dataset_from_sources": mending.build_dataset_from_sources,
@@ -150,6 +151,7 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_jobs_into_dataset": jobs.UPSERT_JOBS_INTO_DATASET_SQL,
     "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
     "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
+    "job_outcomes": jobs.JOB_OUTCOMES_SQL,
     "audit_chunk_deliveries": jobs.AUDIT_CHUNK_DELIVERIES_SQL,
     "salvage_jobs": mending.SALVAGE_JOBS_SQL,
     "mend_stored_dataset": mending.MEND_STORED_DATASET_SQL,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavtide.functions.uuids import canonical_uuid
@@ -277,6 +277,13 @@ def validate_job_outputs(spark: SparkSession, data_dir: str, dest: str | None =
     return counts
 
 
+def _colliding_names(attributes: DataFrame) -> DataFrame:
+    """Attribute names of a job that become equal in lower case, with their spellings."""
+    folded = attributes.groupBy("job_id", F.lower("attribute_name").alias("attribute_name"))
+    spellings = folded.agg(F.sort_array(F.collect_set(attributes["attribute_name"])).alias("spellings"))
+    return spellings.where(F.size("spellings") > 1)
+
+
 def _validated_dimension(rows: DataFrame, prefix: str, dest: str, fold_names: bool) -> DataFrame:
     """Cleaned rows of passing jobs; reports of failed jobs, dropped repeats and colliding names go to ``dest``."""
     uid, given = f"{prefix}_uuid", f"{prefix}_name"
@@ -286,8 +293,7 @@ def _validated_dimension(rows: DataFrame, prefix: str, dest: str, fold_names: bo
     repeats = dedup.dropped_by_sequential_dedup(rows, uid, given)
     _written(repeats.select("job_id", *POSITION, uid, given, "reason"), dest, "repeats")
     if fold_names:
-        spellings = survivors.groupBy("job_id", name.alias(given)).agg(F.sort_array(F.collect_set(given)).alias("spellings"))
-        _written(spellings.where(F.size("spellings") > 1), dest, "name_collisions")
+        _written(_colliding_names(survivors), dest, "name_collisions")
     return checks.passing(survivors, failed).select(
         "job_id",
         F.col("_cuuid").alias(uid),
@@ -489,6 +495,52 @@ def resume_interrupted_transforms(spark: SparkSession, data_dir: str) -> DataFra
     return chunks.chunks_to_resume(read_table(spark, data_dir, "chunk_log"))
 
 
+JOB_OUTCOMES_SQL = f"""WITH {_JOB_CTES}, status AS ({TRANSFORM_RUN_STATUS_SQL}),
+found AS (SELECT job_id, count(*) AS tables FROM (SELECT DISTINCT job_id, 'e' FROM entity_out UNION ALL
+  SELECT DISTINCT job_id, 'a' FROM attribute_out UNION ALL SELECT DISTINCT job_id, 'r' FROM record_out) GROUP BY job_id),
+checked AS (SELECT job_id, arg_min(chk, list_position({[name for _, name, _ in checks.CHECKS]}, chk)) FILTER (severity = 'error' AND violations > 0) AS chk,
+  CAST(sum(violations) FILTER (chk IN ('entity_uuid_repeat', 'entity_name_repeat')) AS BIGINT) AS e,
+  CAST(sum(violations) FILTER (chk IN ('attribute_uuid_repeat', 'attribute_name_repeat')) AS BIGINT) AS a FROM report GROUP BY job_id),
+every AS (SELECT job_id, CASE WHEN coalesce(tables, 0) < 3 THEN 'missing_table' ELSE chk END AS first_error, coalesce(e, 0) AS e, coalesce(a, 0) AS a
+  FROM (SELECT job_id FROM jobs UNION SELECT job_id FROM chunk_log) LEFT JOIN found USING (job_id) LEFT JOIN checked USING (job_id))
+SELECT job_id, CASE WHEN state IS DISTINCT FROM 'complete' THEN 'incomplete' WHEN first_error IS NULL THEN 'passed' ELSE 'failed' END AS outcome,
+  first_error, e AS entities_dropped, a AS attributes_dropped FROM every LEFT JOIN status USING (job_id)"""
+
+
+def job_outcomes(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Whether every transform job passed, failed or is incomplete, with its first error and the rows dropped as repeats.
+
+    Written to ``dest/outcomes``; ``dest/dropped_entity`` and ``dest/dropped_attribute`` list these rows,
+    ``dest/name_collisions`` attribute names that become equal in lower case.
+    """
+    dest = dest or run_folder(spark, "job-outcomes")
+    o = read_job_outputs(spark, data_dir)
+    result = checks.check_jobs(o.entity, o.attribute, o.record)
+    for prefix, rows in (("entity", o.entity), ("attribute", o.attribute)):
+        _written(dedup.dropped_by_sequential_dedup(rows, f"{prefix}_uuid", f"{prefix}_name"), dest, f"dropped_{prefix}")
+    _written(_colliding_names(result.attributes), dest, "name_collisions")
+    run = chunks.run_status(read_table(spark, data_dir, "chunk_log")).select("job_id", "state")
+    present = [rows.select("job_id", F.lit(1).alias("tables")).distinct() for rows in (o.entity, o.attribute, o.record)]
+    tables = present[0].union(present[1]).union(present[2]).union(run.select("job_id", F.lit(0))).groupBy("job_id").agg(F.sum("tables").alias("tables"))
+
+    def dropped(prefix: str) -> Column:
+        repeats = F.col("check").isin(f"{prefix}_uuid_repeat", f"{prefix}_name_repeat")
+        return F.sum(F.when(repeats, F.col("violations")).otherwise(0)).alias(prefix)
+
+    repeats = result.counts.groupBy("job_id").agg(dropped("entity"), dropped("attribute"))
+    judged = tables.join(checks.job_status(result.counts), "job_id", "left").join(repeats, "job_id", "left").join(run, "job_id", "left")
+    error = F.when(F.col("tables") < 3, "missing_table").otherwise(F.col("first_check"))
+    complete = F.coalesce(F.col("state") == "complete", F.lit(False))
+    outcomes = judged.select(
+        "job_id",
+        F.when(~complete, "incomplete").when(error.isNull(), "passed").otherwise("failed").alias("outcome"),
+        error.alias("first_error"),
+        F.coalesce("entity", F.lit(0)).alias("entities_dropped"),
+        F.coalesce("attribute", F.lit(0)).alias("attributes_dropped"),
+    )
+    return _written(outcomes, dest, "outcomes")
+
+
 _CHUNK = "job_id, source_index, chunk_no"
 AUDIT_CHUNK_DELIVERIES_SQL = f"""WITH e AS (SELECT {_CHUNK}, count(*) AS n FROM entity_out GROUP BY ALL),
 a AS (SELECT {_CHUNK}, count(*) AS n FROM attribute_out GROUP BY ALL),

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eavtide.functions.values import flatten_value, value_is_present
 from eavtide.operators import checks, reshape
 from eavtide.operators.lookup import Dataset
 from eavtide.operators.reshape import SourceMapping
 from eavtide.sources.files import Source
-from eavtide.workspace import checkpointed
+from eavtide.workspace import checkpointed, run_folder
 
 REQUIRED = {
     "entity": ("entity_uuid", "entity_name", "entity_description"),
@@ -128,6 +129,30 @@ def validate_tables(
     return ValidatedTables(report, Dataset(ent, att, rec, order="_ord"))
 
 
+def judge_records(record: DataFrame, dest: str | None = None) -> DataFrame:
+    """Records of a table built elsewhere as dataset records, each with its ``error``.
+
+    ``datetime`` may be a date, a timestamp or text, ``record_value`` any plain
+    type; further columns stay in front. Rows without a value are left out. The
+    error is ``record_key_null`` or, for all rows that share a key,
+    ``record_key_repeat``. ``dest/status`` says whether the table passed: it
+    fails with any error, and with a null key even where there is no value.
+    """
+    dest = dest or run_folder(record.sparkSession, "judge-records")
+    key = list(checks.RECORD_KEY)
+    others = [c for c in record.columns if c not in (*key, "record_value")]
+    rows = _tagged_values(record)
+    null_key = F.greatest(*[F.col(c).isNull() for c in key])
+    repeated = checks.repeated_keys(rows.where(~null_key), group=()).select(*key, F.lit(True).alias("_repeated"))
+    judged = rows.join(repeated, key, "left").withColumn(
+        "error", F.when(null_key, "record_key_null").when(F.col("_repeated"), "record_key_repeat")
+    )
+    faults = judged.agg(F.count_if(null_key).alias("null_keys"), F.count_if(F.col("_repeated") & value_is_present("record_value")).alias("repeated_keys"))
+    status = F.when(F.col("null_keys") + F.col("repeated_keys") > 0, "failed").otherwise("passed").alias("status")
+    faults.select(status, "null_keys", "repeated_keys").write.mode("errorifexists").parquet(f"{dest}/status")
+    return judged.where(value_is_present("record_value")).select(*others, *key, *flatten_value("record_value"), "error")
+
+
 def transform(
     spark: SparkSession,
     sources: Sequence[Source],

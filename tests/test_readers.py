@@ -12,6 +12,7 @@ from eavtide.operators.reshape import datetime_text
 from eavtide.sources.files import read_csv, read_file, read_json
 from eavtide.sources.landing import profile_landed_files, xlsx_cells
 from eavtide.streaming.jobs import earliest_deliveries, ingest_feed
+from eavtide.transform import judge_records
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -95,3 +96,14 @@ def test_earliest_delivery_with_a_value_counts(spark, tmp_path):
     deliver((1, 0.0, 0), (3, 7.0, 2))
     found = ingest_feed(spark, str(tmp_path / "feed"), str(tmp_path / "work"))
     assert {(r.event_id, r.value_num) for r in found.collect()} == {(1, 1.0), (2, 2.0), (3, 7.0)}
+
+
+def test_typed_records_get_their_errors(spark, tmp_path):
+    rows = "(1, timestamp_ntz'2024-01-01 10:00:00', 'e', 'a', 1.5d), (2, timestamp_ntz'2024-01-01 10:00:00', 'e', 'a', 2d), (3, null, 'e', 'a', 1d), (4, timestamp_ntz'2024-01-02', 'e', 'a', 1d), (5, timestamp_ntz'2024-01-02', 'e', 'a', double('nan'))"
+    table = spark.sql(f"select * from values {rows} as t(id, datetime, entity_uuid, attribute_uuid, record_value)")
+    found = {r.id: (r.datetime, r.value_num, r.error) for r in judge_records(table, str(tmp_path / "all")).collect()}
+    again = "record_key_repeat"
+    assert found == {1: ("2024-01-01 10:00:00", 1.5, again), 2: ("2024-01-01 10:00:00", 2.0, again), 3: (None, 1.0, "record_key_null"), 4: ("2024-01-02 00:00:00", 1.0, None)}
+    judge_records(table.where("id > 3"), str(tmp_path / "good"))
+    judge_records(table.where("id = 5").withColumn("entity_uuid", F.lit(None).cast("string")), str(tmp_path / "null"))
+    assert [spark.read.parquet(str(tmp_path / run / "status")).head().status for run in ("all", "good", "null")] == ["failed", "passed", "failed"]
