@@ -5,8 +5,10 @@ An n-gram that no other document has backs off to the next shorter one at a
 fixed discount. A document's own occurrences are left out of all counts, so a
 text is never likely merely because it was counted itself.
 
-Counts of all n-grams are partitioned by hash and joined to the distinct
-n-grams of blocks of documents (see ``blocks``); scores are summed per document.
+Counts of n-grams are partitioned by hash and joined to the distinct n-grams
+of blocks of documents (see ``blocks``); scores are summed per document. Longer
+n-grams are counted one length at a time, so the disk needed is that of one
+length, however many there are.
 """
 
 from __future__ import annotations
@@ -25,11 +27,19 @@ ORDER = 3
 BACKOFF = 0.4
 
 
-def _grams(block: dict, order: int) -> tuple[WordBatch, list[np.ndarray], np.ndarray]:
-    """The block's words, the places where its n-grams start by n, and the hashes of all n-grams in turn."""
-    words = WordBatch([folded_words(text) for text in block["texts"]])
-    found = [words.windows(n) for n in range(1, order + 1)]
-    return words, [at for at, _ in found], np.concatenate([hashes for _, hashes in found])
+def _rounds(order: int) -> list[list[int]]:
+    """The lengths counted together: single words repeat much, so they go with pairs."""
+    return [[n for n in (1, 2) if n <= order], *([n] for n in range(3, order + 1))]
+
+
+def _words(block: dict) -> WordBatch:
+    return WordBatch([folded_words(text) for text in block["texts"]])
+
+
+def _grams(words: WordBatch, lengths: list[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places where n-grams start by n, and the hashes of all these n-grams in turn."""
+    found = [words.windows(n) for n in lengths]
+    return [at for at, _ in found], np.concatenate([hashes for _, hashes in found])
 
 
 def _elsewhere(words: WordBatch, starts: list[np.ndarray], place: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
@@ -69,19 +79,28 @@ def lm_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     blocks = bl.store_blocks(docs, folded_words)
     corpus = bl.word_total(blocks)
-    buckets = order * corpus // bl.BUCKET_WORDS + 1
+    rounds = {f"totals_{lengths[-1]}": lengths for lengths in _rounds(order)}
+    buckets = {name: len(lengths) * corpus // bl.BUCKET_WORDS + 1 for name, lengths in rounds.items()}
+
+    def count(name: str) -> DataFrame:
+        def question(block: dict) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = np.unique(_grams(_words(block), rounds[name])[1], return_counts=True)
+            return keys, counts.astype(np.uint32)
 
-    def question(block: dict) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = np.unique(_grams(block, order)[2], return_counts=True)
-        return keys, counts.astype(np.uint32)
+        return bl.ask(blocks, buckets[name], question, np.dtype(np.uint32), bl.total_counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in bl.rows_of(batch):
-                words, starts, hashes = _grams(block, order)
-                keys, place = np.unique(hashes, return_inverse=True)
-                totals = bl.answers_of(keys, buckets, block["totals"], np.uint64)
-                logs = _log_scores(words, _elsewhere(words, starts, place, totals), starts, corpus)
+                words = _words(block)
+                starts, counts = [], []
+                for name, lengths in rounds.items():
+                    at, hashes = _grams(words, lengths)
+                    keys, place = np.unique(hashes, return_inverse=True)
+                    totals = bl.answers_of(keys, buckets[name], block.pop(name), np.uint64)
+                    starts += at
+                    counts += _elsewhere(words, at, place, totals)
+                logs = _log_scores(words, counts, starts, corpus)
                 sums = np.bincount(words.text_of, logs, len(words.words))
                 means = sums / np.maximum(words.lengths, 1)
                 columns = [
@@ -92,5 +111,7 @@ def lm_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_score", "score"])
 
-    totals = bl.ask(blocks, buckets, question, np.dtype(np.uint32), bl.total_counts)
-    return bl.with_answers(blocks, totals, "totals").mapInArrow(score, "doc_id long, n_words long, log_score double, score double")
+    asked = blocks
+    for name in rounds:
+        asked = bl.with_answers(asked, count(name), name)
+    return asked.mapInArrow(score, "doc_id long, n_words long, log_score double, score double")
