@@ -67,7 +67,8 @@ def word_total(blocks: DataFrame) -> int:
 
 def _runs(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """The order that sorts keys by bucket, and (bucket, start, end) of each bucket's run in it."""
-    bucket = ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    # The smallest type that holds them: up to 16 bits are sorted by counting.
+    bucket = ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     present, starts = np.unique(bucket[order], return_index=True)
     ends = np.append(starts, len(keys))[1:]

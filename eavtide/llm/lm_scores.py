@@ -42,18 +42,34 @@ def _grams(words: WordBatch, lengths: list[int]) -> tuple[list[np.ndarray], np.n
     return [at for at, _ in found], np.concatenate([hashes for _, hashes in found])
 
 
-def _elsewhere(words: WordBatch, starts: list[np.ndarray], place: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-    """By n and position: how often the n-gram that starts there occurs in other documents."""
-    owner = words.text_of[np.concatenate(starts)]
-    _, same, own = np.unique(owner * len(totals) + place, return_inverse=True, return_counts=True)
-    others = totals[place].astype(np.int64) - own[same]
-    counts, end = [], 0
+def _distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, each element's place among them, and how often its owner has the same hash.
+
+    Owners ascend among equal hashes, so that one stable sort groups by both.
+    """
+    order = np.argsort(hashes, kind="stable")
+    ordered, owners = hashes[order], owner[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    run = fresh.copy()
+    run[1:] |= owners[1:] != owners[:-1]
+    place, own = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    starts = np.flatnonzero(run)
+    sizes = np.diff(starts, append=len(order))
+    own[order] = np.repeat(sizes, sizes)
+    return ordered[fresh], place, own
+
+
+def _by_position(words: WordBatch, starts: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
+    """By n and position: the count of the n-gram that starts there, 0 where none does."""
+    found, end = [], 0
     for at in starts:
         by_position = np.zeros(len(words.hashes), np.int64)
-        by_position[at] = others[end : end + len(at)]
-        counts.append(by_position)
+        by_position[at] = counts[end : end + len(at)]
+        found.append(by_position)
         end += len(at)
-    return counts
+    return found
 
 
 def _log_scores(words: WordBatch, counts: list[np.ndarray], starts: list[np.ndarray], corpus: int) -> np.ndarray:
@@ -96,10 +112,10 @@ def lm_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 starts, counts = [], []
                 for name, lengths in rounds.items():
                     at, hashes = _grams(words, lengths)
-                    keys, place = np.unique(hashes, return_inverse=True)
-                    totals = bl.answers_of(keys, buckets[name], block.pop(name), np.uint64)
+                    keys, place, own = _distinct(hashes, words.text_of[np.concatenate(at)])
+                    totals = bl.answers_of(keys, buckets[name], block.pop(name), np.uint64).astype(np.int64)
                     starts += at
-                    counts += _elsewhere(words, at, place, totals)
+                    counts += _by_position(words, at, totals[place] - own)
                 logs = _log_scores(words, counts, starts, corpus)
                 sums = np.bincount(words.text_of, logs, len(words.words))
                 means = sums / np.maximum(words.lengths, 1)
