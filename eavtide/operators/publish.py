@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavtide.operators.checks import RECORD_KEY, JobCheckResult, failed_jobs, passing
@@ -80,6 +80,28 @@ def merge_records(stored_record: DataFrame, job_records: DataFrame, broadcast_ke
     return winners.unionByName(kept.withColumn("source_job", F.lit(None).cast("long")))
 
 
+def value_changes(stored_record: DataFrame, job_records: DataFrame) -> DataFrame:
+    """Every value that differs from the one it replaces when jobs are merged in ascending ``job_id``.
+
+    A key starts with its stored value, if it has one; of a job's rows for a key the last in job order counts.
+    Values differ if their kind or content does. ``previous_job`` is null for a stored value.
+    """
+    versions = (
+        job_records.groupBy(*RECORD_KEY, "job_id")
+        .agg(F.max(F.struct(*POSITION, "record_value")).alias("w"))
+        .select(*RECORD_KEY, "job_id", F.col("w.record_value").alias("record_value"))
+    )
+    versions = checkpointed(versions)
+    keys = broadcast_if_bounded(versions.select(*RECORD_KEY).distinct(), 1_000_000)
+    stored = stored_record.select(*RECORD_KEY, F.lit(None).cast("long").alias("job_id"), "record_value").join(keys, list(RECORD_KEY), "left_semi")
+    before = F.lag(F.struct("job_id", "record_value")).over(Window.partitionBy(*RECORD_KEY).orderBy("job_id"))
+    changed = F.col("before").isNotNull() & ~F.col("record_value").eqNullSafe(F.col("before.record_value"))
+    return stored.unionByName(versions).withColumn("before", before).where(changed & F.col("job_id").isNotNull()).select(
+        *RECORD_KEY, F.col("job_id").alias("source_job"), "record_value",
+        F.col("before.job_id").alias("previous_job"), F.col("before.record_value").alias("previous_value"),
+    )
+
+
 def new_dimension_rows(stored: DataFrame, job_rows: DataFrame, prefix: str, order: str = "seq") -> DataFrame:
     """Job dimension rows whose canonical id is not stored yet (earliest per id), numbered after the stored rows."""
     uid = f"{prefix}_uuid"

@@ -8,11 +8,14 @@ against their error bounds instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eavtide.functions.values import flatten_value
-from eavtide.operators import series, signals
+from eavtide.operators import retention, series, signals, states
 from eavtide.plans.stored import FLAT_VALUE_SQL, load_dataset
-from eavtide.sources.tables import read_stored, read_table
+from eavtide.sources.export import publish_tables
+from eavtide.sources.tables import StoredTables, read_stored, read_table
+from eavtide.workspace import run_folder
 
 _R = "ds_record"
 
@@ -249,3 +252,66 @@ GROUP BY a.attribute_uuid, b.attribute_uuid HAVING count(*) >= 2"""
 def attribute_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the daily means of every two numeric attributes move together."""
     return signals.attribute_correlations(read_stored(spark, data_dir).record)
+
+
+MONTHLY_UPTIME_SQL = """WITH s AS (
+  SELECT entity_uuid, datetime, attribute_uuid, record_value.b AS b,
+    try_strptime(datetime, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) AS moment
+  FROM ds_record WHERE record_value.kind = 'bool' AND record_value.b IS NOT NULL AND length(datetime) >= 10
+    AND attribute_uuid IN (SELECT attribute_uuid FROM ds_attribute WHERE attribute_name = 'is_online')),
+one AS (SELECT * FROM s WHERE moment IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_uuid, moment ORDER BY datetime DESC, attribute_uuid DESC) = 1),
+n AS (SELECT *, lead(moment) OVER (PARTITION BY entity_uuid ORDER BY moment) AS until FROM one),
+m AS (SELECT *, unnest(generate_series(date_trunc('month', moment)::TIMESTAMP, until, INTERVAL 1 MONTH)) AS start FROM n WHERE until IS NOT NULL),
+t AS (SELECT entity_uuid, strftime(start, '%Y-%m') AS month, b,
+  date_diff('second', greatest(moment, start), least(until, start + INTERVAL 1 MONTH)) AS seconds FROM m)
+SELECT entity_uuid, month, CAST(sum(seconds) AS BIGINT) AS known_seconds,
+  CAST(coalesce(sum(seconds) FILTER (WHERE b), 0) AS BIGINT) AS online_seconds, online_seconds / known_seconds AS uptime
+FROM t WHERE seconds > 0 GROUP BY entity_uuid, month"""
+
+
+def _of_attribute(stored: StoredTables, name: str, kind: str) -> DataFrame:
+    """Records of one kind whose attribute has the given name."""
+    ids = stored.attribute.where(F.col("attribute_name") == name).select("attribute_uuid").distinct()
+    return stored.record.where(F.col("record_value.kind") == kind).join(ids, "attribute_uuid", "left_semi")
+
+
+def monthly_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which share of each month every entity was online, as far as its state was known."""
+    return states.monthly_uptime(_of_attribute(read_stored(spark, data_dir), "is_online", "bool"))
+
+
+EXPLAIN_FAULTS_SQL = f"""WITH f AS (SELECT DISTINCT entity_uuid, datetime AS fault_datetime FROM ds_record
+  WHERE record_value.kind = 'str' AND lower(trim(record_value.s)) = 'fault'
+    AND attribute_uuid IN (SELECT attribute_uuid FROM ds_attribute WHERE attribute_name = 'status')),
+v AS (SELECT entity_uuid, attribute_uuid, datetime, value FROM {_NUMBERS_SQL}),
+s AS (SELECT entity_uuid, attribute_uuid, avg(value) AS mean, stddev_pop(value) AS spread, min(value) < max(value) AS moves FROM v GROUP BY ALL)
+SELECT f.entity_uuid, fault_datetime, v.attribute_uuid, max(v.datetime) AS reading_datetime, arg_max(v.value, v.datetime) AS value,
+  CASE WHEN any_value(moves) THEN (arg_max(v.value, v.datetime) - any_value(mean)) / any_value(spread) END AS deviation
+FROM f JOIN v ON v.entity_uuid = f.entity_uuid AND v.datetime <= fault_datetime
+JOIN s ON s.entity_uuid = v.entity_uuid AND s.attribute_uuid = v.attribute_uuid
+GROUP BY f.entity_uuid, fault_datetime, v.attribute_uuid"""
+
+
+def explain_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each instrument of an entity last read when the entity reported a fault, and how unusual that was."""
+    stored = read_stored(spark, data_dir)
+    faults = _of_attribute(stored, "status", "str").where(F.lower(F.trim("record_value.s")) == "fault")
+    return states.readings_at_events(stored.record, faults).withColumnRenamed("event_datetime", "fault_datetime")
+
+
+THIN_OLD_RECORDS_SQL = f"""WITH r AS (SELECT *, left(datetime, 7) AS month,
+    CASE record_value.kind WHEN 'float' THEN record_value.f WHEN 'int' THEN CAST(record_value.i AS DOUBLE) END AS value FROM ds_record),
+j AS (SELECT *, coalesce(isfinite(value), false) AND length(datetime) > 7 AND datetime < '2024-01-01'
+    AND NOT EXISTS (SELECT 1 FROM ds_record t WHERE t.entity_uuid = r.entity_uuid AND t.attribute_uuid = r.attribute_uuid
+      AND t.datetime = r.month) AS old FROM r)
+SELECT datetime, entity_uuid, attribute_uuid, {FLAT_VALUE_SQL}, CAST(1 AS BIGINT) AS readings FROM j WHERE NOT old
+UNION ALL SELECT month, entity_uuid, attribute_uuid, 'float', avg(value), NULL, count(*) FROM j WHERE old
+GROUP BY month, entity_uuid, attribute_uuid"""
+
+
+def thin_old_records(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01", dest: str | None = None) -> DataFrame:
+    """Write a version of the stored records in which old readings are monthly means; the stored table stays as it is."""
+    thinned = retention.thin_readings(read_stored(spark, data_dir).record, cutoff)
+    written = publish_tables({"record": thinned}, dest or run_folder(spark, "thin"))["record"]
+    return written.select("datetime", "entity_uuid", "attribute_uuid", *flatten_value("record_value"), "readings")

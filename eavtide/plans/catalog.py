@@ -51,6 +51,9 @@ JOBS: dict[str, Job] = {
     "unit_conflicts": analytics.unit_conflicts,
     "value_jumps": analytics.value_jumps,
     "attribute_correlations": analytics.attribute_correlations,
+    "monthly_uptime": analytics.monthly_uptime,
+    "explain_faults": analytics.explain_faults,
+    "thin_old_records": analytics.thin_old_records,
     "check_entity_not_null": jobs.check_entity_not_null,
     "check_attribute_not_null": jobs.check_attribute_not_null,
     "check_record_keys_not_null": jobs.check_record_keys_not_null,
@@ -74,6 +77,7 @@ JOBS: dict[str, Job] = {
     "resume_interrupted_transforms": jobs.resume_interrupted_transforms,
     "audit_chunk_deliveries": jobs.audit_chunk_deliveries,
     "job_outcomes": jobs.job_outcomes,
+    "audit_value_changes": jobs.audit_value_changes,
     "salvage_jobs": mending.salvage_jobs,
     "mend_stored_dataset": mending.mend_stored_dataset,
     "build_dataset_from_sources": mending.build_dataset_from_sources,
@@ -130,6 +134,9 @@ REFERENCE_SQL: dict[str, str] = {
     "unit_conflicts": analytics.UNIT_CONFLICTS_SQL,
     "value_jumps": analytics.VALUE_JUMPS_SQL,
     "attribute_correlations": analytics.ATTRIBUTE_CORRELATIONS_SQL,
+    "monthly_uptime": analytics.MONTHLY_UPTIME_SQL,
+    "explain_faults": analytics.EXPLAIN_FAULTS_SQL,
+    "thin_old_records": analytics.THIN_OLD_RECORDS_SQL,
     "check_entity_not_null": jobs.CHECK_ENTITY_NOT_NULL_SQL,
     "check_attribute_not_null": jobs.CHECK_ATTRIBUTE_NOT_NULL_SQL,
     "check_record_keys_not_null": jobs.CHECK_RECORD_KEYS_NOT_NULL_SQL,
@@ -152,6 +159,7 @@ REFERENCE_SQL: dict[str, str] = {
     "transform_run_status": jobs.TRANSFORM_RUN_STATUS_SQL,
     "resume_interrupted_transforms": jobs.RESUME_INTERRUPTED_TRANSFORMS_SQL,
     "job_outcomes": jobs.JOB_OUTCOMES_SQL,
+    "audit_value_changes": jobs.AUDIT_VALUE_CHANGES_SQL,
     "audit_chunk_deliveries": jobs.AUDIT_CHUNK_DELIVERIES_SQL,
     "salvage_jobs": mending.SALVAGE_JOBS_SQL,
     "mend_stored_dataset": mending.MEND_STORED_DATASET_SQL,

@@ -47,6 +47,12 @@ def _flat(prefix: str = "") -> str:
     return FLAT_VALUE_SQL.replace("record_value", f"{prefix}record_value")
 
 
+def _previous(flat: str) -> str:
+    for part in ("kind", "num", "text"):
+        flat = flat.replace(f"AS value_{part}", f"AS previous_{part}")
+    return flat
+
+
 # ---- row-level checks --------------------------------------------------------------
 
 CHECK_ENTITY_NOT_NULL_SQL = f"""SELECT job_id, {_POS}, 'entity_uuid' AS column_name FROM entity_out WHERE entity_uuid IS NULL
@@ -450,6 +456,28 @@ def upsert_jobs_into_dataset(spark: SparkSession, data_dir: str, dest: str | Non
     )
 
 
+AUDIT_VALUE_CHANGES_SQL = f"""WITH {_JOB_CTES},
+versions AS (
+  SELECT datetime, entity_uuid, attribute_uuid, CAST(NULL AS BIGINT) AS job_id, record_value FROM ds_record
+  UNION ALL SELECT datetime, ce, ca, job_id, record_value FROM (SELECT * FROM v WHERE job_id NOT IN (SELECT job_id FROM failed)
+    QUALIFY row_number() OVER (PARTITION BY job_id, datetime, ce, ca ORDER BY source_index DESC, chunk_no DESC, row_no DESC) = 1)),
+steps AS (SELECT datetime, entity_uuid, attribute_uuid, job_id AS source_job, {_flat()}, lag(job_id) OVER w AS previous_job,
+    lag(record_value) OVER w AS p, row_number() OVER w AS place, record_value
+  FROM versions WINDOW w AS (PARTITION BY datetime, entity_uuid, attribute_uuid ORDER BY job_id NULLS FIRST))
+SELECT datetime, entity_uuid, attribute_uuid, source_job, value_kind, value_num, value_text, previous_job,
+  {_previous(_flat().replace('record_value', 'p'))}
+FROM steps WHERE place > 1 AND source_job IS NOT NULL AND record_value IS DISTINCT FROM p"""
+
+
+def audit_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that merging the passing jobs overwrites, with the jobs that wrote the old and the new one."""
+    o = read_job_outputs(spark, data_dir)
+    published = publish.passing_jobs(checks.check_jobs(o.entity, o.attribute, o.record))
+    changes = publish.value_changes(read_stored(spark, data_dir).record, published.records)
+    before = [c.alias(f"previous_{part}") for c, part in zip(flatten_value("previous_value"), ("kind", "num", "text"), strict=True)]
+    return changes.select(*checks.RECORD_KEY, "source_job", *flatten_value("record_value"), "previous_job", *before)
+
+
 # ---- upload log ------------------------------------------------------------------------------
 
 _MODE_SQL = """(SELECT {col} FROM log m WHERE {cond} AND {col} IS NOT NULL GROUP BY {col}
