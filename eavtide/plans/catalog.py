@@ -97,6 +97,7 @@ JOBS: dict[str, Job] = {
     "stream_ingest_landing_files": streams.stream_ingest_landing_files,
     "stream_job_check_counts": streams.stream_job_check_counts,
     "stream_latest_feed_values": streams.stream_latest_feed_values,
+    "stream_daily_metrics": streams.stream_daily_metrics,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -174,4 +175,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_ingest_sensor_feed": streams.STREAM_INGEST_SENSOR_FEED_SQL,
     "stream_job_check_counts": streams.STREAM_JOB_CHECK_COUNTS_SQL,
     "stream_latest_feed_values": streams.STREAM_LATEST_FEED_VALUES_SQL,
+    "stream_daily_metrics": streams.STREAM_DAILY_METRICS_SQL,
 }

@@ -51,3 +51,15 @@ FROM sensor_feed WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY device, m
 def stream_latest_feed_values(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The latest reading per device and metric, maintained as the feed streams in."""
     return streams.latest_feed_values(spark, table_path(data_dir, "sensor_feed"), work or run_folder(spark, "latest"))
+
+
+STREAM_DAILY_METRICS_SQL = """WITH e AS (SELECT * FROM sensor_feed WHERE value IS NOT NULL AND NOT isnan(value)
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, device, metric, ts, value) = 1)
+SELECT device, lower(metric) AS attribute_name, strftime(ts, '%Y-%m-%d') AS day, count(*) AS events, avg(value) AS mean,
+  min(value) AS minimum, max(value) AS maximum, arg_max(value, (ts, event_id)) AS last_value
+FROM e GROUP BY ALL"""
+
+
+def stream_daily_metrics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Daily figures per device and attribute, kept current as the feed streams in, each event counted once."""
+    return streams.daily_metrics(spark, table_path(data_dir, "sensor_feed"), work or run_folder(spark, "daily"))

@@ -105,6 +105,15 @@ def earliest_deliveries(feed: DataFrame) -> DataFrame:
     return held.groupBy("event_id").agg(F.min(F.struct(*rest)).alias("_first")).select("event_id", "_first.*")
 
 
+def unseen_events(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """The earliest delivery of every event of a batch that no earlier batch wrote to ``sink``."""
+    events = earliest_deliveries(batch)
+    if batch_id and _committed(batch.sparkSession, os.path.join(sink, f"batch_id={batch_id - 1}")):
+        known = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") < batch_id).select("event_id")
+        events = events.join(known, "event_id", "left_anti")
+    return events
+
+
 def start_feed_ingest(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
@@ -115,11 +124,7 @@ def start_feed_ingest(
     write = _batch_writer(sink)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        events = earliest_deliveries(batch)
-        if batch_id and _committed(batch.sparkSession, os.path.join(sink, f"batch_id={batch_id - 1}")):
-            known = batch.sparkSession.read.parquet(sink).where(F.col("batch_id") < batch_id).select("event_id")
-            events = events.join(known, "event_id", "left_anti")
-        write(feed_records(events), batch_id)
+        write(feed_records(unseen_events(batch, batch_id, sink)), batch_id)
 
     events = stream_source(spark, source, max_files_per_trigger)
     return events.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -236,3 +241,52 @@ def latest_feed_values(spark: SparkSession, source: str, work: str, max_files_pe
     sink = os.path.join(work, "latest")
     run_until_caught_up(start_latest_readings(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
     return latest_rows(spark, sink, ["device", "metric"])
+
+
+# ---- daily figures per device and attribute ------------------------------------------------------
+
+DAY_KEY = ("device", "attribute_name", "day")
+
+
+def start_daily_metrics(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Add each event to the figures of its day once, however late it arrives.
+
+    A batch writes its new events to ``sink/events`` and their figures by day to
+    ``sink/days``. Figures of several batches add up (see ``daily_figures``), so a
+    late event costs one small row and no day is ever closed or counted anew.
+    """
+    events_sink, days_sink = os.path.join(sink, "events"), os.path.join(sink, "days")
+    write_events, write_days = _batch_writer(events_sink), _batch_writer(days_sink)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_format("ts", "yyyy-MM-dd").alias("day")
+        events = unseen_events(batch, batch_id, events_sink)
+        events = events.select("event_id", "device", F.lower("metric").alias("attribute_name"), day, "ts", "value")
+        write_events(events, batch_id)
+        written = batch.sparkSession.read.schema(events.schema).parquet(os.path.join(events_sink, f"batch_id={batch_id}"))
+        figures = written.groupBy(*DAY_KEY).agg(
+            F.count(F.lit(1)).alias("events"), F.sum("value").alias("total"), F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"), F.max(F.struct("ts", "event_id", "value")).alias("last"),
+        )
+        write_days(figures, batch_id)
+
+    feed = stream_source(spark, source, max_files_per_trigger)
+    return feed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def daily_figures(spark: SparkSession, sink: str) -> DataFrame:
+    """The current figures of every device, attribute and day; readable while the stream runs."""
+    merged = spark.read.parquet(os.path.join(sink, "days")).groupBy(*DAY_KEY).agg(
+        F.sum("events").alias("events"), F.sum("total").alias("total"), F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"), F.max("last").alias("last"),
+    )
+    mean = (F.col("total") / F.col("events")).alias("mean")
+    return merged.select(*DAY_KEY, "events", mean, "minimum", "maximum", F.col("last.value").alias("last_value"))
+
+
+def daily_metrics(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    sink = os.path.join(work, "daily")
+    run_until_caught_up(start_daily_metrics(spark, source, sink, os.path.join(work, "checkpoint"), max_files_per_trigger))
+    return daily_figures(spark, sink)

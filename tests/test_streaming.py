@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -106,3 +107,22 @@ def test_a_batch_writes_only_the_jobs_it_touches(spark, sf_tiny):
     _land(records.where(F.col("job_id") == job), landing, "part=2")
     streams.run_until_caught_up(streams.start_job_check_counts(spark, source, sink, ck))
     assert [r["job_id"] for r in spark.read.parquet(sink).where("batch_id = 1").collect()] == [job]
+
+
+def test_daily_figures_count_late_and_repeated_deliveries_once(spark, tmp_path):
+    schema = "event_id long, device string, metric string, ts timestamp_ntz, value double, unit string, received_at timestamp_ntz"
+    source, work = str(tmp_path / "feed"), str(tmp_path / "work")
+
+    def deliver(*rows):
+        """Made-up deliveries of event, metric, moment, value and arrival, in a file of their own."""
+        data = [(e, "d", m, datetime.fromisoformat(t), v, None, datetime.fromisoformat(r)) for e, m, t, v, r in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(source)
+        return {(r.attribute_name, r.day): tuple(r)[3:] for r in streams.daily_metrics(spark, source, work).collect()}
+
+    first = deliver((1, "Level", "2024-01-01 10:00", 2.0, "2024-01-01 11:00"), (2, "level", "2024-01-01 12:00", 4.0, "2024-01-01 13:00"),
+                    (3, "level", "2024-01-01 13:00", float("nan"), "2024-01-01 13:00"))
+    assert first == {("level", "2024-01-01"): (2, 3.0, 2.0, 4.0, 4.0)}
+    again = deliver((1, "Level", "2024-01-01 10:00", 9.0, "2024-01-05 11:00"), (4, "LEVEL", "2024-01-01 09:00", 9.0, "2024-02-01 00:00"),
+                    (5, "flow", "2024-01-02 00:00", 1.0, "2024-02-01 00:00"))
+    assert again == {("level", "2024-01-01"): (3, 5.0, 2.0, 9.0, 4.0), ("flow", "2024-01-02"): (1, 1.0, 1.0, 1.0, 1.0)}
+    assert {(r.attribute_name, r.day): tuple(r)[3:] for r in streams.daily_metrics(spark, source, work).collect()} == again
