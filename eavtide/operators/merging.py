@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavtide.functions.datetimes import has_datetime_shape
@@ -85,21 +85,16 @@ def merge_list(entities: DataFrame, attributes: DataFrame, group: Sequence[str]
     return lists[0].unionByName(lists[1])
 
 
-def preferred_records(
-    records: DataFrame, preference: Column, group: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Of the records that share a key, the one with the greatest ``preference``, and the others.
+def preferred_records(records: DataFrame, preference: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
+    """The distinct records; ``preferred`` marks, of those that share a key, the one with the greatest ``preference``.
 
-    Ties in ``preference`` go to the greatest of the remaining columns. Exact repeats count once in both results.
+    Ties go to the greatest of the remaining columns. Rows are sorted by key only
+    after the shuffle, so a task holds its share of the keys and not the whole part of the input it read.
     """
     key = [*group, *RECORD_KEY]
-    rest = [c for c in records.columns if c not in key]
-    ranked = records.select(*key, F.struct(preference.alias("_preference"), *rest).alias("_row"))
-    best = ranked.groupBy(*key).agg(F.max("_row").alias("_best"), F.count(F.lit(1)).alias("_rows"))
-    contested = best.where(F.col("_rows") > 1).select(*key, "_best")
-    others = ranked.join(contested, key).where(F.col("_row") < F.col("_best")).select(*key, "_row").distinct()
-    columns = [c for c in records.columns if c in rest]
-    return (
-        best.select(*key, *[F.col(f"_best.{c}") for c in columns]),
-        others.select(*key, *[F.col(f"_row.{c}") for c in columns]),
-    )
+    rest = [F.desc(c) for c in records.columns if c not in key]
+    latest_first = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in preference], *rest)
+    places = {"_place": F.rank().over(latest_first), "_row_place": F.row_number().over(latest_first)}
+    # Copies of a row share its rank; only the first of them has it as its row number too.
+    distinct = records.withColumns(places).where(F.col("_place") == F.col("_row_place"))
+    return distinct.withColumn("preferred", F.col("_place") == 1).drop("_place", "_row_place")

@@ -153,6 +153,16 @@ def with_ids(long: DataFrame) -> DataFrame:
     )
 
 
+def _first_places(long: DataFrame, *name: str) -> DataFrame:
+    """Each name with the place ``o`` of its first row.
+
+    The first row of each part comes from a hash aggregate over plain numbers; a
+    minimum over whole places would first sort all rows of a task by name.
+    """
+    parts = long.groupBy(*name, "_source", "_part").agg(F.min("_row").alias("_row"))
+    return parts.groupBy(*name).agg(F.min(F.struct("_source", "_part", "_row")).alias("o"))
+
+
 def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> ReshapedTables:
     """Split long rows into entity, attribute and record tables with name-derived ids.
 
@@ -170,8 +180,7 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
         .select("entity_name", F.col("d.entity_description").alias("entity_description"))
     )
     entity = (
-        long.groupBy("entity_name", "entity_uuid")
-        .agg(F.min(F.struct("_source", "_part", "_row")).alias("o"))
+        _first_places(long, "entity_name", "entity_uuid")
         .join(first_desc, "entity_name", "left")
         .select(
             "entity_uuid",
@@ -182,17 +191,13 @@ def build_tables(long: DataFrame, descriptions: DataFrame | None = None) -> Resh
             F.col("o._row").alias("row_no"),
         )
     )
-    attribute = (
-        long.groupBy("attribute_name", "attribute_uuid")
-        .agg(F.min(F.struct("_source", "_part", "_row")).alias("o"))
-        .select(
-            "attribute_uuid",
-            "attribute_name",
-            F.lit("").alias("attribute_description"),
-            F.col("o._source").alias("source_index"),
-            F.col("o._part").alias("chunk_no"),
-            F.col("o._row").alias("row_no"),
-        )
+    attribute = _first_places(long, "attribute_name", "attribute_uuid").select(
+        "attribute_uuid",
+        "attribute_name",
+        F.lit("").alias("attribute_description"),
+        F.col("o._source").alias("source_index"),
+        F.col("o._part").alias("chunk_no"),
+        F.col("o._row").alias("row_no"),
     )
     record = long.select("datetime", "entity_uuid", "attribute_uuid", "record_value", *_position(long))
     return ReshapedTables(entity, attribute, record)

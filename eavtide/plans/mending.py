@@ -113,10 +113,11 @@ def mend_dataset(stored, dest: str) -> DataFrame:
     moved = merging.moved_records(stored.record.select(*RECORD).withColumns(source), entities, attributes)
     unknown = F.when(F.col("entity_uuid").isNull(), "entity_unknown").when(F.col("attribute_uuid").isNull(), "attribute_unknown")
     judged = staged(moved.withColumn("reason", unknown), "moved-records")
-    earlier = F.struct(-F.col("entity_place.seq"), -F.col("attribute_place.seq"))
-    kept, others = merging.preferred_records(judged.where(F.col("reason").isNull()), earlier)
-    records = staged(kept.select(*RECORD), "mended-records")
-    aside = judged.where(F.col("reason").isNotNull()).unionByName(others.withColumn("reason", F.lit("earlier_id_preferred")))
+    earlier = [-F.col("entity_place.seq"), -F.col("attribute_place.seq")]
+    ranked = staged(merging.preferred_records(judged.where(F.col("reason").isNull()), earlier), "mended-records")
+    records = ranked.where("preferred").select(*RECORD)
+    others = ranked.where(~F.col("preferred")).drop("preferred").withColumn("reason", F.lit("earlier_id_preferred"))
+    aside = judged.where(F.col("reason").isNotNull()).unionByName(others)
     published = publish_tables(
         {
             "entity": _in_order(merging.remaining_rows(entities, "entity", records)),
@@ -171,12 +172,12 @@ def build_dataset_from_sources(spark: SparkSession, data_dir: str, dest: str | N
     ``dest/set_aside``. The check report is written to ``dest/report``.
     """
     dest = dest or run_folder(spark, "build-dataset")
-    rows = staged(_aged_rows(spark, data_dir).withColumn("reason", merging.record_fault()), "aged-rows")
-    usable = rows.where(F.col("reason").isNull())
-    kept, others = merging.preferred_records(usable, F.struct("_age", "record_value"))
-    aside = rows.where(F.col("reason").isNotNull()).distinct().unionByName(others.withColumn("reason", F.lit("later_row_preferred")))
-    aside.drop("entity_description", "_part").write.mode("errorifexists").parquet(f"{dest}/set_aside")
-    long = staged(kept.drop("_age", "reason"), "latest-rows")
+    rows = _aged_rows(spark, data_dir).drop("entity_description").withColumn("reason", merging.record_fault())
+    ranked = staged(merging.preferred_records(rows, ["_age", "record_value"], ["reason"]), "ranked-rows")
+    latest = F.col("reason").isNull() & F.col("preferred")
+    aside = ranked.where(~latest).withColumn("reason", F.coalesce("reason", F.lit("later_row_preferred")))
+    aside.drop("preferred", "_part").write.mode("errorifexists").parquet(f"{dest}/set_aside")
+    long = ranked.where(latest).drop("_age", "reason", "preferred")
     tables = reshape.build_tables(long.withColumn("attribute_name", F.lower("attribute_name")), site_descriptions(spark, data_dir))
     validate_and_write(tables, dest, raise_on_error=True)
     return _flattened(long)

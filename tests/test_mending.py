@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eavtide.functions.values import VALUE_TYPE
-from eavtide.operators import checks
+from eavtide.operators import checks, merging, reshape
 from eavtide.plans import mending
 from eavtide.sources.export import read_published
 from eavtide.sources.tables import StoredTables
@@ -129,3 +129,19 @@ def test_built_dataset_is_valid_whatever_the_order_and_repeats(spark, sf_tiny, t
     aside = [spark.read.parquet(str(tmp_path / run / "set_aside")) for run in ("first", "second")]
     assert rows_of(aside[0]) == rows_of(aside[1])
     assert {"later_row_preferred", "datetime_null"} == {r.reason for r in aside[0].select("reason").distinct().collect()}
+
+
+def test_large_tables_are_not_sorted_before_they_are_dealt_out_by_key(spark, capsys):
+    # Made-up rows: a task that sorts what it reads holds all of it, however large its part of the input.
+    rows = spark.range(9).selectExpr(
+        "'2024' AS datetime", "concat('e', id % 2) AS entity_uuid", "'a' AS attribute_uuid", "id AS age", "struct(id) AS record_value",
+        "concat('e', id % 2) AS entity_name", "'a' AS attribute_name", "0 AS _source", "0L AS _part", "id AS _row",
+    )
+    ranked = merging.preferred_records(rows.unionByName(rows), ["age"])
+    assert sorted((r.age, r.preferred) for r in ranked.collect()) == [(n, n > 6) for n in range(9)]
+    descriptions = rows.select("_source", "_part", "_row", "entity_name", F.lit("").alias("entity_description"))
+    for table in (ranked, reshape.build_tables(rows, descriptions).attribute):
+        capsys.readouterr()
+        table.explain()
+        below_last_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+        assert "Sort" not in below_last_shuffle
