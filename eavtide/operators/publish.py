@@ -16,7 +16,7 @@ from eavtide.operators.checks import RECORD_KEY, JobCheckResult, failed_jobs, pa
 from eavtide.operators.chunks import consecutive_positions
 from eavtide.operators.dedup import POSITION
 from eavtide.sources.export import publish_tables
-from eavtide.workspace import broadcast_if_bounded, checkpointed
+from eavtide.workspace import broadcast_if_bounded, staged
 
 
 @dataclass(frozen=True)
@@ -64,20 +64,26 @@ def merge_records(stored_record: DataFrame, job_records: DataFrame, broadcast_ke
     """Stored records with job records replacing those of the same key.
 
     Among jobs the greatest job_id wins, within a job the last row in job
-    order. Winners come from one aggregate (partial per task) and are
-    checkpointed once. When their count is within ``broadcast_keys``, their
-    keys are broadcast so the stored records stream through the anti join
-    without a shuffle; above it the join shuffles both sides. Stored rows
+    order. Up to ``broadcast_keys`` job records, their keys are broadcast, so the
+    stored records stream through an anti join without a shuffle. Above it
+    stored and job records are shuffled by key together, once. Stored rows
     without a winner are kept with a null ``source_job``.
     """
-    winners = checkpointed(
-        job_records.groupBy(*RECORD_KEY)
-        .agg(F.max(F.struct("job_id", *POSITION, "record_value")).alias("w"))
-        .select(*RECORD_KEY, F.col("w.record_value").alias("record_value"), F.col("w.job_id").alias("source_job"))
-    )
-    keys = broadcast_if_bounded(winners.select(*RECORD_KEY), broadcast_keys)
-    kept = stored_record.select(*RECORD_KEY, "record_value").join(keys, list(RECORD_KEY), "left_anti")
-    return winners.unionByName(kept.withColumn("source_job", F.lit(None).cast("long")))
+    columns = [*RECORD_KEY, "record_value", "source_job"]
+    stored = stored_record.select(*RECORD_KEY, "record_value", F.lit(None).cast("long").alias("source_job"))
+    jobs = job_records.withColumnRenamed("job_id", "source_job").select(*columns, *POSITION)
+    few = job_records.count() <= broadcast_keys
+    if few:
+        jobs = staged(jobs, "job-records")
+    rows = jobs if few else jobs.unionByName(stored, allowMissingColumns=True)
+    last_first = Window.partitionBy(*RECORD_KEY).orderBy(*[F.desc(c) for c in ("source_job", *POSITION, "record_value")])
+    # Stored rows have no job and come last: they stay where their key has no job record before them.
+    places = {"_place": F.row_number().over(last_first), "_winner": F.first("source_job").over(last_first)}
+    merged = rows.withColumns(places).where((F.col("_place") == 1) | F.col("_winner").isNull()).select(*columns)
+    if few:
+        keys = F.broadcast(jobs.select(*RECORD_KEY).distinct())
+        merged = merged.unionByName(stored.join(keys, list(RECORD_KEY), "left_anti").select(*columns))
+    return merged
 
 
 def value_changes(stored_record: DataFrame, job_records: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def value_changes(stored_record: DataFrame, job_records: DataFrame) -> DataFrame
         .agg(F.max(F.struct(*POSITION, "record_value")).alias("w"))
         .select(*RECORD_KEY, "job_id", F.col("w.record_value").alias("record_value"))
     )
-    versions = checkpointed(versions)
+    versions = staged(versions, "job-versions")
     keys = broadcast_if_bounded(versions.select(*RECORD_KEY).distinct(), 1_000_000)
     stored = stored_record.select(*RECORD_KEY, F.lit(None).cast("long").alias("job_id"), "record_value").join(keys, list(RECORD_KEY), "left_semi")
     before = F.lag(F.struct("job_id", "record_value")).over(Window.partitionBy(*RECORD_KEY).orderBy("job_id"))

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eavtide.operators import checks
+from eavtide.operators import checks, publish
 from eavtide.plans import ingest, jobs
 from eavtide.sources.export import NotPublishedError, publish_tables, read_published
 from eavtide.transform import validate_tables
@@ -90,3 +90,20 @@ def test_plain_columns_are_tagged_and_datetimes_become_text(spark):
     assert [(r["datetime"], r["record_value"]["f"]) for r in years.collect()] == [("2023", 1.5)]
     moments = record.withColumn("datetime", F.make_timestamp("datetime", *[F.lit(1)] * 5))
     assert validate_tables(entity, attribute, moments).dataset.record.head()["datetime"] == "2023-01-01 01:01:01"
+
+
+def test_large_merges_shuffle_stored_and_job_records_once(spark, capsys):
+    # Made-up records: jobs 1 and 2 both carry key "b"; "a" is stored twice and no job replaces it.
+    def records(rows, columns):
+        schema = f"datetime string, entity_uuid string, attribute_uuid string, record_value struct<kind: string, s: string>{columns}"
+        return spark.createDataFrame([("2024", key, "t", ("str", value), *rest) for key, value, *rest in rows], schema)
+
+    stored = records([("a", "old"), ("a", "old"), ("b", "old")], "")
+    jobs = records([("b", "1", 1, 0, 0, 9), ("b", "2", 2, 0, 0, 0), ("b", "3", 2, 0, 0, 1), ("c", "4", 1, 0, 0, 0)], ", job_id long, source_index int, chunk_no int, row_no long")
+    large, small = publish.merge_records(stored, jobs, 0), publish.merge_records(stored, jobs)
+    capsys.readouterr()
+    large.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    expected = [("a", "old", None), ("a", "old", None), ("b", "3", 2), ("c", "4", 1)]
+    for merged in (large, small):
+        assert sorted(((r.entity_uuid, r.record_value.s, r.source_job) for r in merged.collect()), key=str) == expected
