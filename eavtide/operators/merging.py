@@ -46,7 +46,7 @@ def moved_records(records: DataFrame, entities: DataFrame, attributes: DataFrame
     """
     for prefix, ids in (("entity", entities), ("attribute", attributes)):
         known = ids.select(*group, F.col("id").alias(f"{prefix}_uuid"), F.col("kept_id").alias("_kept"), F.col("place").alias(f"{prefix}_place"))
-        records = records.join(broadcast_if_bounded(known), [*group, f"{prefix}_uuid"], "left")
+        records = records.join(broadcast_if_bounded(known, 500_000), [*group, f"{prefix}_uuid"], "left")
         records = records.withColumn(f"{prefix}_uuid", F.col("_kept")).drop("_kept")
     return records
 
@@ -98,3 +98,17 @@ def preferred_records(records: DataFrame, preference: Sequence[Column | str], gr
     # Copies of a row share its rank; only the first of them has it as its row number too.
     distinct = records.withColumns(places).where(F.col("_place") == F.col("_row_place"))
     return distinct.withColumn("preferred", F.col("_place") == 1).drop("_place", "_row_place")
+
+
+def compared_records(records: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Records with the ``reason`` ``values_differ`` where their key holds different values; ``first`` marks one per key.
+
+    Records that have a reason already keep it, are not compared, and are spread
+    over all tasks, so that many without a usable key do not meet in one.
+    """
+    known_fault = F.when(F.col("reason").isNotNull(), F.xxhash64(*records.columns))
+    by_value = Window.partitionBy(*group, *RECORD_KEY, known_fault).orderBy("record_value")
+    of_key = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differ = F.first("record_value").over(of_key) != F.last("record_value").over(of_key)
+    compared = records.withColumns({"first": F.row_number().over(by_value) == 1, "_differ": differ})
+    return compared.withColumn("reason", F.coalesce("reason", F.when(F.col("_differ"), "values_differ"))).drop("_differ")

@@ -56,14 +56,10 @@ def salvage_jobs(spark: SparkSession, data_dir: str, dest: str | None = None) ->
     )
     source = {"source_entity": F.col("entity_uuid"), "source_attribute": F.col("attribute_uuid")}
     moved = merging.moved_records(present.withColumns(source), named["entity"], named["attribute"], job)
-    judged = staged(moved.drop("entity_place", "attribute_place").withColumn("reason", merging.record_fault()), "judged-records")
-    usable = judged.where(F.col("reason").isNull())
-    per_key = usable.groupBy(*job, *RECORD_KEY).agg(F.min("record_value").alias("record_value"), F.max("record_value").alias("_other"))
-    records = staged(per_key, "values-per-key")
-    same = F.col("record_value") == F.col("_other")
-    unclear = usable.join(records.where(~same).select(*job, *RECORD_KEY), [*job, *RECORD_KEY], "left_semi")
-    aside = judged.where(F.col("reason").isNotNull()).unionByName(unclear.withColumn("reason", F.lit("values_differ")))
-    kept = records.where(same).drop("_other")
+    judged = moved.drop("entity_place", "attribute_place").withColumn("reason", merging.record_fault())
+    compared = staged(merging.compared_records(judged, job), "compared-records")
+    kept = compared.where(F.col("reason").isNull() & F.col("first")).select(*job, *RECORD)
+    aside = compared.where(F.col("reason").isNotNull()).drop("first")
     published = publish_tables(
         {
             "entity": merging.remaining_rows(named["entity"], "entity", kept, job).drop("place"),

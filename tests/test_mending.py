@@ -145,3 +145,15 @@ def test_large_tables_are_not_sorted_before_they_are_dealt_out_by_key(spark, cap
         table.explain()
         below_last_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
         assert "Sort" not in below_last_shuffle
+
+
+def test_values_of_a_key_are_compared_in_one_shuffle(spark, capsys):
+    # Made-up records: key "a" repeats one value, "b" holds two, and one record of "a" is set aside already.
+    rows = [("a", 1, None), ("a", 1, None), ("a", 2, "value_type"), ("b", 1, None), ("b", 2, None)]
+    records = spark.createDataFrame([("2024", key, "t", *rest) for key, *rest in rows], "datetime string, entity_uuid string, attribute_uuid string, record_value int, reason string")
+    compared = merging.compared_records(records)
+    capsys.readouterr()
+    compared.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    found = sorted((r.entity_uuid, r.record_value, r.reason or "", r.first) for r in compared.collect())
+    assert found == [("a", 1, "", False), ("a", 1, "", True), ("a", 2, "value_type", True), ("b", 1, "values_differ", True), ("b", 2, "values_differ", False)]
